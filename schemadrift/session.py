@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -31,9 +32,16 @@ def shared_dir(spark: SparkSession) -> str:
     fails early when the session names none.
     """
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not d:
+    if d:
+        return d.rstrip("/")
+    master = spark.sparkContext.master or ""
+    if not master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir is not set; jobs keep their state in that shared folder")
-    return d.rstrip("/")
+    # A single-machine session has no shared folder; a fresh local one
+    # stands in and is recorded in the session for later calls.
+    d = tempfile.mkdtemp(prefix="schemadrift-")
+    spark.conf.set("spark.checkpoint.dir", d)
+    return d
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
