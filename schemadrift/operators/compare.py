@@ -207,71 +207,65 @@ class Inputs:
         """One row per missing or drifted table, in order of first items.
 
         Columns: scope..., snapshot_no, table_id, table_name, reason,
-        columns, n_columns, first_page_no, first_item_pos.
-        """
-        st = self.status(ordered).where(F.col("status") != MATCH)
-        failing_keys = st.select(*self.scope, *KEY, "status")
+        columns, first_page_no, first_item_pos.
 
-        # Missing tables echo their own items in registry order.
+        Single pass: one aggregation per side gives each table its ordered
+        items or columns, they are joined once with the set of differing
+        tables, and only failing rows are kept and numbered. Every input
+        frame is consumed once, so nothing upstream is computed twice.
+        """
         item = F.struct(*rt.ITEM_FIELDS)
-        missing_items = self.items.select(*KEY, "page_no", "item_pos", item.alias("c"))
-        missing_keys = failing_keys.where(F.col("status") == MISSING).drop("status")
-        if self.scope:
-            missing_items = missing_items.join(missing_keys, KEY)
-        else:
-            missing_items = missing_items.join(missing_keys, KEY, "left_semi")
-        missing_cols = (
-            missing_items
-            .groupBy(*self.scope, *KEY)
-            .agg(F.sort_array(F.collect_list(F.struct("page_no", "item_pos", "c"))).alias("_m"))
+        reg = self.items.groupBy(*KEY).agg(
+            F.sort_array(F.collect_list(F.struct("page_no", "item_pos", item.alias("c")))).alias("_m")
         )
-        # Drifted tables list the catalog's columns in ordinal order.
-        catalog_cols = (
-            self.catalog.where(F.col("ordinal").isNotNull())
-            .join(failing_keys.where(F.col("status") == DRIFT).drop("status"), [*self.scope, *KEY], "left_semi")
-            .groupBy(*self.scope, *KEY)
-            .agg(
-                F.sort_array(
-                    F.collect_list(F.struct("ordinal", "table_name", "column_name", "column_type"))
-                ).alias("_d")
-            )
+        reg = self._registry_scoped(reg)
+        catalog_col = F.when(
+            F.col("ordinal").isNotNull(), F.struct("ordinal", "table_name", "column_name", "column_type")
+        )
+        catalog_side = self.catalog.groupBy(*self.scope, *KEY).agg(
+            F.sort_array(F.collect_list(catalog_col)).alias("_d"), F.lit(True).alias("_present")
         )
-        f = F.col("first")
+        diff = self.differing_tables(ordered).withColumn("_differs", F.lit(True))
+        joined = reg.join(catalog_side, [*self.scope, *KEY], "left").join(diff, [*self.scope, *KEY], "left")
+        failing = joined.where(F.col("_present").isNull() | F.col("_differs").isNotNull())
+        first = F.col("_m")[0]
+        tmpl = first["c"]
 
         def drift_column(x: Column) -> Column:
             return F.struct(
-                f["table_id"].alias("table_id"),
+                tmpl["table_id"].alias("table_id"),
                 F.col("table_key").alias("table_name"),
                 x["column_name"].alias("column_name"),
                 x["column_type"].alias("column_type"),
-                *[f[p].alias(p) for p in PLACEHOLDERS],
+                *[tmpl[p].alias(p) for p in PLACEHOLDERS],
             )
 
-        snaps = st.join(missing_cols, [*self.scope, *KEY], "left").join(catalog_cols, [*self.scope, *KEY], "left")
+        missing = F.col("_present").isNull()
         columns = (
-            F.when(F.col("status") == MISSING, F.transform(F.col("_m"), lambda x: x["c"]))
-            .otherwise(F.transform(F.coalesce(F.col("_d"), F.array()), drift_column))
+            F.when(missing, F.transform(F.col("_m"), lambda x: x["c"]))
+            .otherwise(F.transform(F.col("_d"), drift_column))
             .cast(SNAPSHOT_COLUMNS_TYPE)
         )
-        out = snaps.select(
+        out = failing.select(
             *self.scope,
-            f["page_no"].alias("first_page_no"),
-            f["item_pos"].alias("first_item_pos"),
-            f["table_id"].alias("table_id"),
+            first["page_no"].alias("first_page_no"),
+            first["item_pos"].alias("first_item_pos"),
+            tmpl["table_id"].alias("table_id"),
             F.col("table_key").alias("table_name"),
-            F.when(F.col("status") == MISSING, F.lit(MISSING_REASON)).otherwise(F.lit(DRIFT_REASON)).alias("reason"),
+            F.when(missing, F.lit(MISSING_REASON)).otherwise(F.lit(DRIFT_REASON)).alias("reason"),
             columns.alias("columns"),
         )
         if not numbered:
             return out
-        numbered_df = number_rows(
+        out = number_rows(
             out,
             ["first_page_no", "first_item_pos"],
             page_bucket("first_page_no"),
             out="snapshot_no",
             partition=self.scope,
+            materialize=True,
         )
-        return numbered_df.select(
+        return out.select(
             *self.scope,
             "snapshot_no",
             "table_id",

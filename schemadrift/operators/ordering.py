@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from schemadrift.session import ensure_checkpoint_dir
+
 
 def number_rows(
     df: DataFrame,
@@ -21,6 +23,7 @@ def number_rows(
     bucket: Column,
     out: str = "row_no",
     partition: Sequence[str] = (),
+    materialize: bool = False,
 ) -> DataFrame:
     """Add ``out``: the 0-based position of each row in ``order`` order.
 
@@ -28,15 +31,25 @@ def number_rows(
     decrease along ``order`` (for example ``page_no div 1024`` when the
     order starts with page_no). Positions restart for every ``partition``
     value.
+
+    With ``materialize`` the input is first checkpointed to the shared
+    folder. Numbering reads its input twice (local positions and bucket
+    sizes); for an expensive input this computes it once and cuts the
+    lineage there.
     """
     part = list(partition)
-    b = df.withColumn("_bucket", bucket)
-    counts = b.groupBy(*part, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    if materialize:
+        ensure_checkpoint_dir(df.sparkSession)
+        df = df.checkpoint(eager=True)
+    local = df.withColumn("_bucket", bucket).withColumn(
+        "_local",
+        F.row_number().over(Window.partitionBy(*part, "_bucket").orderBy(*order)) - F.lit(1),
+    )
+    # Bucket sizes come from the numbered rows themselves, so both branches
+    # start from the same exchange and the input is computed once.
+    counts = local.groupBy(*part, "_bucket").agg((F.max("_local") + F.lit(1)).alias("_n"))
     before = Window.partitionBy(*part).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*part, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    local = b.withColumn(
-        "_local", F.row_number().over(Window.partitionBy(*part, "_bucket").orderBy(*order)) - F.lit(1)
-    )
     return (
         local.join(offsets, [*part, "_bucket"])
         .withColumn(out, (F.col("_offset") + F.col("_local")).cast("bigint"))

@@ -106,9 +106,17 @@ def page_items(pages: DataFrame) -> DataFrame:
     """Every item of every accepted page, with its problem (null when valid).
 
     Columns: page_no, item_pos, problem, item (VARIANT).
+
+    The body is parsed once per page. Filters on values derived from the
+    parse would be pushed below the projection by the optimizer and
+    re-parse the body once per predicate, so nothing is filtered before
+    the explode; the outer explode also keeps the optimizer from inferring
+    such a filter. Rows without an item (rejected or empty pages) are
+    dropped after the explode.
     """
-    parsed = parse_pages(pages).where(F.col("page_problem").isNull())
-    exploded = parsed.select("page_no", F.posexplode("items").alias("item_pos", "item"))
+    parsed = parse_pages(pages)
+    exploded = parsed.select("page_no", F.posexplode_outer("items").alias("item_pos", "item"))
+    exploded = exploded.where(F.col("item_pos").isNotNull())
     return exploded.select("page_no", "item_pos", _item_problem(F.col("item")).alias("problem"), "item")
 
 
@@ -134,17 +142,40 @@ def registry_decode(pages: DataFrame) -> DataFrame:
 
 
 def registry_validate(pages: DataFrame) -> DataFrame:
-    """Every rejected page (item_pos null) or item, with its problem."""
+    """Every rejected page (item_pos null) or item, with its problem.
+
+    Page problems and item problems come out of one parse: each page
+    yields its own problem (if any) followed by its items' problems.
+    """
     parsed = parse_pages(pages)
-    bad_pages = parsed.where(F.col("page_problem").isNotNull()).select(
-        "page_no", F.lit(None).cast("int").alias("item_pos"), F.col("page_problem").alias("problem")
+    page_row = F.struct(
+        F.lit(None).cast("int").alias("item_pos"), F.col("page_problem").alias("problem"), F.lit(None).alias("item")
+    )
+    per_page = parsed.select("page_no", page_row.alias("p"), "items")
+    item_rows = per_page.select(
+        "page_no",
+        "p",
+        F.posexplode_outer("items").alias("item_pos", "item"),
+    )
+    rows = item_rows.select(
+        "page_no",
+        F.explode_outer(
+            F.array(
+                F.when(F.col("item_pos").isNull() | (F.col("item_pos") == 0), F.col("p")),
+                F.when(
+                    F.col("item_pos").isNotNull(),
+                    F.struct(
+                        F.col("item_pos").cast("int").alias("item_pos"),
+                        _item_problem(F.col("item")).alias("problem"),
+                        F.lit(None).alias("item"),
+                    ),
+                ),
+            )
+        ).alias("r"),
     )
-    bad_items = (
-        page_items(pages)
-        .where(F.col("problem").isNotNull())
-        .select("page_no", F.col("item_pos").cast("int").alias("item_pos"), "problem")
+    return rows.select("page_no", F.col("r")["item_pos"].alias("item_pos"), F.col("r")["problem"].alias("problem")).where(
+        F.col("problem").isNotNull()
     )
-    return bad_pages.unionByName(bad_items)
 
 
 def decode_with_rejects(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
