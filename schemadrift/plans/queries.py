@@ -19,6 +19,9 @@ from schemadrift.operators import deliveries as dl
 from schemadrift.operators import inventory as inv
 from schemadrift.operators import registry_tables as rt
 from schemadrift.plans import tables
+from schemadrift.session import new_run_dir
+from schemadrift.sources import publish as pub
+from schemadrift.sources.transport import join as url_join
 from schemadrift.sources import catalog as cat
 from schemadrift.sources import pages as pg
 from schemadrift.sources import registry as reg
@@ -337,3 +340,17 @@ def publish_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batches the latest logged run has not delivered."""
     log = tables.deliveries(spark, data_dir)
     return dl.undelivered(snapshot_batches(spark, data_dir), log, dl.latest_run_id(log))
+
+
+def snapshot_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver the batches, in order, to a spool folder under the shared folder.
+
+    Returns the batches that were accepted. The spool has the endpoint's
+    layout (``oracle/snapshots``), one file per request.
+    """
+    out = new_run_dir(spark, "snapshot-publish")
+    batches_path = f"{out}/batches"
+    snapshot_batches(spark, data_dir).write.parquet(batches_path)
+    log = pub.publish(spark, batches_path, url_join("file://" + out, "registry"), f"{out}/deliveries", run_id=0)
+    sent = log.where(dl.delivered()).select("batch_no").distinct()
+    return spark.read.parquet(batches_path).join(sent, "batch_no", "left_semi")
