@@ -8,7 +8,10 @@ the scan is one partition that streams pages as it fetches them; all
 further work runs on the saved pages in parallel.
 
 Each action on the source re-fetches the registry, so ``save_scan`` writes
-the pages once to a folder and returns them from there.
+the pages once to a folder and returns them from there. A page whose body
+cannot be read is saved as received and ends the scan (option
+``on_bad_page='stop'``, the default) or fails it (``'fail'``); a repeated
+token always fails, since following it would loop.
 """
 
 from __future__ import annotations
@@ -28,21 +31,27 @@ class ScanFailed(RuntimeError):
     """The registry answered with an error or a page that cannot be followed."""
 
 
-def _next_token(body: str):
+def _next_token(body: str) -> tuple[str | None, str | None]:
+    """(next token, problem) of a response body."""
     import json
 
-    doc = json.loads(body)
+    try:
+        doc = json.loads(body)
+    except ValueError:
+        return None, "page is not JSON"
     if not isinstance(doc, dict):
-        raise ScanFailed("page is not a JSON object")
-    if "items" in doc and doc["items"] is None:
-        raise ScanFailed("page has items: null")
-    return doc.get("nextPageToken") or None
+        return None, "page is not a JSON object"
+    if "items" in doc and not isinstance(doc["items"], list):
+        return doc.get("nextPageToken") or None, "page items are not an array"
+    token = doc.get("nextPageToken")
+    return (token if isinstance(token, str) and token else None), None
 
 
 class _Reader(DataSourceReader):
     def __init__(self, options):
         self.base_url = options["base_url"]
         self.timeout = float(options.get("timeout", transport.DEFAULT_TIMEOUT))
+        self.on_bad_page = options.get("on_bad_page", "stop")
 
     def partitions(self):
         return [InputPartition(0)]
@@ -57,8 +66,14 @@ class _Reader(DataSourceReader):
             if not r.ok:
                 raise ScanFailed(f"GET {url} page {page_no} answered {r.status}")
             fetched = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+            nxt, problem = _next_token(r.body)
+            if problem and self.on_bad_page == "fail":
+                raise ScanFailed(f"page {page_no}: {problem}")
             yield (page_no, token, fetched, r.body)
-            nxt = _next_token(r.body)
+            if problem and nxt is None:
+                # No readable token: the page is kept as received (the
+                # decoder rejects it later) and the scan ends here.
+                return
             if not nxt:
                 return
             if nxt in seen:
@@ -84,9 +99,21 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(RegistryPagesSource)
 
 
-def save_scan(spark: SparkSession, base_url: str, out_path: str, timeout: float = transport.DEFAULT_TIMEOUT) -> DataFrame:
+def save_scan(
+    spark: SparkSession,
+    base_url: str,
+    out_path: str,
+    timeout: float = transport.DEFAULT_TIMEOUT,
+    on_bad_page: str = "stop",
+) -> DataFrame:
     """Fetch every page once, save them as Parquet at ``out_path`` and read them back."""
     register(spark)
-    pages = spark.read.format("registry_pages").option("base_url", base_url).option("timeout", str(timeout)).load()
+    pages = (
+        spark.read.format("registry_pages")
+        .option("base_url", base_url)
+        .option("timeout", str(timeout))
+        .option("on_bad_page", on_bad_page)
+        .load()
+    )
     pages.write.mode("overwrite").parquet(out_path)
     return spark.read.parquet(out_path)

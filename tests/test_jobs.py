@@ -135,3 +135,15 @@ def test_scan_refuses_a_token_cycle(spark, tmp_path):
 
 def test_pages_helper_is_used(spark):
     assert pages_df(spark, [(0, None, {"items": []})]).count() == 1
+
+
+def test_scan_keeps_an_unreadable_page_and_stops(spark, tmp_path):
+    root = str(tmp_path / "registry")
+    folder = os.path.join(root, "oracle", "metadata")
+    _serve_pages(root, {None: {"items": [], "nextPageToken": "a"}})
+    with open(os.path.join(folder, "a.json"), "w") as f:
+        f.write('{"items": [{"table_id"')
+    pages = save_scan(spark, jobs.spool_url(root), str(tmp_path / "pages"))
+    assert sorted(r.page_no for r in pages.collect()) == [0, 1]
+    with pytest.raises(Exception):
+        save_scan(spark, jobs.spool_url(root), str(tmp_path / "pages2"), on_bad_page="fail")
