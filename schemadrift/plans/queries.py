@@ -22,6 +22,7 @@ from schemadrift.plans import tables
 from schemadrift.session import new_run_dir
 from schemadrift.sources import publish as pub
 from schemadrift.sources.transport import join as url_join
+from schemadrift.streaming import registry_stream as rs
 from schemadrift.sources import catalog as cat
 from schemadrift.sources import pages as pg
 from schemadrift.sources import registry as reg
@@ -354,3 +355,29 @@ def snapshot_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     log = pub.publish(spark, batches_path, url_join("file://" + out, "registry"), f"{out}/deliveries", run_id=0)
     sent = log.where(dl.delivered()).select("batch_no").distinct()
     return spark.read.parquet(batches_path).join(sent, "batch_no", "left_semi")
+
+
+# ---- streams -------------------------------------------------------------
+
+
+def _pages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    # A brace pattern names the one table file while letting the file
+    # stream treat its folder as the base path.
+    return rs.read_pages_stream(spark, f"{data_dir.rstrip('/')}/{{registry_pages.parquet}}")
+
+
+def registry_decode_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decode the pages as a stream to completion; return the decoded items."""
+    run = new_run_dir(spark, "decode-stream")
+    rs.start_decode_stream(_pages_stream(spark, data_dir), f"{run}/out", f"{run}/checkpoint").awaitTermination()
+    return rs.decoded_items(spark, f"{run}/out")
+
+
+def reconcile_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reconcile the pages as a stream to completion; return the current snapshots."""
+    run = new_run_dir(spark, "reconcile-stream")
+    query = rs.start_reconcile_stream(
+        _pages_stream(spark, data_dir), tables.catalog(spark, data_dir), DEFAULT_DB, f"{run}/out", f"{run}/checkpoint"
+    )
+    query.awaitTermination()
+    return rs.current_snapshots(spark, f"{run}/out")
