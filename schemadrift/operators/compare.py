@@ -181,23 +181,49 @@ class Inputs:
 
         Columns: scope..., table_key, first, n_items, n_catalog_columns,
         status (MISSING, DRIFT or MATCH).
+
+        One pipeline reads each input once: both sides are reduced per
+        (table_key, column_key, type_key) -- counts, plus the earliest item
+        on the registry side -- the two are full-outer joined on that key,
+        and a second (partial, map-side) aggregation per table gives the
+        item count, first item, catalog presence and column count, and
+        whether any pair count differs. A catalog table with no columns
+        contributes one key-less row, which marks it present.
         """
-        reg = self._registry_scoped(self.registry_tables())
-        diff = self.differing_tables(ordered).withColumn("_differs", F.lit(True))
-        joined = reg.join(self.catalog_tables(), [*self.scope, *KEY], "left").join(
-            diff, [*self.scope, *KEY], "left"
+        first = F.min(F.struct("page_no", "item_pos", *rt.ITEM_FIELDS))
+        reg = self.items.groupBy(*KEY, "column_key", "type_key").agg(
+            F.count(F.lit(1)).alias("n_registry"), first.alias("first")
+        )
+        reg = self._registry_scoped(reg)
+        catalog_pairs = self.catalog.groupBy(*self.scope, *KEY, "column_key", "type_key").agg(
+            F.count("ordinal").alias("n_catalog")
         )
+        pairs = reg.join(catalog_pairs, [*self.scope, *KEY, "column_key", "type_key"], "full")
+        n_reg = F.coalesce(F.col("n_registry"), F.lit(0))
+        n_cat = F.coalesce(F.col("n_catalog"), F.lit(0))
+        per_table = pairs.groupBy(*self.scope, *KEY).agg(
+            F.sum(n_reg).alias("n_items"),
+            F.min("first").alias("first"),
+            F.max(F.col("n_catalog").isNotNull()).alias("_present"),
+            F.sum(n_cat).alias("n_catalog_columns"),
+            F.max(n_reg != n_cat).alias("_differs"),
+        ).where(F.col("n_items") > 0)
+        if ordered:
+            seq = self._differing_sequences().withColumn("_seq_differs", F.lit(True))
+            per_table = per_table.join(seq, [*self.scope, *KEY], "left").withColumn(
+                "_differs", F.col("_seq_differs").isNotNull()
+            )
         status = (
-            F.when(F.col("_present").isNull(), F.lit(MISSING))
-            .when(F.col("_differs").isNotNull(), F.lit(DRIFT))
+            F.when(~F.col("_present"), F.lit(MISSING))
+            .when(F.col("_differs"), F.lit(DRIFT))
             .otherwise(F.lit(MATCH))
         )
-        return joined.select(
+        return per_table.select(
             *self.scope,
             *KEY,
             "first",
-            "n_items",
-            F.when(F.col("_present").isNotNull(), F.col("n_catalog_columns")).alias("n_catalog_columns"),
+            F.col("n_items").cast("bigint").alias("n_items"),
+            F.when(F.col("_present"), F.col("n_catalog_columns").cast("bigint")).alias("n_catalog_columns"),
             status.alias("status"),
         )
 

@@ -82,19 +82,27 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     return out
 
 
-def _item_problem(item: Column) -> Column:
-    def field(k: str) -> Column:
-        return F.try_variant_get(item, f"$.{k}", "variant")
+ITEM_KEYS = (*REQUIRED_KEYS, *PLACEHOLDERS)
+# One cast turns an item object into a struct of its known keys, each kept
+# as a VARIANT: an absent key is a SQL null, a JSON null is a VARIANT null.
+# A non-object item casts to null.
+_ITEM_STRUCT = "struct<" + ",".join(f"{k}:variant" for k in ITEM_KEYS) + ">"
 
-    is_object = _kind(item).startswith("OBJECT")
+
+def _as_struct(item: Column) -> Column:
+    return F.try_variant_get(item, "$", _ITEM_STRUCT)
+
+
+def _item_problem(s: Column) -> Column:
+    """The first problem of an item (given as its key struct), null when valid."""
     missing = F.lit(False)
     for k in REQUIRED_KEYS:
-        missing = missing | field(k).isNull()
-    bad_name = (_kind(field("table_name")) != "STRING") | (_kind(field("column_name")) != "STRING")
-    bad_id = ~_kind(field("table_id")).isin("BIGINT", "VOID")
-    bad_type = ~_kind(field("column_type")).isin("STRING", "VOID")
+        missing = missing | s[k].isNull()
+    bad_name = (_kind(s["table_name"]) != "STRING") | (_kind(s["column_name"]) != "STRING")
+    bad_id = ~_kind(s["table_id"]).isin("BIGINT", "VOID")
+    bad_type = ~_kind(s["column_type"]).isin("STRING", "VOID")
     return (
-        F.when(~is_object, F.lit(NOT_OBJECT))
+        F.when(s.isNull(), F.lit(NOT_OBJECT))
         .when(missing, F.lit(MISSING_KEY))
         .when(bad_name, F.lit(NULL_NAME))
         .when(bad_id, F.lit(BAD_TABLE_ID))
@@ -105,7 +113,7 @@ def _item_problem(item: Column) -> Column:
 def page_items(pages: DataFrame) -> DataFrame:
     """Every item of every accepted page, with its problem (null when valid).
 
-    Columns: page_no, item_pos, problem, item (VARIANT).
+    Columns: page_no, item_pos, problem, s (the item's known keys as VARIANTs).
 
     The body is parsed once per page. Filters on values derived from the
     parse would be pushed below the projection by the optimizer and
@@ -115,18 +123,18 @@ def page_items(pages: DataFrame) -> DataFrame:
     dropped after the explode.
     """
     parsed = parse_pages(pages)
-    exploded = parsed.select("page_no", F.posexplode_outer("items").alias("item_pos", "item"))
+    # Items are cast to their key structs inside the generator's input, so
+    # no later filter can be pushed below the cast and repeat it.
+    structs = F.transform("items", _as_struct)
+    exploded = parsed.select("page_no", F.posexplode_outer(structs).alias("item_pos", "s"))
     exploded = exploded.where(F.col("item_pos").isNotNull())
-    return exploded.select("page_no", "item_pos", _item_problem(F.col("item")).alias("problem"), "item")
+    return exploded.select("page_no", "item_pos", _item_problem(F.col("s")).alias("problem"), "s")
 
 
-def _item_fields(item: Column) -> list[Column]:
+def _item_fields(s: Column) -> list[Column]:
     return [
-        F.try_variant_get(item, "$.table_id", "bigint").alias("table_id"),
-        F.try_variant_get(item, "$.table_name", "string").alias("table_name"),
-        F.try_variant_get(item, "$.column_name", "string").alias("column_name"),
-        F.try_variant_get(item, "$.column_type", "string").alias("column_type"),
-        *[F.try_variant_get(item, f"$.{p}", "string").alias(p) for p in PLACEHOLDERS],
+        F.try_variant_get(s["table_id"], "$", "bigint").alias("table_id"),
+        *[F.try_variant_get(s[k], "$", "string").alias(k) for k in ITEM_KEYS[1:]],
     ]
 
 
@@ -138,7 +146,7 @@ def registry_decode(pages: DataFrame) -> DataFrame:
     text becomes its compact JSON text; an absent one is null.
     """
     items = page_items(pages).where(F.col("problem").isNull())
-    return items.select("page_no", F.col("item_pos").cast("int").alias("item_pos"), *_item_fields(F.col("item")))
+    return items.select("page_no", F.col("item_pos").cast("int").alias("item_pos"), *_item_fields(F.col("s")))
 
 
 def registry_validate(pages: DataFrame) -> DataFrame:
@@ -151,11 +159,11 @@ def registry_validate(pages: DataFrame) -> DataFrame:
     page_row = F.struct(
         F.lit(None).cast("int").alias("item_pos"), F.col("page_problem").alias("problem"), F.lit(None).alias("item")
     )
-    per_page = parsed.select("page_no", page_row.alias("p"), "items")
+    per_page = parsed.select("page_no", page_row.alias("p"), F.transform("items", _as_struct).alias("items"))
     item_rows = per_page.select(
         "page_no",
         "p",
-        F.posexplode_outer("items").alias("item_pos", "item"),
+        F.posexplode_outer("items").alias("item_pos", "s"),
     )
     rows = item_rows.select(
         "page_no",
@@ -166,7 +174,7 @@ def registry_validate(pages: DataFrame) -> DataFrame:
                     F.col("item_pos").isNotNull(),
                     F.struct(
                         F.col("item_pos").cast("int").alias("item_pos"),
-                        _item_problem(F.col("item")).alias("problem"),
+                        _item_problem(F.col("s")).alias("problem"),
                         F.lit(None).alias("item"),
                     ),
                 ),
