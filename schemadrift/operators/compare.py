@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 from schemadrift.functions.keys import TYPE_RULES
 from schemadrift.operators import registry_tables as rt
 from schemadrift.operators.ordering import number_rows, page_bucket
+from schemadrift.session import ensure_checkpoint_dir
 from schemadrift.sources import catalog as cat
 from schemadrift.sources.registry import PLACEHOLDERS, registry_decode
 
@@ -227,6 +228,60 @@ class Inputs:
             status.alias("status"),
         )
 
+    # ---- failing tables --------------------------------------------------
+
+    def failing(self, ordered: bool = False, numbered: bool = True) -> DataFrame:
+        """Missing or drifted tables, one row each, written to the shared folder.
+
+        Columns: scope..., table_key, first, reason, first_page_no,
+        first_item_pos, and (when ``numbered``) snapshot_no.
+
+        The frame is small (one row per failing table) and is read by every
+        branch that assembles snapshot columns, so it is checkpointed once:
+        the status pipeline runs a single time and later joins start from a
+        known, cut lineage.
+        """
+        st = self.status(ordered).where(F.col("status") != MATCH)
+        out = st.select(
+            *self.scope,
+            *KEY,
+            "first",
+            F.when(F.col("status") == MISSING, F.lit(MISSING_REASON)).otherwise(F.lit(DRIFT_REASON)).alias("reason"),
+            F.col("first")["page_no"].alias("first_page_no"),
+            F.col("first")["item_pos"].alias("first_item_pos"),
+        )
+        if numbered:
+            return number_rows(
+                out,
+                ["first_page_no", "first_item_pos"],
+                page_bucket("first_page_no"),
+                out="snapshot_no",
+                partition=self.scope,
+                materialize=True,
+            )
+        ensure_checkpoint_dir(out.sparkSession)
+        return out.checkpoint(eager=True)
+
+    def _missing_items(self, failing: DataFrame) -> DataFrame:
+        """Registry items of the tables missing from the catalog, per scope."""
+        keys = failing.where(F.col("reason") == MISSING_REASON).select(*self.scope, *KEY)
+        return self.items.join(keys, KEY)
+
+    def _drift_columns(self, failing: DataFrame) -> DataFrame:
+        """Catalog columns of the drifted tables, per scope."""
+        keys = failing.where(F.col("reason") == DRIFT_REASON).select(*self.scope, *KEY)
+        return self.catalog.where(F.col("ordinal").isNotNull()).join(keys, [*self.scope, *KEY], "left_semi")
+
+    def _drift_column(self, tmpl: Column, x: Column) -> Column:
+        """A catalog column as a snapshot column: the first item's id and placeholders."""
+        return F.struct(
+            tmpl["table_id"].alias("table_id"),
+            F.col("table_key").alias("table_name"),
+            x["column_name"].alias("column_name"),
+            x["column_type"].alias("column_type"),
+            *[tmpl[p].alias(p) for p in PLACEHOLDERS],
+        )
+
     # ---- snapshots -------------------------------------------------------
 
     def snapshots(self, ordered: bool = False, numbered: bool = True) -> DataFrame:
@@ -235,71 +290,93 @@ class Inputs:
         Columns: scope..., snapshot_no, table_id, table_name, reason,
         columns, first_page_no, first_item_pos.
 
-        Single pass: one aggregation per side gives each table its ordered
-        items or columns, they are joined once with the set of differing
-        tables, and only failing rows are kept and numbered. Every input
-        frame is consumed once, so nothing upstream is computed twice.
+        Late materialization: the status is computed without any per-table
+        arrays, and column arrays are then gathered only for failing tables
+        -- registry items for missing tables, catalog columns for drifted
+        ones. A table that matches is never assembled into one row, however
+        wide it is.
         """
-        item = F.struct(*rt.ITEM_FIELDS)
-        reg = self.items.groupBy(*KEY).agg(
-            F.sort_array(F.collect_list(F.struct("page_no", "item_pos", item.alias("c")))).alias("_m")
-        )
-        reg = self._registry_scoped(reg)
-        catalog_col = F.when(
-            F.col("ordinal").isNotNull(), F.struct("ordinal", "table_name", "column_name", "column_type")
+        failing = self.failing(ordered, numbered)
+        missing_cols = (
+            self._missing_items(failing)
+            .groupBy(*self.scope, *KEY)
+            .agg(
+                F.sort_array(F.collect_list(F.struct("page_no", "item_pos", F.struct(*rt.ITEM_FIELDS).alias("c"))))
+                .alias("_m")
+            )
         )
-        catalog_side = self.catalog.groupBy(*self.scope, *KEY).agg(
-            F.sort_array(F.collect_list(catalog_col)).alias("_d"), F.lit(True).alias("_present")
+        drift_cols = (
+            self._drift_columns(failing)
+            .groupBy(*self.scope, *KEY)
+            .agg(F.sort_array(F.collect_list(F.struct("ordinal", "table_name", "column_name", "column_type"))).alias("_d"))
         )
-        diff = self.differing_tables(ordered).withColumn("_differs", F.lit(True))
-        joined = reg.join(catalog_side, [*self.scope, *KEY], "left").join(diff, [*self.scope, *KEY], "left")
-        failing = joined.where(F.col("_present").isNull() | F.col("_differs").isNotNull())
-        first = F.col("_m")[0]
-        tmpl = first["c"]
-
-        def drift_column(x: Column) -> Column:
-            return F.struct(
-                tmpl["table_id"].alias("table_id"),
-                F.col("table_key").alias("table_name"),
-                x["column_name"].alias("column_name"),
-                x["column_type"].alias("column_type"),
-                *[tmpl[p].alias(p) for p in PLACEHOLDERS],
-            )
-
-        missing = F.col("_present").isNull()
+        joined = failing.join(missing_cols, [*self.scope, *KEY], "left").join(drift_cols, [*self.scope, *KEY], "left")
+        tmpl = F.col("first")
+        missing = F.col("reason") == MISSING_REASON
         columns = (
             F.when(missing, F.transform(F.col("_m"), lambda x: x["c"]))
-            .otherwise(F.transform(F.col("_d"), drift_column))
+            .otherwise(F.transform(F.coalesce(F.col("_d"), F.array()), lambda x: self._drift_column(tmpl, x)))
             .cast(SNAPSHOT_COLUMNS_TYPE)
         )
-        out = failing.select(
+        return joined.select(
             *self.scope,
-            first["page_no"].alias("first_page_no"),
-            first["item_pos"].alias("first_item_pos"),
+            *(["snapshot_no"] if numbered else []),
             tmpl["table_id"].alias("table_id"),
             F.col("table_key").alias("table_name"),
-            F.when(missing, F.lit(MISSING_REASON)).otherwise(F.lit(DRIFT_REASON)).alias("reason"),
+            "reason",
             columns.alias("columns"),
+            "first_page_no",
+            "first_item_pos",
         )
-        if not numbered:
-            return out
-        out = number_rows(
-            out,
-            ["first_page_no", "first_item_pos"],
-            page_bucket("first_page_no"),
-            out="snapshot_no",
-            partition=self.scope,
-            materialize=True,
+
+    def snapshot_columns(self, ordered: bool = False) -> DataFrame:
+        """The snapshots flattened to one row per column, without building arrays.
+
+        Columns: scope..., snapshot_no, reason, position, and the snapshot
+        column's fields. Positions are numbered per table with bucketed
+        numbering, so a wide failing table is spread over many tasks. A
+        drifted table whose catalog entry has no columns gives one row with
+        null position and fields.
+        """
+        failing = self.failing(ordered)
+        head = failing.select(*self.scope, *KEY, "snapshot_no", "reason", "first")
+        part = [*self.scope, *KEY]
+        missing = number_rows(
+            self._missing_items(failing).select(*part, "page_no", "item_pos", *rt.ITEM_FIELDS),
+            ["page_no", "item_pos"],
+            page_bucket("page_no"),
+            out="position",
+            partition=part,
+        ).join(head, part)
+        missing_rows = missing.select(
+            *part, "snapshot_no", "reason", "position", *[F.col(f) for f in rt.ITEM_FIELDS]
         )
-        return out.select(
+        drift = number_rows(
+            self._drift_columns(failing).select(*part, "ordinal", "table_name", "column_name", "column_type"),
+            ["ordinal", "table_name", "column_name"],
+            F.floor(F.col("ordinal") / F.lit(1024)),
+            out="position",
+            partition=part,
+        ).join(head, part)
+        c = self._drift_column(F.col("first"), F.struct("column_name", "column_type"))
+        drift_rows = drift.select(
+            *part, "snapshot_no", "reason", "position", *[c[f].alias(f) for f in rt.ITEM_FIELDS]
+        )
+        empty = head.where(F.col("reason") == DRIFT_REASON).join(drift.select(*part).distinct(), part, "left_anti")
+        empty_rows = empty.select(
+            *part,
+            "snapshot_no",
+            "reason",
+            F.lit(None).cast("bigint").alias("position"),
+            *[F.lit(None).cast(f.dataType).alias(f.name) for f in SNAPSHOT_COLUMN.fields],
+        )
+        rows = missing_rows.unionByName(drift_rows).unionByName(empty_rows)
+        return rows.select(
             *self.scope,
             "snapshot_no",
-            "table_id",
-            "table_name",
             "reason",
-            "columns",
-            "first_page_no",
-            "first_item_pos",
+            F.col("position").cast("int").alias("position"),
+            *[F.col(f.name).cast(f.dataType).alias(f.name) for f in SNAPSHOT_COLUMN.fields],
         )
 
 

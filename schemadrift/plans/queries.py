@@ -232,7 +232,7 @@ def snapshot_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cmp.snapshot_columns(reconcile(spark, data_dir))
+    return _inputs(spark, data_dir).snapshot_columns()
 
 
 def drift_column_diff(spark: SparkSession, data_dir: str) -> DataFrame:

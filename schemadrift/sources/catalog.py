@@ -36,12 +36,15 @@ CATALOG_SCHEMA = T.StructType(
 def distinct_rows(catalog: DataFrame, columns: Iterable[str] = CORE_COLUMNS) -> DataFrame:
     """Project to ``columns`` and keep one copy of each catalog row.
 
-    Copies share (db_name, table_name, ordinal), so de-duplication hashes on
-    that key only; the wide table's rows have distinct ordinals and spread
-    evenly over the exchange.
+    Stored copies are identical rows, so a plain ``distinct`` over the
+    projected columns removes them. Every column is a grouping key, which
+    keeps the de-duplication a hash aggregate with a map-side partial step
+    (string values held as aggregation buffers would force a sort-based
+    aggregate). The wide table's rows differ in ordinal and spread evenly
+    over the exchange.
     """
     cols = list(dict.fromkeys([*CATALOG_KEY, *columns]))
-    return catalog.select(*cols).dropDuplicates(list(CATALOG_KEY))
+    return catalog.select(*cols).distinct()
 
 
 def in_database(catalog: DataFrame, db: str) -> DataFrame:

@@ -41,8 +41,17 @@ ITEM_COLUMNS = (
 
 
 def distinct_pages(pages: DataFrame) -> DataFrame:
-    """One row per page_no; stored copies of a page are identical."""
-    return pages.dropDuplicates(["page_no"])
+    """One row per page_no; stored copies of a page are identical.
+
+    The de-duplicating shuffle keeps the session's shuffle partition count:
+    a page is small in bytes but costly to parse, and adaptive coalescing,
+    which sizes partitions by bytes, would pack the parse into a few tasks.
+    The explicit count only pins the partitioning of the one shuffle the
+    de-duplication needs anyway. Copies are identical rows, so ``distinct``
+    removes them as a hash aggregate within each page_no partition.
+    """
+    n = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return pages.repartition(n, "page_no").distinct()
 
 
 def _kind(v: Column) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from schemadrift.functions.keys import DECIMAL_ANY_PRECISION, TYPE_RULES
 from schemadrift.operators import compare as cmp
+from tests.conftest import data_dir
 from tests.helpers import catalog_df, item, one_page
 
 REGISTRY = [
@@ -156,3 +157,24 @@ def test_snapshot_columns_flatten_with_positions(spark):
     assert rows == [(0, 0, "New"), (0, 1, "id"), (1, 0, "x"), (1, 1, "y")]
     hollow = cmp.snapshot_columns(golden_inputs(spark).snapshots()).where(F.col("snapshot_no") == 4).collect()
     assert len(hollow) == 1 and hollow[0].position is None and hollow[0].table_name is None
+
+
+def _flat_rows(df):
+    return sorted(tuple(r) for r in df.select(*FLAT_COLUMNS).collect())
+
+
+FLAT_COLUMNS = ["snapshot_no", "reason", "position", *[f.name for f in cmp.SNAPSHOT_COLUMN.fields]]
+
+
+def test_long_form_columns_equal_flattened_arrays(spark):
+    inputs = golden_inputs(spark)
+    assert _flat_rows(inputs.snapshot_columns()) == _flat_rows(cmp.snapshot_columns(inputs.snapshots()))
+
+
+def test_long_form_columns_equal_flattened_arrays_on_odd_tables(spark):
+    from schemadrift.plans import tables
+
+    d = data_dir("odd")
+    inputs = cmp.Inputs.from_tables(tables.pages(spark, d), tables.catalog(spark, d), "edw_core")
+    long_form = _flat_rows(inputs.snapshot_columns())
+    assert long_form and long_form == _flat_rows(cmp.snapshot_columns(inputs.snapshots()))
