@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from schemadrift.functions.keys import TYPE_RULES, column_key, table_key
+from schemadrift.functions.keys import TYPE_RULES, column_key, table_key, type_key
 from schemadrift.sources import catalog as cat
 
 
@@ -134,3 +134,33 @@ def table_locations(keyed_items: DataFrame, catalog: DataFrame) -> DataFrame:
         F.sort_array(F.collect_set("db")).alias("databases")
     )
     return agg.select("table_key", "databases", F.size("databases").cast("bigint").alias("n_databases"))
+
+
+def column_type_conflicts(catalog: DataFrame, type_rules=TYPE_RULES) -> DataFrame:
+    """Columns whose normalized type differs between catalog databases.
+
+    One row per (table_key, column_key) listed in at least two databases
+    with at least two distinct type keys among them: n_databases, n_types
+    and ``types``, each type key with the sorted databases that use it.
+    Every database is compared with every other without forming pairs:
+    rows are reduced per (table, column, type) to a set of databases, then
+    per (table, column); both groups are bounded by the number of databases
+    and are combined map-side first. Columns without a name are skipped:
+    they cannot be matched by name across databases.
+    """
+    cols = catalog.where(F.col("ordinal").isNotNull() & F.col("column_name").isNotNull()).select(
+        F.lower("db_name").alias("db"),
+        table_key("table_name").alias("table_key"),
+        column_key("column_name").alias("column_key"),
+        type_key("column_type", type_rules).alias("type_key"),
+    )
+    per_type = cols.groupBy("table_key", "column_key", "type_key").agg(
+        F.sort_array(F.collect_set("db")).alias("databases")
+    )
+    per_column = per_type.groupBy("table_key", "column_key").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_types"),
+        F.sort_array(F.collect_list(F.struct("type_key", "databases"))).alias("types"),
+    )
+    n_databases = F.size(F.array_distinct(F.flatten(F.col("types")["databases"]))).cast("bigint")
+    out = per_column.select("table_key", "column_key", n_databases.alias("n_databases"), "n_types", "types")
+    return out.where((F.col("n_types") > 1) & (F.col("n_databases") > 1))

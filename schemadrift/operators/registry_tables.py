@@ -129,13 +129,17 @@ def late_items(keyed: DataFrame) -> DataFrame:
     (items of the same table strictly between them) =
     (rank(x) - rank(first) - 1) - (rank of x within its table - 1),
     where rank is the global registry position. Both ranks are computed
-    with bucketed numbering, never a single-task window.
+    with bucketed numbering, never a single-task window. The narrow
+    (position, table) projection is checkpointed first: the two numberings
+    and the join with each table's first rank all read it, and none of them
+    decodes the pages again.
     """
     ranked = number_rows(
         keyed.select("page_no", "item_pos", "table_key"),
         ["page_no", "item_pos"],
         F.floor(F.col("page_no") / F.lit(64)),
         out="g",
+        materialize=True,
     )
     within = number_rows(
         ranked,

@@ -187,6 +187,11 @@ def database_pair_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return cs.database_pair_drift(tables.catalog(spark, data_dir), "edw_stage", DEFAULT_DB)
 
 
+def catalog_column_type_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns whose type differs between catalog databases, over all databases."""
+    return cs.column_type_conflicts(tables.catalog(spark, data_dir))
+
+
 def registry_table_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return cs.table_locations(_items(spark, data_dir), tables.catalog(spark, data_dir))
 
@@ -337,6 +342,18 @@ def publish_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return dl.publish_status(tables.deliveries(spark, data_dir))
 
 
+def undelivered_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshots of the current reconciliation that the latest logged run has not delivered.
+
+    Uses the numbered failing tables only; no snapshot body is built.
+    """
+    log = tables.deliveries(spark, data_dir)
+    snaps = _inputs(spark, data_dir).failing().select(
+        "snapshot_no", F.col("table_key").alias("table_name"), "reason"
+    )
+    return dl.undelivered_snapshots(snaps, log, BATCH_SIZE, dl.latest_run_id(log))
+
+
 def publish_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batches the latest logged run has not delivered."""
     log = tables.deliveries(spark, data_dir)

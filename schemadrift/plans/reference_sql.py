@@ -404,6 +404,41 @@ SELECT page_no, 'LAST_HAS_TOKEN' FROM links WHERE rank = last_rank AND coalesce(
 """
 
 
+CATALOG_COLUMN_TYPE_CONFLICTS = f"""
+WITH cols AS (
+  SELECT DISTINCT lower(db_name) AS db, {name_key_sql("table_name")} AS table_key,
+         {name_key_sql("column_name")} AS column_key, {type_key_sql("column_type")} AS type_key
+  FROM catalog_columns WHERE ordinal IS NOT NULL AND column_name IS NOT NULL),
+per_column AS (
+  SELECT table_key, column_key, count(DISTINCT db) AS n_databases, count(DISTINCT type_key) AS n_types
+  FROM cols GROUP BY table_key, column_key),
+per_type AS (
+  SELECT table_key, column_key, type_key, list_sort(list(db)) AS databases
+  FROM cols GROUP BY table_key, column_key, type_key)
+SELECT c.table_key, c.column_key, c.n_databases, c.n_types,
+       list_sort(list({{'type_key': t.type_key, 'databases': t.databases}})) AS types
+FROM per_column c JOIN per_type t USING (table_key, column_key)
+WHERE c.n_types > 1 AND c.n_databases > 1
+GROUP BY c.table_key, c.column_key, c.n_databases, c.n_types
+"""
+
+UNDELIVERED_SNAPSHOTS = _with(REGISTRY_CTES, CATALOG_CTES, STATUS_CTES) + """,
+failing AS (
+  SELECT s.table_key, s.status, row_number() OVER (ORDER BY f.page_no, f.item_pos) - 1 AS snapshot_no
+  FROM status s JOIN firsts f USING (table_key) WHERE s.status <> 'MATCH'),
+latest AS (SELECT max(run_id) AS run_id FROM deliveries),
+log AS (
+  SELECT d.batch_no, count(*) AS attempts, bool_or(d.http_status BETWEEN 200 AND 299) AS ok,
+         arg_max(d.http_status, d.attempt) AS last_status
+  FROM deliveries d JOIN latest l ON d.run_id = l.run_id GROUP BY d.batch_no)
+SELECT l.run_id, x.snapshot_no // 500 AS batch_no, x.snapshot_no, x.table_key AS table_name,
+       CASE WHEN x.status = 'MISSING' THEN 'TABLE_MISSING_IN_HIVE' ELSE 'SCHEMA_DIFFERENCE' END AS reason,
+       coalesce(g.attempts, 0) AS attempts, g.last_status
+FROM failing x CROSS JOIN latest l LEFT JOIN log g ON g.batch_no = x.snapshot_no // 500
+WHERE NOT coalesce(g.ok, false)
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> DuckDB statement."""
     return {
@@ -435,6 +470,8 @@ def reference_sql() -> dict[str, str]:
         "catalog_unregistered": CATALOG_UNREGISTERED,
         "database_pair_drift": DATABASE_PAIR_DRIFT,
         "registry_table_locations": REGISTRY_TABLE_LOCATIONS,
+        "catalog_column_type_conflicts": CATALOG_COLUMN_TYPE_CONFLICTS,
+        "undelivered_snapshots": UNDELIVERED_SNAPSHOTS,
         "qualified_name_split": QUALIFIED_NAME_SPLIT,
         "qualified_key": QUALIFIED_KEY,
         "request_rejects": REQUEST_REJECTS,
