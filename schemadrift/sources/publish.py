@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from schemadrift.operators.deliveries import DELIVERIES_DDL
+from schemadrift.session import ship_package
 from schemadrift.sources import transport
 
 SNAPSHOTS_PATH = "oracle/snapshots"
@@ -77,6 +78,7 @@ def publish(
     lo, hi = numbers[0], numbers[1]
     if lo is None:
         return spark.createDataFrame([], DELIVERIES_DDL)
+    ship_package(spark)
     send = _sender(base_url, run_id, timeout)
     start = lo
     while start <= hi:

@@ -21,6 +21,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from schemadrift.session import ship_package
 from schemadrift.sources import transport
 
 METADATA_PATH = "oracle/metadata"
@@ -96,6 +97,7 @@ class RegistryPagesSource(DataSource):
 
 
 def register(spark: SparkSession) -> None:
+    ship_package(spark)
     spark.dataSource.register(RegistryPagesSource)
 
 
