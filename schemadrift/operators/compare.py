@@ -443,6 +443,49 @@ def drift_column_diff(inputs: Inputs) -> DataFrame:
     )
 
 
+# Kinds of column change in a drifted table, read from the registry's side:
+# the column is absent from the catalog, only in the catalog, present on
+# both sides with different type sets, or with the same types but a
+# different number of occurrences.
+COLUMN_CHANGES = ("MISSING_IN_CATALOG", "EXTRA_IN_CATALOG", "TYPE_CHANGED", "COUNT_CHANGED")
+
+
+def drift_column_changes(inputs: Inputs) -> DataFrame:
+    """One row per differing column of each drifted table, with its kind of change.
+
+    Works on the pair counts, already reduced per (table_key, column_key,
+    type_key): a second aggregation per (table_key, column_key) sums both
+    sides and gathers each side's type keys. A group holds one row per
+    distinct type key of the column, so a hot table spreads over its
+    columns and no group grows with the number of catalog rows.
+    """
+    drifted = inputs.status().where(F.col("status") == DRIFT).select(*KEY)
+    pairs = inputs.pair_counts().join(drifted, KEY, "left_semi")
+    per_column = pairs.groupBy(*KEY, "column_key").agg(
+        F.sum("n_registry").cast("bigint").alias("n_registry"),
+        F.sum("n_catalog").cast("bigint").alias("n_catalog"),
+        F.sort_array(F.collect_set(F.when(F.col("n_registry") > 0, F.col("type_key")))).alias("registry_types"),
+        F.sort_array(F.collect_set(F.when(F.col("n_catalog") > 0, F.col("type_key")))).alias("catalog_types"),
+        F.max((F.col("n_registry") != F.col("n_catalog")).cast("int")).alias("_differs"),
+    )
+    missing, extra, retyped, recounted = COLUMN_CHANGES
+    change = (
+        F.when(F.col("n_catalog") == 0, F.lit(missing))
+        .when(F.col("n_registry") == 0, F.lit(extra))
+        .when(F.col("registry_types") != F.col("catalog_types"), F.lit(retyped))
+        .otherwise(F.lit(recounted))
+    )
+    return per_column.where(F.col("_differs") == 1).select(
+        "table_key",
+        "column_key",
+        change.alias("change"),
+        "registry_types",
+        "catalog_types",
+        "n_registry",
+        "n_catalog",
+    )
+
+
 def type_pair_counts(inputs: Inputs) -> DataFrame:
     """How registry type keys pair with catalog type keys on matching columns.
 

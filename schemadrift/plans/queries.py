@@ -244,6 +244,10 @@ def drift_column_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return cmp.drift_column_diff(_inputs(spark, data_dir))
 
 
+def drift_column_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cmp.drift_column_changes(_inputs(spark, data_dir))
+
+
 def type_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cmp.type_pair_counts(_inputs(spark, data_dir))
 

@@ -211,6 +211,22 @@ FROM pairs p JOIN status s ON p.table_key = s.table_key
 WHERE s.status = 'DRIFT' AND p.n_registry <> p.n_catalog
 """
 
+DRIFT_COLUMN_CHANGES = _with(REGISTRY_CTES, CATALOG_CTES, STATUS_CTES) + """,
+per_column AS (
+  SELECT p.table_key, p.column_key, sum(p.n_registry) AS n_registry, sum(p.n_catalog) AS n_catalog,
+         list_sort(coalesce(list(DISTINCT p.type_key) FILTER (WHERE p.n_registry > 0), [])) AS registry_types,
+         list_sort(coalesce(list(DISTINCT p.type_key) FILTER (WHERE p.n_catalog > 0), [])) AS catalog_types,
+         bool_or(p.n_registry <> p.n_catalog) AS differs
+  FROM pairs p JOIN status s ON p.table_key = s.table_key
+  WHERE s.status = 'DRIFT'
+  GROUP BY p.table_key, p.column_key)
+SELECT table_key, column_key,
+       CASE WHEN n_catalog = 0 THEN 'MISSING_IN_CATALOG' WHEN n_registry = 0 THEN 'EXTRA_IN_CATALOG'
+            WHEN registry_types <> catalog_types THEN 'TYPE_CHANGED' ELSE 'COUNT_CHANGED' END AS change,
+       registry_types, catalog_types, CAST(n_registry AS BIGINT) AS n_registry, CAST(n_catalog AS BIGINT) AS n_catalog
+FROM per_column WHERE differs
+"""
+
 TYPE_PAIR_COUNTS = _with(REGISTRY_CTES, CATALOG_CTES) + """
 SELECT k.type_key AS registry_type, c.type_key AS catalog_type, count(*) AS n_pairs,
        count(DISTINCT k.table_key) AS n_tables, k.type_key = c.type_key AS same
@@ -459,6 +475,7 @@ def reference_sql() -> dict[str, str]:
         "tables_drifted": TABLES_DRIFTED,
         "reconcile_strict": RECONCILE_STRICT,
         "drift_column_diff": DRIFT_COLUMN_DIFF,
+        "drift_column_changes": DRIFT_COLUMN_CHANGES,
         "type_pair_counts": TYPE_PAIR_COUNTS,
         "snapshot_columns": SNAPSHOT_COLUMNS,
         "run_summary": RUN_SUMMARY,

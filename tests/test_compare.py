@@ -178,3 +178,15 @@ def test_long_form_columns_equal_flattened_arrays_on_odd_tables(spark):
     inputs = cmp.Inputs.from_tables(tables.pages(spark, d), tables.catalog(spark, d), "edw_core")
     long_form = _flat_rows(inputs.snapshot_columns())
     assert long_form and long_form == _flat_rows(cmp.snapshot_columns(inputs.snapshots()))
+
+
+def test_golden_column_changes(spark):
+    rows = sorted(tuple(r) for r in cmp.drift_column_changes(golden_inputs(spark)).collect())
+    assert rows == [
+        ("CHANGED", "ID", "TYPE_CHANGED", ["INT"], ["BIGINT"], 1, 1),
+        ("CHANGED", "NEW", "EXTRA_IN_CATALOG", [], ["STRING"], 0, 1),
+        ("CHANGED", "OLD", "MISSING_IN_CATALOG", ["STRING"], [], 1, 0),
+        ("HOLLOW", "Z", "MISSING_IN_CATALOG", ["STRING"], [], 1, 0),
+        ("MONEY", "AMT", "TYPE_CHANGED", ["DECIMAL"], ["DECIMAL(10,2)"], 1, 1),
+        ("TWICE", "K", "COUNT_CHANGED", ["INT"], ["INT"], 2, 1),
+    ]
