@@ -195,11 +195,10 @@ class Inputs:
         reg = self.items.groupBy(*KEY, "column_key", "type_key").agg(
             F.count(F.lit(1)).alias("n_registry"), first.alias("first")
         )
-        reg = self._registry_scoped(reg)
         catalog_pairs = self.catalog.groupBy(*self.scope, *KEY, "column_key", "type_key").agg(
             F.count("ordinal").alias("n_catalog")
         )
-        pairs = reg.join(catalog_pairs, [*self.scope, *KEY, "column_key", "type_key"], "full")
+        pairs = self._on_present(reg).join(catalog_pairs, [*self.scope, *KEY, "column_key", "type_key"], "full")
         n_reg = F.coalesce(F.col("n_registry"), F.lit(0))
         n_cat = F.coalesce(F.col("n_catalog"), F.lit(0))
         per_table = pairs.groupBy(*self.scope, *KEY).agg(
@@ -209,6 +208,24 @@ class Inputs:
             F.sum(n_cat).alias("n_catalog_columns"),
             F.max(n_reg != n_cat).alias("_differs"),
         ).where(F.col("n_items") > 0)
+        if self.scope:
+            # Registry columns went only to the scopes that hold their table;
+            # a table absent from a scope is added once per such scope at
+            # table level, so no column list is repeated per database.
+            absent = self._registry_scoped(
+                reg.groupBy(*KEY).agg(F.sum("n_registry").alias("n_items"), F.min("first").alias("first"))
+            ).join(self._present(), [*self.scope, *KEY], "left_anti")
+            per_table = per_table.unionByName(
+                absent.select(
+                    *self.scope,
+                    *KEY,
+                    "n_items",
+                    "first",
+                    F.lit(False).alias("_present"),
+                    F.lit(0).cast("bigint").alias("n_catalog_columns"),
+                    F.lit(True).alias("_differs"),
+                )
+            )
         if ordered:
             seq = self._differing_sequences().withColumn("_seq_differs", F.lit(True))
             per_table = per_table.join(seq, [*self.scope, *KEY], "left").withColumn(
