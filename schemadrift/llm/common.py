@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,20 +34,18 @@ def text_bytes(text: str = "text") -> Column:
     return F.coalesce(F.col(text), F.lit("")).cast("binary")
 
 
-def slices(sizes: Sequence[int] | np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
-    """Cut consecutive rows into runs whose sizes add up to about ``limit``.
+def portions(batches: Iterator[pa.RecordBatch], text_at: int, limit: int = 1 << 21) -> Iterator[pa.RecordBatch]:
+    """The batches in runs of rows whose texts add up to about ``limit`` bytes.
 
-    A row larger than the limit gets a run of its own, so working memory
-    follows the larger of the limit and one row.
+    Working memory then follows the larger of the limit and one text. A batch
+    without rows is passed on as it is.
     """
-    total, start = 0, 0
-    for i, n in enumerate(sizes):
-        if total and total + n > limit:
-            yield start, i
-            total, start = 0, i
-        total += int(n)
-    if len(sizes) > start:
-        yield start, len(sizes)
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(text_at)), 0).to_numpy(zero_copy_only=False)
+        part = np.cumsum(sizes, dtype=np.int64) // limit
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+        for a, b in zip(cuts, cuts[1:]):
+            yield batch.slice(a, b - a)
 
 
 def int64s(column: pa.Array) -> np.ndarray:

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from schemadrift.llm.common import map_batches
+from schemadrift.llm.common import map_batches, portions
 
 #: Elements whose content is never text of the page.
 _RAW = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|select|title|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)", re.I | re.S)
@@ -145,8 +145,8 @@ def _shared(nodes: list[Node]) -> set[int]:
 
 
 def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts = pa.array([main_text(h) for h in batch.column(batch.num_columns - 1).to_pylist()], pa.string())
+    for batch in portions(batches, -1):
+        texts = pa.array([main_text(h) for h in batch.column(-1).to_pylist()], pa.string())
         yield pa.RecordBatch.from_arrays([*batch.columns[:-1], texts], names=batch.schema.names)
 
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from schemadrift.llm.common import int64s, map_batches, slices
+from schemadrift.llm.common import map_batches, portions
 
 SIZES = (3, 4, 5)
 UNKNOWN = "und"
@@ -106,14 +106,12 @@ class LanguageFilter:
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        names, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-        for a, b in slices([len(t) for t in texts], 1 << 20):
-            hashes, rows = ngrams(texts[a:b])
-            for name in set(names[a:b]):
-                of = np.array([n == name for n in names[a:b]], bool)
-                grams, n = np.unique(hashes[of[rows]], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array([name] * len(n), pa.string()), pa.array(grams.view(np.int64)), pa.array(n)], ["lang", "gram", "n"])
+    for batch in portions(batches, 1):
+        names = np.array(batch.column(0).to_pylist(), object)
+        hashes, rows = ngrams(batch.column(1).to_pylist())
+        for name in set(names):
+            grams, n = np.unique(hashes[(names == name)[rows]], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array([name] * len(n), pa.string()), pa.array(grams.view(np.int64)), pa.array(n)], ["lang", "gram", "n"])
 
 
 def fit_languages(
@@ -155,11 +153,9 @@ def predict_languages(docs: DataFrame, model: LanguageFilter, id_col: str = "doc
     shared = docs.sparkSession.sparkContext.broadcast(model)  # of fixed size: one mask for each position
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column(1).to_pylist()
-            for a, b in slices([len(t) for t in texts], 1 << 19):
-                names, scores = shared.value.predict(texts[a:b])
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), pa.array(names, pa.string()), pa.array(scores)], ["doc_id", "lang_pred", "score"])
+        for batch in portions(batches, 1, 1 << 19):
+            names, scores = shared.value.predict(batch.column(1).to_pylist())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()), pa.array(scores)], ["doc_id", "lang_pred", "score"])
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     return map_batches(rows, run, "doc_id long, lang_pred string, score double")

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from schemadrift.llm.common import int64s, map_batches, materialize, text_bytes
+from schemadrift.llm.common import int64s, map_batches, materialize, portions, text_bytes
 
 ROWS = "high long, low long, doc long, text_key long, line int"
 ASCII_SPACE = b" \t\n\x0b\x0c\r"
@@ -34,7 +34,7 @@ def _hashed(shortest: int):
                 yield i, xxhash.xxh3_128_digest(key)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches, 2):
             at, lines, digests = [], [], []
             for row, text in enumerate(batch.column(2).to_pylist()):
                 for i, digest in keys(text):
@@ -155,7 +155,7 @@ def line_bitmaps(docs: DataFrame, shortest: int = 20, least_docs: int = 3, id_co
 
 def _cut(text_at: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches, text_at):
             texts, maps = batch.column(text_at).to_pylist(), batch.column(batch.num_columns - 1).to_pylist()
             total = [(t or "").count("\n") + 1 for t in texts]
             gone = [0] * len(texts)

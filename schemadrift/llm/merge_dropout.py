@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from xxhash import xxh3_64_intdigest
 
-from schemadrift.llm.common import map_batches, slices
+from schemadrift.llm.common import map_batches, portions
 
 SPACE = "▁"
 MOST_CACHED = 500_000
@@ -193,13 +193,11 @@ def encode_texts(
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column(1).to_pylist()
-            for a, b in slices([len(t) for t in texts], 1 << 20):
-                ids = encoder(model, dropout, seed).encode_all(texts[a:b])
-                ends = np.cumsum([0, *(len(x) // 4 for x in ids)]).astype(np.int32)
-                lists = pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(ids), "<i4")))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), lists], ["doc_id", "ids"])
+        for batch in portions(batches, 1):
+            ids = encoder(model, dropout, seed).encode_all(batch.column(1).to_pylist())
+            ends = np.cumsum([0, *(len(x) // 4 for x in ids)]).astype(np.int32)
+            lists = pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(ids), "<i4")))
+            yield pa.RecordBatch.from_arrays([batch.column(0), lists], ["doc_id", "ids"])
 
     return map_batches(_rows(docs, id_col, F.coalesce(F.col(text_col), F.lit(""))), run, "doc_id long, ids array<int>")
 

@@ -15,37 +15,71 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from schemadrift.llm.common import map_batches, materialize, slices
+from schemadrift.llm.common import map_batches, materialize, portions
 
 PIECE = np.dtype([("doc", "<i8"), ("known", "u1"), ("piece", "<i4"), ("start", "<i8"), ("length", "<i4"), ("crc", "<u4")])
-MOST_CACHED = 400_000
+MOST_CACHED = 600_000
+MARKS = ".,;:!?#$%&*|"
 END = bytes(4)
 
 
 class WordCache:
     """Token ids, as little-endian bytes, of texts cut at spaces and line ends.
 
-    The tokenizer never joins characters across white space, so the ids of a
-    text are those of its parts in turn. Parts recur, and are encoded once
-    until the cache is full and starts anew.
+    For tokenizers that lower case and never join characters across white
+    space or letters with marks: the ids of a text are those of its parts in
+    turn. Parts recur, and each is encoded once until the cache is full and
+    starts anew.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        parts = [t.replace("\n", " ").split(" ") for t in texts]
+        self.border_id, border = max(self.tokenizer.get_added_tokens_decoder().items())
+        self.border = border.content
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text."""
+        parts = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        found = parts.flatten().dictionary_encode()
+        words, at = found.dictionary.to_pylist(), found.indices.to_numpy()
         if len(self.known) > MOST_CACHED:
             self.known = {}
-        if new := list(set(chain.from_iterable(parts)) - self.known.keys()):
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, p)) for p in parts]
+        self._learn(set(words) - self.known.keys())
+        ids = [self.known[w] for w in words]
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        starts, each = np.cumsum(sizes) - sizes, sizes[at]
+        ends = np.cumsum(each)
+        flat = np.frombuffer(b"".join(ids), "<u4")[np.arange(each.sum()) + np.repeat(starts[at] - ends + each, each)]
+        return np.split(flat, np.append(0, ends)[parts.offsets.to_numpy()[1:-1] - parts.offsets[0].as_py()]) if len(texts) else []
+
+    def _learn(self, words: set[str]) -> None:
+        """Encode new words; one that ends in marks or has capitals takes the ids of its lower-case stem."""
+        stems = {}
+        for word in words:
+            stem = word.rstrip(MARKS)
+            low = stem if "Σ" in stem else stem.lower()  # sigma's lower case depends on its neighbours
+            if low != word and low.isalpha():
+                stems[word] = low, word[len(stem) :]
+        plain = (words - stems.keys()).union(chain.from_iterable(stems.values())) - self.known.keys()
+        marked = [w for w in plain if self.border in w]
+        for word in marked:
+            self.known[word] = self._ids(word).tobytes()
+        if plain := list(plain.difference(marked)):
+            # All in one text, with the tokenizer's own special token between them.
+            ids = self._ids(self.border.join(plain) + self.border)
+            flat, ends = ids.tobytes(), np.flatnonzero(ids == self.border_id) * 4
+            self.known.update((w, flat[a:b]) for w, a, b in zip(plain, [0, *(ends[:-1] + 4).tolist()], ends.tolist()))
+        for word, (stem, marks) in stems.items():
+            self.known[word] = self.known[stem] + self.known[marks]
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
 
 @cache
@@ -57,17 +91,15 @@ def word_cache(path: str) -> WordCache:
 def _pieces(path: str, capacity: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, size = word_cache(path), 4 * capacity
-        for batch in batches:
-            ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            for a, b in slices([len(t) for t in texts], 1 << 20):
-                rows = []
-                for doc, tokens in zip(ids[a:b], words.encode(texts[a:b])):
-                    tokens = memoryview(tokens + END)
-                    for piece, s in enumerate(range(0, len(tokens), size)):
-                        part = tokens[s : s + size]
-                        rows.append((doc or 0, doc is not None, piece, s // 4, len(part) // 4, zlib.crc32(part)))
-                table = np.array(rows, PIECE)
-                yield _bins(table["length"], [row.tobytes() for row in table])
+        for batch in portions(batches, 1, 1 << 22):
+            rows = []
+            for doc, tokens in zip(batch.column(0).to_pylist(), words.encode(batch.column(1))):
+                tokens = memoryview(tokens.tobytes() + END)
+                for piece, s in enumerate(range(0, len(tokens), size)):
+                    part = tokens[s : s + size]
+                    rows.append((doc or 0, doc is not None, piece, s // 4, len(part) // 4, zlib.crc32(part)))
+            table = np.array(rows, PIECE)
+            yield _bins(table["length"], [row.tobytes() for row in table])
 
     return run
 

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from schemadrift.llm.common import map_batches, materialize, slices, text_bytes
+from schemadrift.llm.common import map_batches, materialize, portions, text_bytes
 
 BUCKETS = 1 << 16
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
@@ -63,12 +63,11 @@ def features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Corpus and target counts of each bucket over one partition."""
     raw, target = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
-    for batch in batches:
-        texts, good = batch.column(0).to_pylist(), batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
-        for a, b in slices([len(t) for t in texts], 1 << 20):
-            found, row = features(texts[a:b])
-            raw += np.bincount(found, minlength=BUCKETS)
-            target += np.bincount(found[good[a:b][row]], minlength=BUCKETS)
+    for batch in portions(batches, 0):
+        good = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
+        found, row = features(batch.column(0).to_pylist())
+        raw += np.bincount(found, minlength=BUCKETS)
+        target += np.bincount(found[good[row]], minlength=BUCKETS)
     seen = np.flatnonzero(raw)
     yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(raw[seen]), pa.array(target[seen])], ["bucket", "raw", "target"])
 
@@ -88,12 +87,10 @@ def log_weights(docs: DataFrame, good_ids: DataFrame, id_col: str = "doc_id", te
     ratio = np.log(target / target.sum()) - np.log(raw / raw.sum())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column(1).to_pylist()
-            for a, b in slices([len(t) for t in texts], 1 << 20):
-                found, row = features(texts[a:b])
-                weight = np.bincount(row, ratio[found], b - a)
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), pa.array(weight)], ["doc_id", "log_weight"])
+        for batch in portions(batches, 1):
+            found, row = features(batch.column(1).to_pylist())
+            weight = np.bincount(row, ratio[found], batch.num_rows)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(weight)], ["doc_id", "log_weight"])
 
     return map_batches(rows, run, f"doc_id {docs.schema[id_col].dataType.simpleString()}, log_weight double")
 

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from schemadrift.llm.common import map_batches, materialize, slices, text_bytes
+from schemadrift.llm.common import map_batches, materialize, portions, text_bytes
 from schemadrift.llm.components import connected_components
 
 SEED = 42
@@ -58,19 +58,16 @@ def majority(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 def fingerprints(texts: list[bytes], words: int) -> np.ndarray:
     """The fingerprint of each text."""
-    out = np.zeros(len(texts), np.uint64)
-    for a, b in slices([len(t) for t in texts], 1 << 20):
-        runs = [shingle_hashes(t, words) for t in texts[a:b]]
-        counts = np.fromiter(map(len, runs), np.int64, b - a)
-        out[a:b] = majority(np.fromiter(chain.from_iterable(runs), np.uint64, int(counts.sum())), counts)
-    return out
+    runs = [shingle_hashes(t, words) for t in texts]
+    counts = np.fromiter(map(len, runs), np.int64, len(texts))
+    return majority(np.fromiter(chain.from_iterable(runs), np.uint64, int(counts.sum())), counts)
 
 
 def with_fingerprints(docs: DataFrame, words: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, fingerprint`` (a signed long with the 64 bits) for every row of ``docs``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches, 1, 1 << 20):
             bits = fingerprints(batch.column(1).to_pylist(), words).view(np.int64)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits)], ["doc_id", "fingerprint"])
 
