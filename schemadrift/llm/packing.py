@@ -24,74 +24,77 @@ from schemadrift.llm.common import map_batches, materialize, portions
 
 PIECE = np.dtype([("doc", "<i8"), ("known", "u1"), ("piece", "<i4"), ("start", "<i8"), ("length", "<i4"), ("crc", "<u4")])
 MOST_CACHED = 600_000
-MARKS = ".,;:!?#$%&*|"
+WORD = r"^(?P<stem>\pL+)(?P<marks>[.,;:!?#$%&*|]*)$"
 END = bytes(4)
 
 
-class WordCache:
-    """Token ids, as little-endian bytes, of texts cut at spaces and line ends.
+class WordEncoder:
+    """Token ids of many texts, with every distinct part encoded once.
 
     For tokenizers that lower case and never join characters across white
     space or letters with marks: the ids of a text are those of its parts in
-    turn. Parts recur, and each is encoded once until the cache is full and
-    starts anew.
+    turn. Texts are cut at spaces and line ends, and a word with marks at its
+    end into its lower-case letters and the marks. Ids of parts are kept until
+    the cache is full and starts anew.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
         self.border_id, border = max(self.tokenizer.get_added_tokens_decoder().items())
         self.border = border.content
+        self.known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text."""
-        parts = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
-        found = parts.flatten().dictionary_encode()
-        words, at = found.dictionary.to_pylist(), found.indices.to_numpy()
+        words = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        found = words.flatten().dictionary_encode()
+        cut = pc.extract_regex(found.dictionary, WORD)
+        # Lower case of a dotted capital I is more than one letter, so such words stay whole.
+        whole = pc.or_(pc.is_null(cut), pc.match_substring(found.dictionary, "İ"))
+        stems = pc.if_else(whole, found.dictionary, pc.utf8_lower(pc.struct_field(cut, "stem")))
+        marks = pc.if_else(whole, "", pc.struct_field(cut, "marks"))
+        parts = pa.concat_arrays([stems, marks]).dictionary_encode()
+        ids, starts, sizes = self._ids_of(parts.dictionary.to_pylist())
+        # Two parts for each word of the texts, in their order.
+        at = parts.indices.to_numpy().reshape(2, -1).T[found.indices.to_numpy()].ravel()
+        each = sizes[at]
+        ends = np.cumsum(each)
+        flat = ids[np.arange(each.sum()) + np.repeat(starts[at] - ends + each, each)]
+        borders = 2 * (words.offsets.to_numpy() - words.offsets[0].as_py())
+        return np.split(flat, np.append(0, ends)[borders[1:-1]]) if len(texts) else []
+
+    def _ids_of(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of all parts in one array, and where each part's start and how many they are."""
         if len(self.known) > MOST_CACHED:
             self.known = {}
-        self._learn(set(words) - self.known.keys())
-        ids = [self.known[w] for w in words]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        starts, each = np.cumsum(sizes) - sizes, sizes[at]
-        ends = np.cumsum(each)
-        flat = np.frombuffer(b"".join(ids), "<u4")[np.arange(each.sum()) + np.repeat(starts[at] - ends + each, each)]
-        return np.split(flat, np.append(0, ends)[parts.offsets.to_numpy()[1:-1] - parts.offsets[0].as_py()]) if len(texts) else []
-
-    def _learn(self, words: set[str]) -> None:
-        """Encode new words; one that ends in marks or has capitals takes the ids of its lower-case stem."""
-        stems = {}
-        for word in words:
-            stem = word.rstrip(MARKS)
-            low = stem if "Σ" in stem else stem.lower()  # sigma's lower case depends on its neighbours
-            if low != word and low.isalpha():
-                stems[word] = low, word[len(stem) :]
-        plain = (words - stems.keys()).union(chain.from_iterable(stems.values())) - self.known.keys()
-        marked = [w for w in plain if self.border in w]
-        for word in marked:
-            self.known[word] = self._ids(word).tobytes()
-        if plain := list(plain.difference(marked)):
-            # All in one text, with the tokenizer's own special token between them.
-            ids = self._ids(self.border.join(plain) + self.border)
-            flat, ends = ids.tobytes(), np.flatnonzero(ids == self.border_id) * 4
-            self.known.update((w, flat[a:b]) for w, a, b in zip(plain, [0, *(ends[:-1] + 4).tolist()], ends.tolist()))
-        for word, (stem, marks) in stems.items():
-            self.known[word] = self.known[stem] + self.known[marks]
+        new = [p for p in parts if p not in self.known]
+        for part in (special := [p for p in new if self.border in p]):
+            self.known[part] = self._ids(part).tobytes()
+        new = [p for p in new if p not in self.known] if special else new
+        for s in range(0, len(new), 4096):
+            # Thousands in one text, with the tokenizer's own special token between them.
+            some = new[s : s + 4096]
+            ids = self._ids(self.border.join([*some, ""]))
+            flat, ends = ids.tobytes(), (4 * np.flatnonzero(ids == self.border_id)).tolist()
+            self.known.update((p, flat[a:b]) for p, a, b in zip(some, [0, *(e + 4 for e in ends)], ends))
+        found = [self.known[p] for p in parts]
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        return np.frombuffer(b"".join(found), "<u4"), np.cumsum(sizes) - sizes, sizes
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
 
 @cache
-def word_cache(path: str) -> WordCache:
-    """One cache for each Python worker, kept from task to task."""
-    return WordCache(path)
+def word_encoder(path: str) -> WordEncoder:
+    """One encoder for each Python worker, kept from task to task."""
+    return WordEncoder(path)
 
 
 def _pieces(path: str, capacity: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, size = word_cache(path), 4 * capacity
-        for batch in portions(batches, 1, 1 << 22):
+        words, size = word_encoder(path), 4 * capacity
+        for batch in portions(batches, 1, 1 << 23):
             rows = []
             for doc, tokens in zip(batch.column(0).to_pylist(), words.encode(batch.column(1))):
                 tokens = memoryview(tokens.tobytes() + END)
