@@ -95,8 +95,9 @@ def approx_width_quantiles(catalog: DataFrame, accuracy: int = 10_000) -> DataFr
 def database_pair_drift(catalog: DataFrame, left: str, right: str, type_rules=TYPE_RULES) -> DataFrame:
     """Compare signatures of tables present in two databases, as multisets.
 
-    Both sides are reduced to counts per (table_key, column_key, type_key)
-    and full-outer joined; no per-table arrays are built.
+    Every column of one side adds 1 to its (table_key, column_key, type_key)
+    and of the other side takes 1 away; a table is the same when all sums are
+    0. Null keys are equal to each other, and no per-table arrays are built.
     """
     lrows = cat.database_rows(catalog, left, type_rules)
     rrows = cat.database_rows(catalog, right, type_rules)
@@ -104,19 +105,19 @@ def database_pair_drift(catalog: DataFrame, left: str, right: str, type_rules=TY
     def sizes(rows: DataFrame, n: str) -> DataFrame:
         return rows.groupBy("table_key").agg(F.count("ordinal").alias(n))
 
-    def pairs(rows: DataFrame, n: str) -> DataFrame:
-        return (
-            rows.where(F.col("ordinal").isNotNull())
-            .groupBy("table_key", "column_key", "type_key")
-            .agg(F.count(F.lit(1)).alias(n))
+    def pairs(rows: DataFrame, step: int) -> DataFrame:
+        return rows.where(F.col("ordinal").isNotNull()).select(
+            "table_key", "column_key", "type_key", F.lit(step).alias("n")
         )
 
     both = sizes(lrows, "n_left").join(sizes(rrows, "n_right"), "table_key")
     keys = ["table_key", "column_key", "type_key"]
     diffs = (
-        pairs(lrows, "a")
-        .join(pairs(rrows, "b"), keys, "full")
-        .where(F.coalesce("a", F.lit(0)) != F.coalesce("b", F.lit(0)))
+        pairs(lrows, 1)
+        .union(pairs(rrows, -1))
+        .groupBy(*keys)
+        .agg(F.sum("n").alias("n"))
+        .where("n <> 0")
         .select("table_key")
         .distinct()
         .withColumn("_d", F.lit(True))

@@ -79,36 +79,26 @@ class Inputs:
     @classmethod
     def all_databases(cls, pages: DataFrame, catalog_columns: DataFrame, type_rules=TYPE_RULES) -> "Inputs":
         items = rt.with_keys(registry_decode(pages), type_rules)
+        # Copies are removed as for a single database, before spellings of
+        # one database's name are made equal.
         rows = cat.with_keys(
             cat.distinct_rows(catalog_columns).withColumn("db_name", F.lower("db_name")), type_rules
         )
-        # Rows whose db_name differs only in case are one database.
-        rows = rows.dropDuplicates(list(cat.CATALOG_KEY))
         return cls(items, rows, ["db_name"])
 
     # ---- building blocks -------------------------------------------------
 
-    MAX_SCOPES = 10_000
-
-    def scope_values(self) -> list[tuple]:
-        """The compared databases, read once; their number is checked."""
-        rows = self.catalog.select(*self.scope).distinct().limit(self.MAX_SCOPES + 1).collect()
-        if len(rows) > self.MAX_SCOPES:
-            raise ValueError(f"more than {self.MAX_SCOPES} databases to compare at once")
-        return [tuple(r) for r in rows]
-
     def _registry_scoped(self, df: DataFrame) -> DataFrame:
         """Repeat a per-table registry frame once per compared database.
 
         Every database is compared with the whole registry, so each registry
-        table appears once per database in the result; the database list is
-        a checked, small literal array exploded next to each table.
+        table appears once per database in the result. The databases are one
+        array, computed by a scalar subquery and exploded next to each table.
         """
         if not self.scope:
             return df
-        values = self.scope_values()
-        arr = F.array(*[F.struct(*[F.lit(v).alias(c) for c, v in zip(self.scope, row)]) for row in values])
-        return df.withColumn("_scope", F.explode(arr)).select(
+        scopes = self.catalog.agg(F.collect_set(F.struct(*self.scope))).scalar()
+        return df.withColumn("_scopes", scopes).withColumn("_scope", F.explode("_scopes")).select(
             *[F.col("_scope")[c].alias(c) for c in self.scope], *[F.col(c) for c in df.columns]
         )
 
@@ -121,15 +111,6 @@ class Inputs:
             return df
         return df.join(self._present(), KEY)
 
-    def catalog_tables(self) -> DataFrame:
-        """Catalog tables present per scope, with their column counts."""
-        return self.catalog.groupBy(*self.scope, *KEY).agg(
-            F.count("ordinal").alias("n_catalog_columns"), F.lit(True).alias("_present")
-        )
-
-    def registry_tables(self) -> DataFrame:
-        return rt.first_items(self.items)
-
     def pair_counts(self) -> DataFrame:
         """Counts of each (column_key, type_key) per table on both sides."""
         reg = self.items.groupBy(*KEY, "column_key", "type_key").agg(F.count(F.lit(1)).alias("n_registry"))
@@ -148,12 +129,6 @@ class Inputs:
             F.coalesce("n_catalog", F.lit(0)).alias("n_catalog"),
         )
 
-    def differing_tables(self, ordered: bool = False) -> DataFrame:
-        if ordered:
-            return self._differing_sequences()
-        pairs = self.pair_counts().where(F.col("n_registry") != F.col("n_catalog"))
-        return pairs.select(*self.scope, *KEY).distinct()
-
     def _differing_sequences(self) -> DataFrame:
         reg = number_rows(
             self.items.select(*KEY, "page_no", "item_pos", "column_key", "type_key"),
@@ -301,7 +276,7 @@ class Inputs:
 
     # ---- snapshots -------------------------------------------------------
 
-    def snapshots(self, ordered: bool = False, numbered: bool = True) -> DataFrame:
+    def snapshots(self, ordered: bool = False, numbered: bool = True, reason: str | None = None) -> DataFrame:
         """One row per missing or drifted table, in order of first items.
 
         Columns: scope..., snapshot_no, table_id, table_name, reason,
@@ -311,9 +286,12 @@ class Inputs:
         arrays, and column arrays are then gathered only for failing tables
         -- registry items for missing tables, catalog columns for drifted
         ones. A table that matches is never assembled into one row, however
-        wide it is.
+        wide it is. With ``reason`` only those snapshots are built, numbered
+        among all.
         """
         failing = self.failing(ordered, numbered)
+        if reason:
+            failing = failing.where(F.col("reason") == reason)
         missing_cols = (
             self._missing_items(failing)
             .groupBy(*self.scope, *KEY)
@@ -327,7 +305,12 @@ class Inputs:
             .groupBy(*self.scope, *KEY)
             .agg(F.sort_array(F.collect_list(F.struct("ordinal", "table_name", "column_name", "column_type"))).alias("_d"))
         )
-        joined = failing.join(missing_cols, [*self.scope, *KEY], "left").join(drift_cols, [*self.scope, *KEY], "left")
+        joined = failing
+        for only, name, gathered in ((MISSING_REASON, "_m", missing_cols), (DRIFT_REASON, "_d", drift_cols)):
+            if reason in (None, only):
+                joined = joined.join(gathered, [*self.scope, *KEY], "left")
+            else:
+                joined = joined.withColumn(name, F.lit(None).cast(gathered.schema[name].dataType))
         tmpl = F.col("first")
         missing = F.col("reason") == MISSING_REASON
         columns = (

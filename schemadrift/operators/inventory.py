@@ -65,12 +65,6 @@ def catalog_by_qualified_key(catalog: DataFrame) -> DataFrame:
     )
 
 
-def found_keys(requests: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Distinct qualified keys requested and present in the catalog."""
-    present = catalog_by_qualified_key(catalog).select("qualified_key").distinct()
-    return qualified_keys(requests).select("qualified_key").distinct().join(present, "qualified_key")
-
-
 def inventory_rows(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per column of every found table (null ordinal for an empty one)."""
     keys = qualified_keys(requests).select("qualified_key").distinct()
@@ -106,12 +100,3 @@ def request_rejects(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     joined = parsed.join(present, "qualified_key", "left")
     problem = F.when(~F.col("is_valid"), F.lit(INVALID_NAME)).when(F.col("_found").isNull(), F.lit(NOT_FOUND))
     return joined.select("request_id", "qualified_name", problem.alias("problem")).where(F.col("problem").isNotNull())
-
-
-def latest_spelling(requests: DataFrame) -> DataFrame:
-    """For each qualified key, the last requested (db_part, table_part)."""
-    s = qualified_name_split(requests).where("is_valid")
-    s = s.withColumn("qualified_key", qualified_key_of(F.col("db_part"), F.col("table_part")))
-    return s.groupBy("qualified_key").agg(
-        F.max_by(F.struct("db_part", "table_part"), "request_id").alias("spelling")
-    )

@@ -112,13 +112,16 @@ def name_conflicts(keyed: DataFrame) -> DataFrame:
 
 def placeholder_conflicts(keyed: DataFrame) -> DataFrame:
     """Tables whose items hold more than one value (null counts) in a placeholder."""
-    # A null is a value of its own: count distinct over a struct that wraps
-    # the value keeps nulls apart from every text.
-    counts = [F.count_distinct(F.struct(F.col(p).alias("v"))).alias(p) for p in PLACEHOLDERS]
-    agg = keyed.groupBy("table_key").agg(F.count(F.lit(1)).alias("n_items"), *counts)
-    fields = F.filter(
-        F.array(*[F.when(F.col(p) > 1, F.lit(p)) for p in PLACEHOLDERS]), lambda x: x.isNotNull()
+    # More than one value: the smallest and largest differ, or some but not
+    # all are null. Unlike distinct counts, this adds no rows per placeholder.
+    several = [
+        F.coalesce(F.min(p) != F.max(p), F.lit(False)) | F.count(p).between(1, F.count(F.lit(1)) - 1)
+        for p in PLACEHOLDERS
+    ]
+    agg = keyed.groupBy("table_key").agg(
+        F.count(F.lit(1)).alias("n_items"), *[s.alias(p) for p, s in zip(PLACEHOLDERS, several)]
     )
+    fields = F.array_compact(F.array(*[F.when(F.col(p), F.lit(p)) for p in PLACEHOLDERS]))
     return agg.select("table_key", "n_items", fields.alias("fields")).where(F.size("fields") > 0)
 
 

@@ -1,7 +1,7 @@
 """Named queries over a data folder holding the registry and catalog tables.
 
-Each function takes (spark, data_dir) and returns a lazy DataFrame; the
-folder holds ``registry_pages``, ``catalog_columns``, ``table_requests``
+Each function takes (spark, data_dir) and returns a DataFrame. Comparisons
+find the failing tables, and jobs run, before it is returned. The folder holds ``registry_pages``, ``catalog_columns``, ``table_requests``
 and ``deliveries`` as Parquet. The compared catalog database defaults to
 ``edw_core`` and the batch size to 500, the job's defaults.
 """
@@ -18,7 +18,7 @@ from schemadrift.operators import compare as cmp
 from schemadrift.operators import deliveries as dl
 from schemadrift.operators import inventory as inv
 from schemadrift.operators import registry_tables as rt
-from schemadrift.plans import tables
+from schemadrift.plans import jobs, tables
 from schemadrift.session import new_run_dir
 from schemadrift.sources import publish as pub
 from schemadrift.sources.transport import join as url_join
@@ -229,11 +229,11 @@ def tables_drifted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_missing(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reconcile(spark, data_dir).where(F.col("reason") == cmp.MISSING_REASON)
+    return _inputs(spark, data_dir).snapshots(reason=cmp.MISSING_REASON).select(*SNAPSHOT_FIELDS)
 
 
 def snapshot_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reconcile(spark, data_dir).where(F.col("reason") == cmp.DRIFT_REASON)
+    return _inputs(spark, data_dir).snapshots(reason=cmp.DRIFT_REASON).select(*SNAPSHOT_FIELDS)
 
 
 def snapshot_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,6 +253,9 @@ def type_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver only if no registry table is absent; returns the absent tables."""
+    inputs = tables.pages(spark, data_dir), tables.catalog(spark, data_dir)
+    _job(spark, jobs.run_strict_job, *inputs, db=DEFAULT_DB, base_url=_spool(spark))
     return cmp.strict_missing(_inputs(spark, data_dir))
 
 
@@ -271,9 +274,30 @@ def batch_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return bt.batch_manifest(reconcile(spark, data_dir), BATCH_SIZE)
 
 
+def _job(spark: SparkSession, run, *inputs, **options) -> str:
+    """Run a job into a fresh shared folder, with a spool there as the registry; return the folder.
+
+    A run that rejects its input fails after writing why, and before it
+    sends anything. Its outputs are there all the same.
+    """
+    out = new_run_dir(spark, "job")
+    try:
+        run(spark, *inputs, **options, out_dir=out)
+    except jobs.JobFailed:
+        pass  # recorded in the folder's summary
+    return out
+
+
+def _spool(spark: SparkSession) -> str:
+    """A fresh file-backed endpoint that takes what a job sends."""
+    return jobs.spool_url(new_run_dir(spark, "registry"))
+
+
 def reconcile_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The batches the reconciliation job publishes (bodies as sent)."""
-    return snapshot_batches(spark, data_dir)
+    """Validate, compare and deliver; returns the batches of the run (bodies as sent)."""
+    inputs = tables.pages(spark, data_dir), tables.catalog(spark, data_dir)
+    out = _job(spark, jobs.run_reconcile_job, *inputs, db=DEFAULT_DB, base_url=_spool(spark))
+    return spark.read.parquet(f"{out}/batches")
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -324,7 +348,9 @@ def tables_by_database(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inventory_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inv.inventory_rows(tables.requests(spark, data_dir), tables.catalog(spark, data_dir))
+    """Write rejects, listing and column counts; returns the listing."""
+    out = _job(spark, jobs.run_inventory_job, tables.requests(spark, data_dir), tables.catalog(spark, data_dir))
+    return spark.read.parquet(f"{out}/inventory")
 
 
 def catalog_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -359,9 +385,10 @@ def undelivered_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Batches the latest logged run has not delivered."""
-    log = tables.deliveries(spark, data_dir)
-    return dl.undelivered(snapshot_batches(spark, data_dir), log, dl.latest_run_id(log))
+    """Send the batches the latest logged run has not delivered; returns them."""
+    inputs = tables.pages(spark, data_dir), tables.catalog(spark, data_dir), tables.deliveries(spark, data_dir)
+    out = _job(spark, jobs.run_publish_resume, *inputs, db=DEFAULT_DB, base_url=_spool(spark))
+    return spark.read.parquet(f"{out}/resume_batches")
 
 
 def snapshot_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -373,7 +400,7 @@ def snapshot_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_run_dir(spark, "snapshot-publish")
     batches_path = f"{out}/batches"
     snapshot_batches(spark, data_dir).write.parquet(batches_path)
-    log = pub.publish(spark, batches_path, url_join("file://" + out, "registry"), f"{out}/deliveries", run_id=0)
+    log = pub.publish(spark, batches_path, url_join(jobs.spool_url(out), "registry"), f"{out}/deliveries", run_id=0)
     sent = log.where(dl.delivered()).select("batch_no").distinct()
     return spark.read.parquet(batches_path).join(sent, "batch_no", "left_semi")
 

@@ -1,4 +1,4 @@
-"""Catalog column listings: from an exported table or from a live Spark catalog.
+"""Catalog column listings from an exported table.
 
 The comparison reads catalog columns as a DataFrame shaped like the export
 ``catalog_columns(db_name, table_name, ordinal, column_name, column_type,
@@ -10,28 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from schemadrift.functions.keys import column_key, table_key, type_key, TYPE_RULES
 
 CATALOG_KEY = ("db_name", "table_name", "ordinal")
 CORE_COLUMNS = ("db_name", "table_name", "ordinal", "column_name", "column_type")
 
-CATALOG_SCHEMA = T.StructType(
-    [
-        T.StructField("db_name", T.StringType()),
-        T.StructField("table_name", T.StringType()),
-        T.StructField("ordinal", T.IntegerType()),
-        T.StructField("column_name", T.StringType()),
-        T.StructField("column_type", T.StringType()),
-        T.StructField("nullable", T.BooleanType()),
-        T.StructField("is_partition", T.BooleanType()),
-        T.StructField("comment", T.StringType()),
-    ]
-)
-
 
 def distinct_rows(catalog: DataFrame, columns: Iterable[str] = CORE_COLUMNS) -> DataFrame:
     """Project to ``columns`` and keep one copy of each catalog row.
@@ -73,55 +59,6 @@ def with_keys(rows: DataFrame, type_rules=TYPE_RULES) -> DataFrame:
     )
 
 
-def list_catalog(spark: SparkSession, databases: Iterable[str] | None = None) -> DataFrame:
-    """Read column listings of every table in the session's catalog.
-
-    Uses each table's schema (``simpleString`` types, untruncated structs)
-    and the catalog's partition columns, listed last. Temporary views are
-    skipped. This is the live-catalog counterpart of the exported
-    ``catalog_columns`` table; its rows fit in driver memory because they
-    are metadata (one row per column), and the result is handed to Spark
-    for all further work.
-    """
-    dbs = list(databases) if databases is not None else [d.name for d in spark.catalog.listDatabases()]
-    rows = []
-    for db in dbs:
-        for t in spark.catalog.listTables(dbName=db):
-            if t.isTemporary:
-                continue
-            rows.extend(_table_rows(spark, db, t.name))
-    return spark.createDataFrame(rows, CATALOG_SCHEMA)
-
-
-def _quote(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
-def _table_rows(spark: SparkSession, db: str, table: str) -> list[tuple]:
-    qualified = f"{_quote(db)}.{_quote(table)}"
-    schema = spark.table(qualified).schema
-    try:
-        part_cols = {c.name for c in spark.catalog.listColumns(qualified) if c.isPartition}
-    except Exception:
-        part_cols = set()
-    fields = [f for f in schema.fields if f.name not in part_cols] + [f for f in schema.fields if f.name in part_cols]
-    if not fields:
-        return [(db, table, None, None, None, None, None, None)]
-    return [
-        (
-            db,
-            table,
-            i,
-            f.name,
-            f.dataType.simpleString(),
-            f.nullable,
-            f.name in part_cols,
-            (f.metadata or {}).get("comment"),
-        )
-        for i, f in enumerate(fields)
-    ]
-
-
 def table_columns(catalog: DataFrame, database: str, requested_name: str) -> DataFrame:
     """Columns of one table, found under a padded or differently cased name.
 

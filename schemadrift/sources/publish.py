@@ -13,6 +13,7 @@ on. A task re-run after a lost executor re-sends identical bodies.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -62,7 +63,7 @@ def publish(
     attempts: DataFrame | None = None,
     wave: int = WAVE,
 ) -> DataFrame:
-    """Send the stored batches in batch_no order; return this run's delivery rows.
+    """Send the stored batches in batch_no order; return this call's delivery rows.
 
     ``batches_path`` holds (batch_no, n_snapshots, body) as Parquet.
     ``attempts`` (batch_no, attempt) numbers retried batches; default 1.
@@ -80,6 +81,8 @@ def publish(
         return spark.createDataFrame([], DELIVERIES_DDL)
     ship_package(spark)
     send = _sender(base_url, run_id, timeout)
+    # Every call logs into a folder of its own, so no attempt is overwritten.
+    call_log = f"{log_path}/call={uuid.uuid4().hex}"
     start = lo
     while start <= hi:
         part = (
@@ -87,11 +90,11 @@ def publish(
             .repartition(1)
             .sortWithinPartitions("batch_no")
         )
-        wave_log = f"{log_path}/wave={start}"
+        wave_log = f"{call_log}/wave={start}"
         part.mapInPandas(send, DELIVERIES_DDL).write.mode("overwrite").parquet(wave_log)
         failures = spark.read.parquet(wave_log).where((F.col("http_status") < 200) | (F.col("http_status") > 299))
         bad = failures.select("batch_no", "http_status").first()
         if bad is not None:
             raise PublishFailed(f"batch {bad.batch_no} was answered with status {bad.http_status}")
         start += wave
-    return spark.read.parquet(log_path).select(*[c.split()[0] for c in DELIVERIES_DDL.split(", ")])
+    return spark.read.parquet(call_log).select(*[c.split()[0] for c in DELIVERIES_DDL.split(", ")])

@@ -29,6 +29,10 @@ BAD_COLUMN_TYPE = "BAD_COLUMN_TYPE"
 # JSON white space allowed before the opening brace of an object.
 _JSON_WS = " \t\n\r"
 
+# The parser ignores text after the first value. As the first element of an
+# array that ends in this mark, a body counts only if it is one whole value.
+_END = "end of the registry page"
+
 ITEM_COLUMNS = (
     "page_no",
     "item_pos",
@@ -66,14 +70,18 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     the body is not a JSON object). ``items`` is an array of VARIANT values,
     null when the page has no items key or is rejected.
     """
+    # Repeated keys resolve to the last one, whatever the caller's session says.
+    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     cols = ["page_no", "body"] + (["request_token"] if "request_token" in pages.columns else [])
     doc = (
         distinct_pages(pages.select(*cols))
-        .withColumn("_doc", F.try_parse_json("body"))
+        .withColumn("_all", F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f', "{_END}"]'))))
         .withColumn(
             "_is_object",
-            F.col("_doc").isNotNull() & F.ltrim(F.col("body"), F.lit(_JSON_WS)).startswith("{"),
+            F.ltrim(F.col("body"), F.lit(_JSON_WS)).startswith("{")
+            & F.coalesce(F.try_variant_get("_all", "$[1]", "string") == _END, F.lit(False)),
         )
+        .withColumn("_doc", F.try_variant_get("_all", "$[0]", "variant"))
     )
     items_raw = F.try_variant_get("_doc", "$.items", "variant")
     items_arr = F.try_variant_get("_doc", "$.items", "array<variant>")
@@ -193,8 +201,3 @@ def registry_validate(pages: DataFrame) -> DataFrame:
     return rows.select("page_no", F.col("r")["item_pos"].alias("item_pos"), F.col("r")["problem"].alias("problem")).where(
         F.col("problem").isNotNull()
     )
-
-
-def decode_with_rejects(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Both outputs of one parse: (valid items, rejects)."""
-    return registry_decode(pages), registry_validate(pages)

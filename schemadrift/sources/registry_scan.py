@@ -8,15 +8,17 @@ the scan is one partition that streams pages as it fetches them; all
 further work runs on the saved pages in parallel.
 
 Each action on the source re-fetches the registry, so ``save_scan`` writes
-the pages once to a folder and returns them from there. A page whose body
-cannot be read is saved as received and ends the scan (option
-``on_bad_page='stop'``, the default) or fails it (``'fail'``); a repeated
-token always fails, since following it would loop.
+the pages once to a folder and returns them from there. A scan is whole or it
+fails: a page without a readable next token is fetched again, ``retries``
+times, and then stops the scan with an error, as does a repeated token, since
+following it would loop.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
@@ -25,6 +27,7 @@ from schemadrift.session import ship_package
 from schemadrift.sources import transport
 
 METADATA_PATH = "oracle/metadata"
+RETRIES = 3
 PAGES_DDL = "page_no bigint, request_token string, fetched_at timestamp, body string"
 
 
@@ -33,26 +36,24 @@ class ScanFailed(RuntimeError):
 
 
 def _next_token(body: str) -> tuple[str | None, str | None]:
-    """(next token, problem) of a response body."""
-    import json
-
+    """(next token, problem) of a response body; the last page has no token."""
     try:
         doc = json.loads(body)
     except ValueError:
         return None, "page is not JSON"
     if not isinstance(doc, dict):
         return None, "page is not a JSON object"
-    if "items" in doc and not isinstance(doc["items"], list):
-        return doc.get("nextPageToken") or None, "page items are not an array"
     token = doc.get("nextPageToken")
-    return (token if isinstance(token, str) and token else None), None
+    if token is not None and not isinstance(token, str):
+        return None, "nextPageToken is not text"
+    return token or None, None
 
 
 class _Reader(DataSourceReader):
     def __init__(self, options):
         self.base_url = options["base_url"]
         self.timeout = float(options.get("timeout", transport.DEFAULT_TIMEOUT))
-        self.on_bad_page = options.get("on_bad_page", "stop")
+        self.retries = int(options.get("retries", RETRIES))
 
     def partitions(self):
         return [InputPartition(0)]
@@ -63,18 +64,17 @@ class _Reader(DataSourceReader):
         seen = set()
         page_no = 0
         while True:
-            r = transport.get(url, {"pageToken": token} if token else None, self.timeout)
-            if not r.ok:
-                raise ScanFailed(f"GET {url} page {page_no} answered {r.status}")
-            fetched = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-            nxt, problem = _next_token(r.body)
-            if problem and self.on_bad_page == "fail":
-                raise ScanFailed(f"page {page_no}: {problem}")
+            for attempt in range(self.retries + 1):
+                if attempt:
+                    time.sleep(0.5 * attempt)
+                r = transport.get(url, {"pageToken": token} if token else None, self.timeout)
+                fetched = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+                nxt, problem = _next_token(r.body) if r.ok else (None, f"answered {r.status}")
+                if not problem:
+                    break
+            else:
+                raise ScanFailed(f"GET {url} page {page_no}: {problem}")
             yield (page_no, token, fetched, r.body)
-            if problem and nxt is None:
-                # No readable token: the page is kept as received (the
-                # decoder rejects it later) and the scan ends here.
-                return
             if not nxt:
                 return
             if nxt in seen:
@@ -106,7 +106,7 @@ def save_scan(
     base_url: str,
     out_path: str,
     timeout: float = transport.DEFAULT_TIMEOUT,
-    on_bad_page: str = "stop",
+    retries: int = RETRIES,
 ) -> DataFrame:
     """Fetch every page once, save them as Parquet at ``out_path`` and read them back."""
     register(spark)
@@ -114,7 +114,7 @@ def save_scan(
         spark.read.format("registry_pages")
         .option("base_url", base_url)
         .option("timeout", str(timeout))
-        .option("on_bad_page", on_bad_page)
+        .option("retries", str(retries))
         .load()
     )
     pages.write.mode("overwrite").parquet(out_path)

@@ -17,6 +17,7 @@ is the latest row per table, read with one aggregation.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -47,7 +48,9 @@ def _read_batches(spark: SparkSession, path: str, schema: str, below: int | None
     """Rows of all committed micro-batches (optionally only those before ``below``)."""
     try:
         df = spark.read.schema(schema + ", batch_id bigint").parquet(path)
-    except Exception:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":  # only a table that has no batch yet is empty
+            raise
         return spark.createDataFrame([], schema + ", batch_id bigint")
     return df.where(F.col("batch_id") < below) if below is not None else df
 

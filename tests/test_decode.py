@@ -87,3 +87,18 @@ def test_decode_is_independent_of_partitioning(spark):
     a = sorted(tuple(r) for r in registry_decode(pages.repartition(5)).collect())
     b = sorted(tuple(r) for r in registry_decode(pages.coalesce(1)).collect())
     assert a == b
+
+
+def test_bodies_are_one_whole_object_in_any_session(spark):
+    good = '{"items": [{"table_id": 1, "table_name": "t", "column_name": "a", "column_type": "INT"}]}'
+    twice = good[:-1] + ', "note": 1, "note": 2}'
+    bodies = [good, f" {good}\n", twice, f"{good} trailing", good + good, f"{good}, {good}", f"[{good}]", ""]
+    pages = spark.createDataFrame(list(enumerate(bodies)), "page_no bigint, body string")
+    before = spark.conf.get("spark.sql.variant.allowDuplicateKeys")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    try:
+        assert sorted(r.page_no for r in registry_decode(pages).collect()) == [0, 1, 2]
+        problems = {r.page_no: r.problem for r in registry_validate(pages).collect()}
+    finally:
+        spark.conf.set("spark.sql.variant.allowDuplicateKeys", before)
+    assert problems == dict.fromkeys(range(3, 8), "PAGE_NOT_JSON")

@@ -137,13 +137,23 @@ def test_pages_helper_is_used(spark):
     assert pages_df(spark, [(0, None, {"items": []})]).count() == 1
 
 
-def test_scan_keeps_an_unreadable_page_and_stops(spark, tmp_path):
+@pytest.mark.parametrize("body", ['{"items": [{"table_id"', "[]", '{"items": [], "nextPageToken": 7}'])
+def test_scan_fails_on_a_page_it_cannot_follow(spark, tmp_path, body):
     root = str(tmp_path / "registry")
-    folder = os.path.join(root, "oracle", "metadata")
     _serve_pages(root, {None: {"items": [], "nextPageToken": "a"}})
-    with open(os.path.join(folder, "a.json"), "w") as f:
-        f.write('{"items": [{"table_id"')
-    pages = save_scan(spark, jobs.spool_url(root), str(tmp_path / "pages"))
-    assert sorted(r.page_no for r in pages.collect()) == [0, 1]
-    with pytest.raises(Exception):
-        save_scan(spark, jobs.spool_url(root), str(tmp_path / "pages2"), on_bad_page="fail")
+    with open(os.path.join(root, "oracle", "metadata", "a.json"), "w") as f:
+        f.write(body)
+    with pytest.raises(Exception, match="page 1"):
+        save_scan(spark, jobs.spool_url(root), str(tmp_path / "pages"), retries=1)
+
+
+def test_every_failed_attempt_stays_in_the_log(spark, tmp_path):
+    spool, out = str(tmp_path / "registry"), str(tmp_path / "out")
+    spark.createDataFrame([(0, 1, "{}")], "batch_no bigint, n_snapshots bigint, body string").write.parquet(f"{out}/batches")
+    os.makedirs(os.path.join(spool, "oracle", "snapshots", "9-000000000.json"))  # makes the request fail
+    for _ in range(3):
+        with pytest.raises(pub.PublishFailed):
+            pub.publish(spark, f"{out}/batches", jobs.spool_url(spool), f"{out}/log", 9)
+    assert spark.read.parquet(f"{out}/log").count() == 3
+    again = pub.publish(spark, f"{out}/batches", jobs.spool_url(str(tmp_path / "other")), f"{out}/log", 10)
+    assert [(r.run_id, r.http_status) for r in again.collect()] == [(10, 200)]
