@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from schemadrift.llm.common import map_batches, portions
+from schemadrift.llm.common import map_batches, materialize, portions
 
 SIZES = (3, 4, 5)
 UNKNOWN = "und"
@@ -132,7 +132,7 @@ def fit_languages(
     chance = F.element_at(F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, most_rows / n)]), F.col("lang"))
     sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < chance * (1 << 20))
     counts = map_batches(sample, _counted, "lang string, gram long, n long").groupBy("gram").pivot("lang", sorted(sizes)).agg(F.sum("n"))
-    counts = counts.na.fill(0).toDF("gram", *[f"l{i}" for i in range(len(sizes))])
+    counts = materialize(counts).na.fill(0).toDF("gram", *[f"l{i}" for i in range(len(sizes))])
     from_each = [f"l{i}" for i in range(len(sizes))]
     totals = counts.agg(*[F.greatest(F.sum(c), F.lit(1)).alias(c) for c in from_each]).first()
     shares = counts.select("gram", *[(F.col(c) / totals[c]).alias(c) for c in from_each])
