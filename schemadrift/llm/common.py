@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from schemadrift.session import ensure_checkpoint_dir, ship_package
 
+BATCH_BYTES = 8 << 20
+
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and keep it in the cluster's shared checkpoint folder.
@@ -24,9 +26,20 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def map_batches(df: DataFrame, function, schema: str) -> DataFrame:
-    """``mapInArrow`` with this package available to the Python workers."""
-    ship_package(df.sparkSession)
-    return df.mapInArrow(function, schema)
+    """``mapInArrow`` with this package available to the Python workers.
+
+    Batches are limited by bytes, as a set number of long texts could fill an
+    executor's memory, and each task gives back what its batches took.
+    """
+    spark = df.sparkSession
+    ship_package(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
+    return df.mapInArrow(run, schema)
 
 
 def text_bytes(text: str = "text") -> Column:
