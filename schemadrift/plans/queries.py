@@ -16,6 +16,7 @@ from schemadrift.operators import batches as bt
 from schemadrift.operators import catalog_stats as cs
 from schemadrift.operators import compare as cmp
 from schemadrift.operators import deliveries as dl
+from schemadrift.operators import history as hist
 from schemadrift.operators import inventory as inv
 from schemadrift.operators import registry_tables as rt
 from schemadrift.plans import jobs, tables
@@ -259,6 +260,30 @@ def reconcile_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     return cmp.strict_missing(_inputs(spark, data_dir))
 
 
+# ---- two scans of the registry ------------------------------------------
+
+
+def _earlier_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hist.latest_scan(tables.read(spark, data_dir, "registry_scans", ("scan_no", *tables.PAGE_COLUMNS)))
+
+
+def registry_items_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registry columns added, dropped or retyped since the scan before."""
+    before = rt.with_keys(reg.registry_decode(_earlier_pages(spark, data_dir)), TYPE_RULES)
+    return hist.items_history(before, _items(spark, data_dir))
+
+
+def drift_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tables that came into line with the catalog, or fell out of it, since the scan before."""
+    earlier = cmp.Inputs.from_tables(_earlier_pages(spark, data_dir), tables.catalog(spark, data_dir), DEFAULT_DB)
+    return hist.drift_progress(earlier, _inputs(spark, data_dir))
+
+
+def drift_column_renames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns of drifted tables that were probably renamed."""
+    return hist.column_renames(_inputs(spark, data_dir))
+
+
 # ---- wire ----------------------------------------------------------------
 
 
