@@ -140,7 +140,7 @@ def _link_group(threshold: float, confidence: float):
 def near_duplicate_vectors(
     vectors: DataFrame,
     threshold: float = 0.9,
-    probes: int = 6,
+    probes: int = 10,
     confidence: float = 5.0,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
