@@ -33,6 +33,13 @@ _JSON_WS = " \t\n\r"
 # array that ends in this mark, a body counts only if it is one whole value.
 _END = "end of the registry page"
 
+# A VARIANT sorts an object's keys and rewrites fractions. Bodies with such a
+# placeholder, or a long number, are read again for its text as it stands.
+_WRITTEN_ANEW = r'"placeholder_[1-5]"\s*:\s*(?:[\[{]|-?[0-9]+[.eE]|-?[0-9]{18})'
+_TEXT_OR_NUMBER = r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|(-?[0-9][0-9.eE+-]*)'
+# Put before a number to carry it through a JSON parser as text.
+_NUMBER = "\ue000"
+
 ITEM_COLUMNS = (
     "page_no",
     "item_pos",
@@ -63,12 +70,22 @@ def _kind(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
+def _numbers_as_text(body: str) -> Column:
+    """A JSON text with each number as a marked string, digit for digit."""
+    # Control characters never stand in JSON strings, so they can hold the places.
+    held = F.regexp_replace(body, _TEXT_OR_NUMBER, "$1\x01$2\x02")
+    for old, new in (("\x01\x02", ""), ("\x01", f'"{_NUMBER}'), ("\x02", '"')):
+        held = F.replace(held, F.lit(old), F.lit(new))
+    return held
+
+
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Parse distinct pages into page_no, request_token, token, page_problem, items.
 
     ``token`` is the page's nextPageToken as text (null when absent, null or
     the body is not a JSON object). ``items`` is an array of VARIANT values,
-    null when the page has no items key or is rejected.
+    null when the page has no items key or is rejected. ``texts`` holds the
+    items' own JSON texts where a placeholder needs them, else null.
     """
     # Repeated keys resolve to the last one, whatever the caller's session says.
     pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
@@ -95,6 +112,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         .when(items_raw.isNotNull() & items_arr.isNull(), F.lit(ITEMS_NOT_ARRAY))
         .alias("page_problem"),
         F.when(F.col("_is_object"), items_arr).alias("items"),
+        F.when(F.col("body").rlike(_WRITTEN_ANEW), F.from_json(_numbers_as_text("body"), "items array<string>")["items"]).alias("texts"),
     )
     return out
 
@@ -130,7 +148,8 @@ def _item_problem(s: Column) -> Column:
 def page_items(pages: DataFrame) -> DataFrame:
     """Every item of every accepted page, with its problem (null when valid).
 
-    Columns: page_no, item_pos, problem, s (the item's known keys as VARIANTs).
+    Columns: page_no, item_pos, problem, s (the item's known keys as VARIANTs),
+    text (its JSON text where a placeholder needs it, else null).
 
     The body is parsed once per page. Filters on values derived from the
     parse would be pushed below the projection by the optimizer and
@@ -142,16 +161,24 @@ def page_items(pages: DataFrame) -> DataFrame:
     parsed = parse_pages(pages)
     # Items are cast to their key structs inside the generator's input, so
     # no later filter can be pushed below the cast and repeat it.
-    structs = F.transform("items", _as_struct)
-    exploded = parsed.select("page_no", F.posexplode_outer(structs).alias("item_pos", "s"))
-    exploded = exploded.where(F.col("item_pos").isNotNull())
-    return exploded.select("page_no", "item_pos", _item_problem(F.col("s")).alias("problem"), "s")
+    structs = F.transform("items", lambda x, i: F.struct(_as_struct(x).alias("s"), F.get("texts", i).alias("text")))
+    exploded = parsed.select("page_no", F.posexplode_outer(structs).alias("item_pos", "x"))
+    exploded = exploded.where(F.col("item_pos").isNotNull()).select("page_no", "item_pos", "x.s", "x.text")
+    return exploded.select("page_no", "item_pos", _item_problem(F.col("s")).alias("problem"), "s", "text")
+
+
+def _placeholder(s: Column, text: Column, key: str) -> Column:
+    """A placeholder's text, or the compact JSON text of any other value."""
+    written = F.regexp_replace(F.from_json(text, f"{key} string")[key], f'"?{_NUMBER}([^"]*)"?', "$1")
+    own_text = text.isNotNull() & ~_kind(s[key]).isin("STRING", "VOID")
+    return F.when(own_text, written).otherwise(F.try_variant_get(s[key], "$", "string"))
 
 
-def _item_fields(s: Column) -> list[Column]:
+def _item_fields(s: Column, text: Column) -> list[Column]:
     return [
         F.try_variant_get(s["table_id"], "$", "bigint").alias("table_id"),
-        *[F.try_variant_get(s[k], "$", "string").alias(k) for k in ITEM_KEYS[1:]],
+        *[F.try_variant_get(s[k], "$", "string").alias(k) for k in REQUIRED_KEYS[1:]],
+        *[_placeholder(s, text, k).alias(k) for k in PLACEHOLDERS],
     ]
 
 
@@ -163,7 +190,7 @@ def registry_decode(pages: DataFrame) -> DataFrame:
     text becomes its compact JSON text; an absent one is null.
     """
     items = page_items(pages).where(F.col("problem").isNull())
-    return items.select("page_no", F.col("item_pos").cast("int").alias("item_pos"), *_item_fields(F.col("s")))
+    return items.select("page_no", F.col("item_pos").cast("int").alias("item_pos"), *_item_fields(F.col("s"), F.col("text")))
 
 
 def registry_validate(pages: DataFrame) -> DataFrame:

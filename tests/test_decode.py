@@ -61,6 +61,16 @@ def test_decode_keeps_valid_items_with_raw_values(spark):
     ]
 
 
+def test_placeholders_keep_their_json_text(spark):
+    written = {"placeholder_1": '{"b": 1, "a": ["x  y", 2.50]}', "placeholder_2": "1.50", "placeholder_3": "1e3", "placeholder_4": "[ ]", "placeholder_5": '"1.50  x"'}
+    body = '{"items": [7, {"table_id": 1, "table_name": "t", "column_name": "c", "column_type": null, %s}, {"table_id": 1, "table_name": "t", "column_name": "d", "column_type": null, "placeholder_1": 12345678901234567890123, "placeholder_2": null, "placeholder_3": false}]}'
+    pages = spark.createDataFrame([(0, body % ", ".join(f'"{k}": {v}' for k, v in written.items()))], "page_no bigint, body string")
+    assert sorted(tuple(r)[6:] for r in registry_decode(pages).collect()) == [
+        ("12345678901234567890123", None, "false", None, None),
+        ('{"b":1,"a":["x  y",2.50]}', "1.50", "1e3", "[]", "1.50  x"),
+    ]
+
+
 def test_validate_lists_every_rejected_page_and_item(spark):
     rows = sorted(registry_validate(_pages(spark)).collect(), key=lambda r: (r.page_no, r.item_pos if r.item_pos is not None else -1))
     assert [(r.page_no, r.item_pos, r.problem) for r in rows] == [
