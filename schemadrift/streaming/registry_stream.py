@@ -12,7 +12,9 @@ Reconciliation keeps a current snapshot table as an append-only upsert
 log: each micro-batch recomputes only the tables its items touch (from all
 of their items so far) and appends one row per touched table, either its
 new snapshot or a tombstone when the table now matches. The current table
-is the latest row per table, read with one aggregation.
+is the latest row per table, read with one aggregation. Items are stored in
+folders by hash of their table, so a micro-batch reads back only the folders
+its own tables are in.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from schemadrift.functions.keys import TYPE_RULES
+from schemadrift.functions.keys import TYPE_RULES, table_key
 from schemadrift.operators import compare as cmp
 from schemadrift.operators import registry_tables as rt
 from schemadrift.operators.ordering import number_rows, page_bucket
@@ -86,6 +88,21 @@ def stream_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
     return _read_batches(spark, f"{out_dir}/rejects", REJECTS_DDL).drop("batch_id")
 
 
+BUCKETS = 256
+
+
+def bucketed_items(pages: DataFrame) -> DataFrame:
+    """Decoded items of ``pages`` with the ``bucket`` of their table."""
+    bucket = F.pmod(F.xxhash64(table_key("table_name")), F.lit(BUCKETS)).cast("int")
+    return registry_decode(pages).withColumn("bucket", bucket).repartition("bucket")
+
+
+def items_of_buckets(spark: SparkSession, out_dir: str, buckets: list[int], last_batch: int) -> DataFrame:
+    """All items stored up to a micro-batch for the tables of some buckets."""
+    stored = _read_batches(spark, f"{out_dir}/items", f"{ITEMS_DDL}, bucket int", below=last_batch + 1)
+    return stored.where(F.col("bucket").isin(buckets)).drop("batch_id", "bucket")
+
+
 UPSERT_DDL = (
     "table_key string, cleared boolean, first_page_no bigint, first_item_pos int, table_id bigint, "
     "table_name string, reason string, columns "
@@ -108,11 +125,12 @@ def start_reconcile_stream(
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         items_path = f"{out_dir}/items/batch_id={batch_id}"
-        _overwrite(registry_decode(batch), items_path)
+        bucketed_items(batch).write.mode("overwrite").partitionBy("bucket").parquet(items_path)
         _overwrite(registry_validate(batch), f"{out_dir}/rejects/batch_id={batch_id}")
-        new_items = spark.read.parquet(items_path)
-        touched = rt.with_keys(new_items, type_rules).select("table_key").distinct()
-        all_items = _read_batches(spark, f"{out_dir}/items", ITEMS_DDL, below=batch_id + 1).drop("batch_id")
+        stored = spark.read.schema(f"{ITEMS_DDL}, bucket int").parquet(items_path)
+        touched = rt.with_keys(stored, type_rules).select("table_key").distinct()
+        buckets = [r.bucket for r in stored.select("bucket").distinct().collect()]  # BUCKETS rows at most
+        all_items = items_of_buckets(spark, out_dir, buckets, batch_id)
         keyed = rt.with_keys(all_items, type_rules).join(touched, "table_key", "left_semi")
         inputs = cmp.Inputs(keyed, catalog_rows.join(touched, "table_key", "left_semi"))
         snaps = inputs.snapshots(numbered=False).withColumn("table_key", F.col("table_name"))

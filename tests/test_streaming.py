@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import random
 
+import pytest
+
 from schemadrift.plans import queries as q
 from schemadrift.plans import tables
 from schemadrift.streaming import registry_stream as rs
@@ -35,6 +37,26 @@ def test_decode_stream_equals_batch_decode(spark, tmp_path):
     assert spark_rows(rs.decoded_items(spark, str(tmp_path / "out"))) == spark_rows(q.registry_decode(spark, FOLDER))
 
 
+def test_stored_items_are_read_back_by_bucket(spark, tmp_path):
+    pages = tables.pages(spark, FOLDER)
+    rs.bucketed_items(pages).write.partitionBy("bucket").parquet(str(tmp_path / "items" / "batch_id=0"))
+    some = rs.items_of_buckets(spark, str(tmp_path), [3, 5], last_batch=0)
+    folders = {os.path.basename(os.path.dirname(f)) for f in some.inputFiles()}
+    read = some._jdf.queryExecution().executedPlan().toString()
+    assert len(folders) > 2 and "PartitionFilters: [isnotnull(batch_id" in read and "bucket" in read.split("PartitionFilters")[1].split("PushedFilters")[0]
+    expected = rs.bucketed_items(pages).where("bucket in (3, 5)").drop("bucket")
+    assert spark_rows(some) == spark_rows(expected)
+    assert rs.items_of_buckets(spark, str(tmp_path), [], last_batch=0).count() == 0
+
+
+def test_unreadable_batches_fail(spark, tmp_path):
+    folder = tmp_path / "items" / "batch_id=0" / "bucket=1"
+    folder.mkdir(parents=True)
+    (folder / "part-0.parquet").write_text("not a table; made up for the test")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        rs.items_of_buckets(spark, str(tmp_path), [1], last_batch=0).collect()
+
+
 def test_reconcile_stream_equals_batch_reconcile_across_a_restart(spark, tmp_path):
     chunks = _arrivals(spark, 5)
     catalog = tables.catalog(spark, FOLDER)
