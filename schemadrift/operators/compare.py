@@ -225,8 +225,9 @@ class Inputs:
     def failing(self, ordered: bool = False, numbered: bool = True) -> DataFrame:
         """Missing or drifted tables, one row each, written to the shared folder.
 
-        Columns: scope..., table_key, first, reason, first_page_no,
-        first_item_pos, and (when ``numbered``) snapshot_no.
+        Columns: scope..., table_key, first, reason, n_columns (of the
+        snapshot), first_page_no, first_item_pos, and (when ``numbered``)
+        snapshot_no.
 
         The frame is small (one row per failing table) and is read by every
         branch that assembles snapshot columns, so it is checkpointed once:
@@ -239,6 +240,7 @@ class Inputs:
             *KEY,
             "first",
             F.when(F.col("status") == MISSING, F.lit(MISSING_REASON)).otherwise(F.lit(DRIFT_REASON)).alias("reason"),
+            F.when(F.col("status") == MISSING, F.col("n_items")).otherwise(F.col("n_catalog_columns")).alias("n_columns"),
             F.col("first")["page_no"].alias("first_page_no"),
             F.col("first")["item_pos"].alias("first_item_pos"),
         )

@@ -19,6 +19,7 @@ from schemadrift.operators import deliveries as dl
 from schemadrift.operators import history as hist
 from schemadrift.operators import inventory as inv
 from schemadrift.operators import registry_tables as rt
+from schemadrift.operators import table_matches as tm
 from schemadrift.plans import jobs, tables
 from schemadrift.session import new_run_dir
 from schemadrift.sources import publish as pub
@@ -260,6 +261,11 @@ def reconcile_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     return cmp.strict_missing(_inputs(spark, data_dir))
 
 
+def missing_table_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog tables of any database with nearly the columns of a missing table."""
+    return tm.missing_table_matches(_inputs(spark, data_dir), tables.catalog(spark, data_dir))
+
+
 # ---- two scans of the registry ------------------------------------------
 
 
@@ -296,7 +302,8 @@ def snapshot_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bt.batch_manifest(reconcile(spark, data_dir), BATCH_SIZE)
+    """Counts and edges of each batch, from per-table counts; no snapshot is built."""
+    return bt.batch_manifest(_inputs(spark, data_dir).failing().withColumnRenamed("table_key", "table_name"), BATCH_SIZE)
 
 
 def _job(spark: SparkSession, run, *inputs, **options) -> str:
