@@ -20,8 +20,10 @@ from re import _parser
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 MOST_STRINGS = 64
+COPIES = 16
 
 
 @dataclass(frozen=True)
@@ -147,8 +149,13 @@ def with_secret_spans(
     rows, text = docs.toDF(*names), f"c{docs.columns.index(text_col)}"
     key = F.xxhash64(_text(text))
     found = candidates(rows.select(key.alias("key"), _text(text).alias("text")), queries)
+    # One text may have very many copies: they are spread by their other
+    # columns, and the candidates, which hold no text, go to every part.
+    plain = [F.col(n) for n, f in zip(names, docs.schema) if isinstance(f.dataType, (IntegralType, StringType))]
+    found = found.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(COPIES - 1))))
+    own = F.pmod(F.xxhash64(*plain), F.lit(COPIES)).cast("int")
     # The candidates are the small side, so they are hashed and the texts need no sort.
-    rows = rows.join(found.hint("shuffle_hash"), key == F.col("key"), "left")
+    rows = rows.join(found.hint("shuffle_hash"), (key == F.col("key")) & (own == F.col("part")), "left")
 
     def of(rule: Rule, number: int) -> Column:
         # A cheap search for one long enough run spares most texts the full one.
