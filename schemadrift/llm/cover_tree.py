@@ -87,14 +87,14 @@ def search(queries: np.ndarray, query_ids: np.ndarray, points: np.ndarray, ids:
         order = np.lexsort((all_ids, -new), axis=-1)[:, :k]
         best[rows], best_ids[rows] = np.take_along_axis(new, order, 1), np.take_along_axis(all_ids, order, 1)
 
-    def visit(node: int, among: np.ndarray, rows: np.ndarray) -> None:
+    def visit(node: int, among: np.ndarray) -> None:
         if not asked.leaf[node]:
             # Candidate nodes wider than the query node are opened first.
             wide = (trees.radii[among] > asked.radii[node]) & ~trees.leaves[among]
             if wide.any():
                 among = np.concatenate([among[~wide], *[trees.below[i] for i in among[wide]]])
             for child in asked.below[node]:
-                visit(child, among[bounds(child, among) >= best[_rows(asked, child)][:, -1].min()], rows)
+                visit(child, among[bounds(child, among) >= best[_rows(asked, child)][:, -1].min()])
             return
         rows, top = asked.below[node], bounds(node, among)
         while len(among):
@@ -110,7 +110,7 @@ def search(queries: np.ndarray, query_ids: np.ndarray, points: np.ndarray, ids:
             among, top = among[open_], top[open_]
 
     for root in asked.roots:
-        visit(root, trees.roots, np.empty(0, np.int64))
+        visit(root, trees.roots)
     return best, best_ids
 
 
