@@ -117,5 +117,5 @@ def save_scan(
         .option("retries", str(retries))
         .load()
     )
-    pages.write.mode("overwrite").parquet(out_path)
+    pages.write.parquet(out_path)
     return spark.read.parquet(out_path)
