@@ -129,17 +129,18 @@ class Inputs:
             F.coalesce("n_catalog", F.lit(0)).alias("n_catalog"),
         )
 
-    def _differing_sequences(self) -> DataFrame:
+    def _differing_sequences(self, tables: DataFrame) -> DataFrame:
+        """Those of ``tables`` (scope..., table_key) whose columns are in another order in the catalog."""
         reg = number_rows(
-            self.items.select(*KEY, "page_no", "item_pos", "column_key", "type_key"),
+            self.items.join(tables.select(*KEY).distinct(), KEY, "left_semi").select(*KEY, "page_no", "item_pos", "column_key", "type_key"),
             ["page_no", "item_pos"],
             F.col("page_no"),
             out="pos",
             partition=KEY,
         )
-        reg = self._on_present(reg.drop("page_no", "item_pos"))
+        reg = reg.drop("page_no", "item_pos").join(tables, KEY)
         catalog_cols = number_rows(
-            self.catalog.where(F.col("ordinal").isNotNull()).select(
+            self.catalog.where(F.col("ordinal").isNotNull()).join(tables, [*self.scope, *KEY], "left_semi").select(
                 *self.scope, *KEY, "ordinal", "table_name", "column_name", "column_key", "type_key"
             ),
             ["ordinal", "table_name", "column_name"],
@@ -202,9 +203,13 @@ class Inputs:
                 )
             )
         if ordered:
-            seq = self._differing_sequences().withColumn("_seq_differs", F.lit(True))
+            # Only tables with equal columns can still differ in their order.
+            ensure_checkpoint_dir(per_table.sparkSession)
+            per_table = per_table.checkpoint(eager=True)
+            equal = per_table.where(F.col("_present") & ~F.col("_differs")).select(*self.scope, *KEY)
+            seq = self._differing_sequences(equal).withColumn("_seq_differs", F.lit(True))
             per_table = per_table.join(seq, [*self.scope, *KEY], "left").withColumn(
-                "_differs", F.col("_seq_differs").isNotNull()
+                "_differs", F.col("_differs") | F.col("_seq_differs").isNotNull()
             )
         status = (
             F.when(~F.col("_present"), F.lit(MISSING))

@@ -38,7 +38,8 @@ def page_links(pages: DataFrame) -> DataFrame:
 
 def page_check(pages: DataFrame) -> DataFrame:
     """One row per problem of the stored scan: (page_no, problem)."""
-    links = number_rows(page_links(pages), ["page_no"], page_bucket("page_no"), out="rank")
+    # The links are stored once, as everything below reads them and no body again.
+    links = number_rows(page_links(pages), ["page_no"], page_bucket("page_no"), out="rank", materialize=True)
     prev = links.select((F.col("rank") + 1).alias("rank"), F.col("token").alias("prev_token"))
     with_prev = links.join(prev, "rank", "left")
     # Two scalars of the whole scan: the last rank and the first page that

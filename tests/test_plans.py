@@ -22,6 +22,11 @@ def test_catalog_scan_reads_only_needed_columns(spark):
     assert "listed_at" not in text
 
 
+def test_batch_manifest_builds_no_column_lists(spark):
+    text = plan_text(q.batch_manifest(spark, data_dir("sf0.001")))
+    assert "collect_list" not in text
+
+
 def test_decode_parses_each_body_once(spark):
     from schemadrift.sources.registry import registry_decode
 
