@@ -1,16 +1,18 @@
 """Near-duplicate embeddings by binary codes with error bounds.
 
-Vectors are dealt to cells around sampled centres. Each vector is stored in
-the cell of its nearest centre and looks for partners in its few nearest
-cells. There, the signs of its randomly rotated components are its code, and
-a stored factor corrects the code's shrinkage, which makes the estimate
-``<code, y> / factor`` of an inner product unbiased. Only pairs whose
-estimate plus error bound reaches the threshold are recomputed exactly.
+Vectors are dealt to cells around sampled centres, and neighbouring cells
+form regions. Each vector is stored in the region of its nearest centre and
+looks for partners in every region that can hold one. There, the signs of its
+randomly rotated components are its code, and a stored factor corrects the
+code's shrinkage, which makes the estimate ``<code, y> / factor`` of an inner
+product unbiased. Only pairs whose estimate plus error bound reaches the
+threshold are recomputed exactly.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +23,12 @@ from schemadrift.llm.common import int64s, map_batches, materialize, ship_packag
 from schemadrift.llm.components import connected_components
 
 SEED = 7
+#: Bytes of the vectors on one side of a group of work, and pairs compared at once.
+BLOCK_BYTES = 8 << 20
+PAIRS = 1 << 22
 
 
+@cache
 def rotation(dim: int) -> np.ndarray:
     """A random orthogonal matrix, the same everywhere."""
     q, r = np.linalg.qr(np.random.default_rng(SEED).standard_normal((dim, dim)))
@@ -52,10 +58,16 @@ def error_bounds(factors: np.ndarray, dim: int, threshold: float, confidence: fl
     return confidence * spread * np.sqrt(1 - threshold**2) + 1e-5
 
 
-def close_pairs(stored, units, codes, factors, asking, asking_units, threshold, confidence):
-    """Index pairs (stored, asking) of different ids with inner product at or above the threshold."""
+def close_pairs(stored, units, codes, factors, asking, asking_units, once, threshold, confidence):
+    """Index pairs (stored, asking) of different ids with inner product at or above the threshold.
+
+    Where ``once`` is set, the asking row is stored here too, and its pairs
+    are taken where it has the larger id.
+    """
     likely = estimates(codes, factors, asking_units) >= (threshold - error_bounds(factors, units.shape[1], threshold, confidence))[:, None]
-    i, j = np.nonzero(likely & (stored[:, None] != asking[None, :]))
+    i, j = np.nonzero(likely)
+    other = np.where(once[j], stored[i] < asking[j], stored[i] != asking[j])
+    i, j = i[other], j[other]
     exact = np.concatenate([np.einsum("ij,ij->i", units[i[s : s + 65536]], asking_units[j[s : s + 65536]]) for s in range(0, len(i), 65536)] or [[]])
     return i[exact >= threshold], j[exact >= threshold]
 
@@ -92,7 +104,28 @@ def _normalised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out, pa.binary())], ["id", "unit"])
 
 
-def _into_cells(centres: dict[int, np.ndarray], probes: int):
+def regions_of(centres: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray]:
+    """The centres ordered by region, and where each region starts: neighbours of one of the first ``wanted``."""
+    region = (centres @ centres[:wanted].T).argmax(axis=1)
+    order = np.argsort(region, kind="stable")
+    return centres[order], np.flatnonzero(np.diff(region[order], prepend=-1))
+
+
+def reachable(units: np.ndarray, centres: np.ndarray, starts: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector's own region, and a mask of the regions that can hold a partner.
+
+    A partner in another cell lies beyond the plane midway between the two
+    centres, so the vector is no farther from that plane than from the partner.
+    """
+    near = units @ centres.T
+    cell = near.argmax(axis=1)
+    apart = np.sqrt(np.maximum(2 - 2 * centres[cell] @ centres.T, 0))
+    reach = np.sqrt(max(2 - 2 * threshold, 0))
+    can = near.max(axis=1)[:, None] - near <= reach * apart + 1e-6
+    return np.searchsorted(starts, cell, "right") - 1, np.logical_or.reduceat(can, starts, axis=1)
+
+
+def _into_regions(regions: dict[int, tuple[np.ndarray, np.ndarray]], threshold: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             dims = np.array([len(x) // 8 for x in batch.column(1).to_pylist()])
@@ -100,12 +133,15 @@ def _into_cells(centres: dict[int, np.ndarray], probes: int):
                 part = batch.filter(pa.array(dims == dim))
                 units = _units(part.column(1))
                 codes, factors = encode(units)
-                for s in range(0, len(units), 1024):
-                    near = np.argsort(-(units[s : s + 1024] @ centres[dim].T), axis=1, kind="stable")[:, :probes].astype(np.int32)
-                    rows = part.slice(s, len(near))
+                step = max(1, PAIRS // len(regions[dim][0]))
+                for s in range(0, len(units), step):
+                    home, can = reachable(units[s : s + step], *regions[dim], threshold)
+                    # Of two regions, the one with the larger number asks the other.
+                    asked = [np.flatnonzero(c[: h + 1]) for h, c in zip(home, can)]
+                    rows = part.slice(s, len(home))
                     yield pa.RecordBatch.from_arrays(
-                        [rows.column(0), rows.column(1), pa.array([c.tobytes() for c in codes[s : s + 1024]]), pa.array(factors[s : s + 1024]), pa.array(near.tolist(), pa.list_(pa.int32()))],
-                        ["id", "unit", "code", "factor", "cells"],
+                        [rows.column(0), rows.column(1), pa.array([c.tobytes() for c in codes[s : s + step]]), pa.array(factors[s : s + step]), pa.array(home.astype(np.int32)), pa.array(asked, pa.list_(pa.int32()))],
+                        ["id", "unit", "code", "factor", "home", "asked"],
                     )
 
     return run
@@ -113,26 +149,29 @@ def _into_cells(centres: dict[int, np.ndarray], probes: int):
 
 def _link_group(threshold: float, confidence: float):
     def run(left: pa.Table, right: pa.Table) -> pa.Table:
-        # left: stored in the cell; right: looking for partners there.
-        ids, found = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-        links = [np.empty(0, np.int64)]
+        # left: stored in the region; right: looking for partners there.
+        none = np.empty(0, np.int64)
+        ids, links, a, b = [none], [none], [none], [none]
         if left.num_rows and right.num_rows:
             stored, asking = int64s(left["id"]), int64s(right["id"])
             units, asking_units = _units(left["unit"]), _units(right["unit"])
             codes = np.frombuffer(b"".join(left["code"].to_pylist()), np.uint8).reshape(len(stored), -1)
-            i, j = close_pairs(stored, units, codes, left["factor"].to_numpy(), asking, asking_units, threshold, confidence)
-            # A pair that also meets in the asking row's own cell is taken where the smaller id is stored.
-            cells = left["cells"].combine_chunks().flatten().to_numpy().reshape(len(stored), -1)
-            twice = (cells[i] == int64s(right["home"])[j, None]).any(axis=1)
-            taken = ~twice | (stored[i] < asking[j])
-            i, j = i[taken], j[taken]
+            factors, once = left["factor"].to_numpy(), int64s(right["home"]) == int64s(right["region"])
             copies, asking_copies = int64s(left["copies"]), int64s(right["copies"])
-            ids += [stored[i], asking[j]]
-            links += [asking_copies[j], copies[i]]
-        each, at = np.unique(np.concatenate(ids), return_inverse=True)
-        total = np.bincount(at, np.concatenate(links), len(each)).astype(np.int64) if len(each) else each
-        a, b = spanning_links(ids[-2], ids[-1]) if len(ids) > 1 else (each[:0], each[:0])
-        return pa.table([np.concatenate([each, a]), np.concatenate([each, b]), np.concatenate([total, np.zeros(len(a), np.int64)])], ["id", "linked", "links"])
+            of_stored, of_asking = np.zeros(len(stored)), np.zeros(len(asking))
+            step = max(1, PAIRS // len(stored))
+            for s in range(0, len(asking), step):
+                i, j = close_pairs(stored, units, codes, factors, asking[s : s + step], asking_units[s : s + step], once[s : s + step], threshold, confidence)
+                of_stored += np.bincount(i, asking_copies[s + j], len(stored))
+                of_asking += np.bincount(s + j, copies[i], len(asking))
+                x, y = spanning_links(stored[i], asking[s + j])
+                a.append(x)
+                b.append(y)
+            ids += [stored[of_stored > 0], asking[of_asking > 0]]
+            links += [of_stored[of_stored > 0].astype(np.int64), of_asking[of_asking > 0].astype(np.int64)]
+        x, y = spanning_links(np.concatenate(a), np.concatenate(b))
+        each = np.concatenate(ids)
+        return pa.table([np.concatenate([each, x]), np.concatenate([each, y]), np.concatenate([*links, np.zeros(len(x), np.int64)])], ["id", "linked", "links"])
 
     return run
 
@@ -140,11 +179,10 @@ def _link_group(threshold: float, confidence: float):
 def near_duplicate_vectors(
     vectors: DataFrame,
     threshold: float = 0.9,
-    probes: int = 10,
     confidence: float = 5.0,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
-    block: int = 2048,
+    block: int = 1 << 14,
     most_centres: int = 1 << 16,
 ) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for every row of ``vectors``.
@@ -158,10 +196,11 @@ def near_duplicate_vectors(
     meet. Equal vectors are compared once and counted with their copies.
 
     Cells: one per square root of the number of vectors, ``most_centres`` at
-    most, around vectors sampled by hash. Every vector is stored, and all
-    asks go to the ``probes`` nearest cells, so a close pair is missed only if
-    neither finds the other's cell. Large cells are cut into blocks of about
-    ``block`` rows a side, and every pair of blocks is one group of work.
+    most, around vectors sampled by hash. A vector asks every region that can
+    hold a partner by the distances between centres, so the layout misses no
+    pair; where vectors lie in no groups, that is nearly all regions. Large
+    regions are cut into blocks of up to ``block`` rows a side, fewer for small
+    tables and long vectors, and every pair of blocks is one group of work.
     """
     x = F.col(vector_col)
     finite = F.forall(x, lambda v: F.coalesce(F.abs(v.cast("double")) < float("inf"), F.lit(False)) & ~F.isnan(v))
@@ -170,32 +209,33 @@ def near_duplicate_vectors(
     rows = materialize(map_batches(given.where("ok").select("id", "vector"), _normalised, "id long, unit binary"))
     single = materialize(rows.groupBy("unit").agg(F.min("id").alias("id"), F.countDistinct("id").alias("copies")))
 
-    wanted = min(most_centres, int(np.ceil(np.sqrt(max(single.count(), 1)))))
-    sampled = [r.unit for r in single.select("unit").orderBy(F.xxhash64("unit"), "unit").limit(wanted).collect()]
-    centres: dict[int, np.ndarray] = {}
+    n = max(single.count(), 1)
+    side = min(block, -(-n // 12))  # a small table is work for several tasks too
+    sampled = [r.unit for r in single.select("unit").orderBy(F.xxhash64("unit"), "unit").limit(min(most_centres, int(np.ceil(np.sqrt(n))))).collect()]
+    regions = {}
     for dim in {r.dim for r in single.select((F.length("unit") / 8).cast("int").alias("dim")).distinct().collect()}:
         of_dim = [np.frombuffer(u, "<f8") for u in sampled if len(u) == 8 * dim]
-        centres[dim] = np.array(of_dim) if of_dim else np.eye(1, dim)
+        regions[dim] = regions_of(np.array(of_dim) if of_dim else np.eye(1, dim), -(-n // side))
     dealt = materialize(
-        map_batches(single.select("id", "unit"), _into_cells(centres, probes), "id long, unit binary, code binary, factor double, cells array<int>")
+        map_batches(single.select("id", "unit"), _into_regions(regions, threshold), "id long, unit binary, code binary, factor double, home int, asked array<int>")
         .join(single.select("unit", "copies"), "unit")
-        .withColumns({"home": F.col("cells")[0], "dim": F.length("unit")})
+        .withColumn("dim", F.length("unit"))
     )
-    asks = dealt.select("id", "unit", "copies", "home", "dim", F.explode("cells").alias("cell"))
+    asks = dealt.select("id", "unit", "copies", "home", "dim", F.explode("asked").alias("region"))
+    rows_a_side = F.greatest(F.least(F.lit(side), F.floor(F.lit(BLOCK_BYTES) / F.col("dim"))), F.lit(1))
     # At most one row for each centre, so this is safe to broadcast.
     sizes = F.broadcast(
-        asks.groupBy("dim", "cell").agg(
-            F.ceil(F.count("*") / block).cast("int").alias("n_asking"),
-            F.ceil(F.greatest(F.count(F.when(F.col("cell") == F.col("home"), 1)), F.lit(1)) / block).cast("int").alias("n_stored"),
-        )
+        asks.groupBy("dim", "region")
+        .agg(F.count("*").alias("asking"), F.count(F.when(F.col("region") == F.col("home"), 1)).alias("stored"))
+        .select("dim", "region", *[F.ceil(F.greatest(F.col(c), F.lit(1)) / rows_a_side).cast("int").alias(f"n_{c}") for c in ("asking", "stored")])
     )
     own = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    stored = dealt.withColumn("cell", F.col("home")).join(sizes, ["dim", "cell"])
-    stored = stored.select("id", "unit", "code", "factor", "cells", "copies", "dim", "cell", own("n_stored").alias("s"), every("n_asking").alias("t"))
-    asks = asks.join(sizes, ["dim", "cell"]).select("id", "unit", "copies", "home", "dim", "cell", own("n_asking").alias("t"), every("n_stored").alias("s"))
+    stored = dealt.withColumn("region", F.col("home")).join(sizes, ["dim", "region"])
+    stored = stored.select("id", "unit", "code", "factor", "copies", "dim", "region", own("n_stored").alias("s"), every("n_asking").alias("t"))
+    asks = asks.join(sizes, ["dim", "region"]).select("id", "unit", "copies", "home", "dim", "region", own("n_asking").alias("t"), every("n_stored").alias("s"))
     asks = asks.toDF(*asks.columns)  # both sides come from one table; new column identities keep them apart
-    keys = ["dim", "cell", "s", "t"]
+    keys = ["dim", "region", "s", "t"]
     ship_package(vectors.sparkSession)
     found = materialize(
         stored.groupBy(*keys).cogroup(asks.groupBy(*keys)).applyInArrow(_link_group(threshold, confidence), "id long, linked long, links long")

@@ -41,6 +41,16 @@ def test_near_duplicates_equal_brute_force(spark):
     assert (got[9100].n_links, got[9101].component_id, got[9101].kept) == (1, 9100, False)
 
 
+def test_every_link_of_a_large_dense_group_is_found(spark):
+    rng = np.random.default_rng(3)
+    points = rng.standard_normal((6000, 16))
+    points[::3] = points[0] + 0.3 * points[::3]
+    got = {r.vec_id: r.n_links for r in near_duplicate_vectors(vectors(spark, list(enumerate(points.astype(np.float32).tolist())))).collect()}
+    units = points.astype(np.float32).astype(float)
+    units /= np.linalg.norm(units, axis=1)[:, None]
+    assert got == dict(enumerate(((units @ units.T >= 0.9).sum(axis=1) - 1).tolist()))
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert near_duplicate_vectors(vectors(spark, [])).collect() == []
 
