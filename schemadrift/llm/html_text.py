@@ -42,9 +42,10 @@ BESIDE_NAMES = frozenset(
 
 @dataclass
 class Node:
-    """A piece of text: its elements from the root, their names, and its block."""
+    """A piece of text: its elements from the root, their tags and names, and its block."""
 
     elements: tuple[int, ...]
+    tags: tuple[str, ...]
     path: str
     beside: bool
     block: int
@@ -61,7 +62,7 @@ def text_nodes(html: str) -> list[Node]:
     def add(end: int) -> None:
         if end > at:
             _, _, path, beside = open_[-1] if open_ else ("", 0, "", False)
-            nodes.append(Node(tuple(e for _, e, _, _ in open_), path, beside, block, html[at:end]))
+            nodes.append(Node(tuple(e for _, e, _, _ in open_), tuple(t for t, _, _, _ in open_), path, beside, block, html[at:end]))
 
     for m in _TAG.finditer(html):
         add(m.start())
@@ -70,7 +71,7 @@ def text_nodes(html: str) -> list[Node]:
             continue
         tag = m[2].lower()
         if tag == "br":
-            nodes.append(Node((), "", True, block, " "))
+            nodes.append(Node((), (), "", True, block, " "))
             continue
         if tag not in INLINE:
             block += 1
@@ -128,7 +129,7 @@ def main_text(html: str) -> str:
             within[e] += len(n.text)
     # The innermost element that holds most of the content; numbers grow inwards.
     most = 0.6 * sum(len(n.text) for n in chosen)
-    named = {e for n in chosen for e, tag in zip(n.elements, n.path[1:].split("/")) if tag.split(".")[0] in ("article", "main")}
+    named = {e for n in chosen for e, tag in zip(n.elements, n.tags) if tag in ("article", "main")}
     holders = {e for e, size in within.items() if size >= most}
     article = max(holders & named or _shared(chosen) or {0})
     blocks: dict[int, list[str]] = defaultdict(list)

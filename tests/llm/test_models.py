@@ -82,6 +82,12 @@ PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style></head><b
 <aside><p>Other things to read, with commas, and dots.</p></aside><footer>&copy; us</footer></body></html>"""
 
 
+def test_slashes_in_class_names_do_not_hide_the_article():
+    long, short = "A long paragraph, with marks, and words. " * 20, "A shorter one, with marks. " * 8
+    page = f'<body><div class="w-1/2"><article><p>{long}</p><p>{short}</p></article></div></body>'
+    assert html_text.main_text(page) == f"{long.strip()}\n{short.strip()}"
+
+
 def test_main_text_of_pages(spark):
     rows = [(1, PAGE, "u"), (2, None, "u"), (3, "", "u"), (4, "a < b &lt; c", None), (None, "<p>x</p><p>y", "u"), (5, "<nav>menu</nav>", "u"), (5, "<div <p <!-- ", "u")]
     pages = spark.createDataFrame([(*r, "clash") for r in rows], "page_id long, html string, url string, text string")
