@@ -6,7 +6,8 @@ long, punctuated text on few paths, menus short labels on others. The ratios
 are smoothed over neighbouring nodes, fused by multiplication, and the paths
 above a page's threshold mark its content nodes. The element that holds them
 is the article, and all of its text is returned but for parts whose tag or
-class says that they are something else.
+class says that they are something else. Such a name is ignored on an element
+that holds most of the page's content.
 """
 
 from __future__ import annotations
@@ -47,7 +48,7 @@ class Node:
     elements: tuple[int, ...]
     tags: tuple[str, ...]
     path: str
-    beside: bool
+    marked: tuple[int, ...]
     block: int
     text: str
 
@@ -56,13 +57,13 @@ def text_nodes(html: str) -> list[Node]:
     """All text of a page with its place; open and stray end tags are mended as browsers do."""
     html = _RAW.sub(" ", html)
     nodes: list[Node] = []
-    open_: list[tuple[str, int, str, bool]] = []  # tag, element, path, beside
+    open_: list[tuple[str, int, str, tuple[int, ...]]] = []  # tag, element, path, elements marked as beside the article
     count = block = at = 0
 
     def add(end: int) -> None:
         if end > at:
-            _, _, path, beside = open_[-1] if open_ else ("", 0, "", False)
-            nodes.append(Node(tuple(e for _, e, _, _ in open_), tuple(t for t, _, _, _ in open_), path, beside, block, html[at:end]))
+            _, _, path, marked = open_[-1] if open_ else ("", 0, "", ())
+            nodes.append(Node(tuple(e for _, e, _, _ in open_), tuple(t for t, _, _, _ in open_), path, marked, block, html[at:end]))
 
     for m in _TAG.finditer(html):
         add(m.start())
@@ -71,7 +72,7 @@ def text_nodes(html: str) -> list[Node]:
             continue
         tag = m[2].lower()
         if tag == "br":
-            nodes.append(Node((), (), "", True, block, " "))
+            nodes.append(Node((), (), "", (), block, " "))
             continue
         if tag not in INLINE:
             block += 1
@@ -90,10 +91,10 @@ def text_nodes(html: str) -> list[Node]:
                     if open_[i][0] not in INLINE:
                         break
             names = " ".join(filter(None, (x for n in _NAMES.findall(m[3]) for x in n))).lower()
-            _, _, path, beside = open_[-1] if open_ else ("", 0, "", False)
+            _, _, path, marked = open_[-1] if open_ else ("", 0, "", ())
             count += 1
             own = tag in BESIDE_TAGS or not BESIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
-            open_.append((tag, count, f"{path}/{tag}.{names}" if names else f"{path}/{tag}", beside or own and tag not in ("html", "body")))
+            open_.append((tag, count, f"{path}/{tag}.{names}" if names else f"{path}/{tag}", (*marked, count) if own and tag not in ("html", "body") else marked))
     add(len(html))
     return nodes
 
@@ -115,10 +116,33 @@ def content_paths(nodes: list[Node]) -> set[str]:
     return {path for path, value in fused.items() if value >= limit}
 
 
+def wrappers(nodes: list[Node]) -> set[int]:
+    """Elements marked as beside the article that hold most of the page's content.
+
+    All marks count where a fifth as much text is in an unmarked <article> or
+    <main>: the rest is then a long discussion or the like, not the article.
+    """
+    if not any(n.marked for n in nodes):
+        return set()
+    paths = content_paths(nodes)
+    chosen = [n for n in nodes if n.path in paths]
+    total = sum(len(n.text) for n in chosen)
+    if sum(len(n.text) for n in nodes if not n.marked and not {"article", "main"}.isdisjoint(n.tags)) >= total / 5:
+        return set()
+    held, marks = defaultdict(int), defaultdict(int)
+    for n in chosen:
+        for e in n.marked:
+            held[e] += len(n.text)
+            marks[e] += len(_MARKS.findall(n.text))
+    return {e for e, size in held.items() if size > total / 2 and marks[e]}
+
+
 def main_text(html: str) -> str:
     """The article of a page: one line for each block, white space within it as one space."""
     nodes = text_nodes(html)
-    written = [n for n in nodes if not n.beside and n.text.strip()]
+    ignored = wrappers([n for n in nodes if n.text.strip()])
+    nodes = [n for n in nodes if ignored.issuperset(n.marked)]
+    written = [n for n in nodes if n.text.strip()]
     if not written:
         return ""
     paths = content_paths(written)
@@ -134,7 +158,7 @@ def main_text(html: str) -> str:
     article = max(holders & named or _shared(chosen) or {0})
     blocks: dict[int, list[str]] = defaultdict(list)
     for n in nodes:
-        if not n.elements and n.text == " " and n.beside or not n.beside and (not article or article in n.elements):
+        if not n.path and n.text == " " or not article or article in n.elements:
             blocks[n.block].append(n.text)
     lines = (" ".join(unescape("".join(parts)).split()) for parts in blocks.values())
     return "\n".join(line for line in lines if line)

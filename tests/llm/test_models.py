@@ -88,6 +88,19 @@ def test_slashes_in_class_names_do_not_hide_the_article():
     assert html_text.main_text(page) == f"{long.strip()}\n{short.strip()}"
 
 
+@pytest.mark.parametrize("wrap", ['div class="has-sidebar"', 'div id="content-sidebar-wrap"', "form"])
+def test_names_on_an_element_around_the_article_are_ignored(wrap):
+    text = "A paragraph, with marks, and words. " * 8
+    page = f'<body><{wrap}><nav><a>Home</a></nav><div><p>{text}</p><p>{text}</p></div><div class="sidebar">Tags</div></{wrap.split()[0]}></body>'
+    assert html_text.main_text(page) == f"{text.strip()}\n{text.strip()}"
+
+
+def test_a_discussion_longer_than_the_article_is_left_out():
+    text = "A paragraph, with marks, and words. " * 8
+    page = f'<body><article><p>{text}</p></article><div class="comments"><p>{text}</p><p>{text}</p></div></body>'
+    assert html_text.main_text(page) == text.strip()
+
+
 def test_main_text_of_pages(spark):
     rows = [(1, PAGE, "u"), (2, None, "u"), (3, "", "u"), (4, "a < b &lt; c", None), (None, "<p>x</p><p>y", "u"), (5, "<nav>menu</nav>", "u"), (5, "<div <p <!-- ", "u")]
     pages = spark.createDataFrame([(*r, "clash") for r in rows], "page_id long, html string, url string, text string")
