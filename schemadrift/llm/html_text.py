@@ -4,8 +4,8 @@ Text nodes are grouped by their path of tags from the root. A path's ratios
 are its characters and its punctuation marks per text node: articles write
 long, punctuated text on few paths, menus short labels on others. The ratios
 are smoothed over neighbouring nodes, fused by multiplication, and the paths
-above a page's threshold mark its content nodes. The element that holds them
-is the article, and all of its text is returned but for parts whose tag or
+above a page's threshold mark its content nodes. The element that holds them,
+widened while that adds mostly prose, is the article, and all of its text is returned but for parts whose tag or
 class says that they are something else. Such a name is ignored on an element
 that holds most of the page's content.
 """
@@ -40,6 +40,9 @@ BESIDE_NAMES = frozenset(
     " sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget".split()
 )
 
+#: Bytes from which a block with punctuation is prose and not a label.
+PROSE = 80
+
 
 @dataclass
 class Node:
@@ -155,7 +158,7 @@ def main_text(html: str) -> str:
     most = 0.6 * sum(len(n.text) for n in chosen)
     named = {e for n in chosen for e, tag in zip(n.elements, n.tags) if tag in ("article", "main")}
     holders = {e for e, size in within.items() if size >= most}
-    article = max(holders & named or _shared(chosen) or {0})
+    article = max(holders & named) if holders & named else _widened(max(_shared(chosen) or {0}), written)
     blocks: dict[int, list[str]] = defaultdict(list)
     for n in nodes:
         if not n.path and n.text == " " or not article or article in n.elements:
@@ -169,6 +172,28 @@ def _shared(nodes: list[Node]) -> set[int]:
     return set.intersection(*(set(n.elements) for n in nodes))
 
 
+def _widened(article: int, nodes: list[Node]) -> int:
+    """The outermost element around ``article`` whose further text is mostly prose, not labels or links."""
+    around = next((n.elements[: n.elements.index(article) + 1] for n in nodes if article in n.elements), ())
+    depth = {e: i for i, e in enumerate(around)}
+    blocks: dict[tuple[int, int], list[Node]] = defaultdict(list)
+    for n in nodes:
+        blocks[next((depth[e] for e in reversed(n.elements) if e in depth), -1), n.block].append(n)
+    added, prose = defaultdict(int), defaultdict(int)
+    for (level, _), parts in blocks.items():
+        text = " ".join("".join(n.text for n in parts).split())
+        size, linked = len(text.encode()), sum(len(n.text.strip().encode()) for n in parts if "a" in n.tags)
+        added[level] += size
+        if size >= PROSE and _MARKS.search(text) and linked < size / 2:
+            prose[level] += size
+    more = good = 0
+    for level in range(len(around) - 2, -2, -1):
+        more, good = more + added[level], good + prose[level]
+        if good > more / 2:
+            article, more, good = around[level] if level >= 0 else 0, 0, 0
+    return article
+
+
 def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in portions(batches, -1):
         texts = pa.array([main_text(h) for h in batch.column(-1).to_pylist()], pa.string())

@@ -101,6 +101,17 @@ def test_a_discussion_longer_than_the_article_is_left_out():
     assert html_text.main_text(page) == text.strip()
 
 
+def test_sections_of_unequal_length_are_one_article():
+    long, short = ("A paragraph, with marks, and words. " * n for n in (25, 4))
+    menu = "<ul>" + "<li><a>Another page</a></li>" * 9 + "</ul>"
+    longs, shorts = f"<p>{long}</p>" * 3, f"<p>{short}</p>" * 3
+    page = f"<body>{menu}<div><section id=a>{longs}</section><section id=b>{shorts}</section></div></body>"
+    assert html_text.main_text(page).split("\n") == [long.strip()] * 3 + [short.strip()] * 3
+    page = f"<body><div><p class=lead>{long}</p>{shorts}</div></body>"
+    assert html_text.main_text(page).split("\n") == [long.strip()] + [short.strip()] * 3
+
+
+
 def test_main_text_of_pages(spark):
     rows = [(1, PAGE, "u"), (2, None, "u"), (3, "", "u"), (4, "a < b &lt; c", None), (None, "<p>x</p><p>y", "u"), (5, "<nav>menu</nav>", "u"), (5, "<div <p <!-- ", "u")]
     pages = spark.createDataFrame([(*r, "clash") for r in rows], "page_id long, html string, url string, text string")
