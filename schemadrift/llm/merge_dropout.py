@@ -2,9 +2,10 @@
 
 Byte-pair encoding joins neighbouring symbols, best score first, from an
 agenda of candidate merges. With dropout, a candidate taken from the agenda
-is skipped when a hash of seed, word, place and merged piece says so. The
-same seed always gives the same segmentation, another seed another one, and
-all of them decode to the text.
+is skipped when a hash of seed, text and the word's place in it says so. A
+word is thus split in different ways within one corpus. The same seed always
+gives the same segmentation, another seed another one, and all of them decode
+to the text.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from bisect import bisect_right
 from collections.abc import Iterator
 from functools import cache
 from heapq import heapify, heappop, heappush
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -27,21 +29,31 @@ from schemadrift.llm.common import map_batches, portions
 SPACE = "▁"
 MOST_CACHED = 500_000
 LONG = 64
-MIX = 0x9E3779B97F4A7C15
+MIX = np.uint64(0x9E3779B97F4A7C15)
+#: Binary digits to which the dropout is exact.
+DIGITS = 24
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
+def mixed(x: np.ndarray) -> np.ndarray:
+    """Well-spread 64-bit hashes of 64-bit numbers."""
+    x = (x ^ x >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ x >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+    return x ^ x >> np.uint64(31)
+
+
 class DropoutEncoder:
     """Encodes and decodes with the pieces and scores of one model file.
 
     Pieces hold the space mark only at their start, so words are encoded one
-    by one, and each word's segmentation is kept until the cache is full.
+    by one. A word's segmentation depends on which of its candidates are
+    skipped, so it is kept for each set of skips until the cache is full.
     """
 
     def __init__(self, path: str, dropout: float, seed: int):
         model = SentencePieceProcessor(model_file=path)
         size = model.vocab_size()
-        self.limit, self.seed = min(int(dropout * 2**64), 2**64 - 1), seed
+        self.dropout, self.seed = round(dropout * 2**DIGITS), seed
         plain = [i for i in range(size) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
         self.pieces = {model.id_to_piece(i): i for i in plain}
         self.cost = {model.id_to_piece(i): -model.get_score(i) for i in plain}
@@ -52,6 +64,8 @@ class DropoutEncoder:
         for b, i in enumerate(self.byte_ids):
             self.bytes_of[i] = bytes([b])
         self.known: dict[str, bytes] = {}
+        self.most: dict[str, int] = {}
+        self.varied: dict[tuple[str, int, int], bytes] = {}
         # Every way to join two pieces into a third, for merging many words at once.
         joins = {
             (self.pieces[piece[:cut]] << 32 | self.pieces[piece[cut:]]): i
@@ -66,22 +80,38 @@ class DropoutEncoder:
             if len(piece) == 1:
                 self.letters[ord(piece)] = i
 
-    def _key(self, word: str) -> int:
-        return xxh3_64_intdigest(word.encode(), self.seed) if self.limit else 0
+    def skips(self, keys: np.ndarray) -> np.ndarray:
+        """64 independent bits for each key, every one set with the dropout's probability."""
+        bits = np.full(len(keys), 2**64 - 1 if self.dropout >> DIGITS else 0, np.uint64)
+        for d in range(DIGITS if 0 < self.dropout < 1 << DIGITS else 0):
+            fair = mixed(keys + np.uint64((d + 1) * int(MIX) % 2**64))
+            bits = bits | fair if self.dropout >> d & 1 else bits & fair
+        return bits
+
+    def _candidates(self, word: str) -> int:
+        """The most candidates that a word's agenda can give: its parts that are pieces."""
+        n = len(word)
+        return sum(word[i:j] in self.cost for i in range(n - 1) for j in range(i + 2, n + 1)) if n <= LONG else n * n
+
+    def word(self, word: str, skipped: int = 0, key: int = 0) -> list[str]:
+        """One word's segments after all merges, from a heap of candidates.
 
-    def word(self, word: str) -> list[str]:
-        """One word's segments after all merges, from a heap of candidates."""
+        Bit t of ``skipped`` skips candidate t; from the 64th on, ``key`` gives the bits.
+        """
         cost, parts, n = self.cost, list(word), len(word)
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
         agenda = [(cost[p], i, p) for i in range(n - 1) if (p := word[i : i + 2]) in cost]
         heapify(agenda)
-        key = self._key(word)
+        t = -1
         while agenda:
             _, i, piece = heappop(agenda)
             j = after[i]
             if j >= n or len(parts[i]) + len(parts[j]) != len(piece) or not parts[i]:
                 continue  # one side was merged meanwhile
-            if self.limit and (key ^ (i << 32 | self.pieces[piece])) * MIX * (2 * i + 3) % 2**64 < self.limit:
+            t += 1
+            if t and t % 64 == 0:
+                skipped = int(self.skips(np.array([key], np.uint64) + np.uint64(t))[0]) if key else 0
+            if skipped >> t % 64 & 1:
                 continue
             parts[i], parts[j] = piece, ""
             after[i] = k = after[j]
@@ -93,24 +123,24 @@ class DropoutEncoder:
                 heappush(agenda, (cost[p], h, p))
         return [p for p in parts if p]
 
-    def ids(self, word: str) -> bytes:
+    def ids(self, word: str, skipped: int = 0, key: int = 0) -> bytes:
         """One word's ids; characters that no piece holds become their bytes."""
         ids: list[int] = []
-        for p in self.word(word):
+        for p in self.word(word, skipped, key):
             ids.extend((self.pieces[p],) if p in self.pieces else (self.byte_ids[b] for b in p.encode()))
         return np.array(ids, "<i4").tobytes()
 
-    def learn(self, words: list[str]) -> None:
-        """Encode new words, those of similar length together."""
-        words.sort(key=len)
-        short = bisect_right(words, LONG, key=len)
+    def learn(self, words: list[tuple[str, int, int]]) -> Iterator[tuple[tuple[str, int, int], bytes]]:
+        """The ids of words with their skips, those of similar length together."""
+        words.sort(key=lambda w: len(w[0]))
+        short = bisect_right(words, LONG, key=lambda w: len(w[0]))
         for s in range(0, short, 2048):
             some = words[s : min(s + 2048, short)]
-            self.known.update(zip(some, self._merged(some)))
+            yield from zip(some, self._merged(*zip(*some)))
         for word in words[short:]:
-            self.known[word] = self.ids(word)
+            yield word, self.ids(*word)
 
-    def _merged(self, words: list[str]) -> list[bytes]:
+    def _merged(self, words: tuple[str, ...], skipped: tuple[int, ...], keys: tuple[int, ...]) -> list[bytes]:
         """``ids`` of many words: in each step every word takes the best candidate of its own agenda."""
         n, sizes = len(words), np.array([len(w) for w in words])
         width = int(sizes[-1]) + 1
@@ -120,7 +150,7 @@ class DropoutEncoder:
         parts[alive] = np.where(self.letters[codes] >= 0, self.letters[codes], -1 - codes)  # below 0: in no piece
         after = np.minimum(np.arange(1, width + 1), width - 1) * np.ones((n, 1), np.int64)
         before = np.arange(-1, width - 1) * np.ones((n, 1), np.int64)
-        keys = np.array([self._key(w) for w in words], np.uint64)
+        skips, further = np.array(skipped, np.uint64), np.array(keys, np.uint64)
 
         def candidate(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             pair = np.where((left >= 0) & (right >= 0), left << 32 | right, -1)
@@ -129,18 +159,17 @@ class DropoutEncoder:
             return np.where(piece >= 0, self.costs[piece], np.float32(np.inf)), piece
 
         cost, piece = candidate(parts, np.pad(parts[:, 1:], ((0, 0), (0, 1)), constant_values=-1))
-        rows = np.arange(n)
+        rows, t = np.arange(n), -1
         while len(rows):
+            t += 1
+            if t and t % 64 == 0:
+                skips = np.where(further > 0, self.skips(further + np.uint64(t)), np.uint64(0))
             i = cost[rows].argmin(axis=1)
             open_ = np.isfinite(cost[rows, i])
             rows, i = rows[open_], i[open_]
             new = piece[rows, i]
             cost[rows, i] = np.inf
-            if self.limit:
-                drawn = (keys[rows] ^ (i << 32 | new).astype(np.uint64)) * np.uint64(MIX) * (2 * i + 3).astype(np.uint64)
-                taken = drawn >= np.uint64(self.limit)
-            else:
-                taken = np.ones(len(rows), bool)
+            taken = skips[rows] >> np.uint64(t % 64) & np.uint64(1) == 0
             r, i, new = rows[taken], i[taken], new[taken]
             j = after[r, i]
             k = after[r, j]
@@ -165,12 +194,35 @@ class DropoutEncoder:
     def encode_all(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit numbers."""
         if len(self.known) > MOST_CACHED:
-            self.known = {}
+            self.known, self.most = {}, {}
+        if len(self.varied) > MOST_CACHED:
+            self.varied = {}
         # The space mark is text where a text has it: its bytes keep it apart from spaces.
         mark = np.array([self.byte_ids[b] for b in SPACE.encode()], "<i4").tobytes()
         words = [[_WORDS.findall(x.replace(" ", SPACE)) for x in (" " + t).split(SPACE)] if t else [] for t in texts]
-        self.learn(list({w for parts in words for part in parts for w in part}.difference(self.known)))
-        return [mark.join(b"".join(map(self.known.__getitem__, part)) for part in parts) for parts in words]
+        every = [w for parts in words for part in parts for w in part]
+        new = set(every).difference(self.known)
+        self.known.update((w, ids) for (w, _, _), ids in self.learn([(w, 0, 0) for w in new]))
+        found = list(map(self.known.__getitem__, every))
+        if self.dropout:
+            self.most.update((w, self._candidates(w)) for w in new)
+            self._vary(texts, [sum(map(len, parts)) for parts in words], every, found)
+        ids = iter(found)
+        return [mark.join(b"".join(islice(ids, len(part))) for part in parts) for parts in words]
+
+    def _vary(self, texts: list[str], sizes: list[int], every: list[str], found: list[bytes]) -> None:
+        """Replace the ids of each word that has a skipped candidate where it stands."""
+        of_text = np.array([xxh3_64_intdigest(t.encode(), self.seed) for t in texts], np.uint64)
+        place = np.arange(len(every)) - np.repeat(np.cumsum([0, *sizes])[:-1], sizes)
+        keys = mixed(np.repeat(of_text, sizes) + place.astype(np.uint64) * MIX) | np.uint64(1)
+        most = np.fromiter(map(self.most.__getitem__, every), np.int64, len(every))
+        many = most > 64
+        skipped = self.skips(keys) & np.where(most >= 64, np.uint64(2**64 - 1), (np.uint64(1) << np.minimum(most, 63).astype(np.uint64)) - np.uint64(1))
+        at = np.flatnonzero((skipped > 0) | many)
+        wanted = list(zip([every[i] for i in at.tolist()], skipped[at].tolist(), np.where(many, keys, np.uint64(0))[at].tolist()))
+        self.varied.update(self.learn(list(set(wanted).difference(self.varied))))
+        for i, w in zip(at.tolist(), wanted):
+            found[i] = self.varied[w]
 
     def decode(self, ids: np.ndarray) -> str:
         return b"".join(map(self.bytes_of.__getitem__, ids.tolist())).decode()[1:]

@@ -135,6 +135,19 @@ def test_merging_many_words_equals_merging_one(dropout):
     rng, encoder = random.Random(3), merge_dropout.DropoutEncoder(PIECES, dropout, 9)
     encoder.encode_all([prose(rng, ["the", "ing", "Ê", "o", "n", "qu"], 500)] + ODD_TEXTS)
     assert all(ids == encoder.ids(word) for word, ids in encoder.known.items())
+    assert all(ids == encoder.ids(*word) for word, ids in encoder.varied.items())
+    assert bool(encoder.varied) == (dropout > 0)
+
+
+def test_a_word_is_split_in_different_ways_within_one_run():
+    encoder = merge_dropout.DropoutEncoder(PIECES, 0.1, 1)
+    texts = ["the nothing " * 400, "nothing"]
+    whole, other = encoder.encode_all(texts)
+    assert encoder.encode_all(texts) == [whole, other]
+    assert encoder.decode(np.frombuffer(whole, "<i4")) == texts[0]
+    own = len(merge_dropout.DropoutEncoder(PIECES, 0.0, 1).encode_all(texts)[0])
+    assert own < len(whole) < 2 * own
+    assert len({ids for (word, _, _), ids in encoder.varied.items() if word == "▁nothing"}) > 3
 
 
 def test_dropout_round_trip_and_seeds(spark):
