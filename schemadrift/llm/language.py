@@ -49,7 +49,7 @@ def ngrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     codes, row = codes[kept], row[kept]
     hashes, rows = [], []
     for n in SIZES:
-        if len(codes) > n:
+        if len(codes) >= n:
             h = np.zeros(len(codes) - n + 1, np.uint64)
             for i in range(n):
                 h = (h ^ codes[i : len(codes) - n + 1 + i]) * _MIX[0]

@@ -37,6 +37,11 @@ def test_languages_of_held_out_texts(spark):
     assert (alone.lang_pred, alone.score) == (got[100].lang_pred, got[100].score)
 
 
+def test_a_single_letter_alone_has_a_language():
+    model = language.LanguageFilter.build({"aa": language.ngrams(["a", "b"])[0]})
+    assert model.predict(["a"])[0] == model.predict(["a", "b"])[0][:1] == ["aa"]
+
+
 def test_languages_without_labels(spark):
     none = documents(spark, [])
     assert language.predict_languages(documents(spark, ODD), language.fit_languages(none)).where("lang_pred <> 'und'").count() == 0
