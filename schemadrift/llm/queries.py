@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from schemadrift.llm import (
+    conversation_repair,
     cover_tree,
     embedding_dedup,
     html_text,
@@ -94,3 +95,20 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def varied_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document as SentencePiece ids, segmented with merge-dropout."""
     return merge_dropout.encode_texts(read(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def conversation_repairs(rows: DataFrame, conversations: DataFrame) -> DataFrame:
+    """What is wrong with each conversation, its least-cost repair, and the checksum of the repaired text.
+
+    Returns a row for every ``conv_id`` of ``conversations``, also where
+    ``rows`` holds no turn of it.
+    """
+    turns, reports = conversation_repair.repair_conversations(rows)
+    counts = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    found = conversations.select("conv_id").distinct().join(reports, "conv_id", "left").join(conversation_repair.checksums(turns), "conv_id", "left")
+    return found.select(
+        "conv_id",
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts],
+        F.coalesce("audit", F.lit("")).alias("audit"),
+        F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"),
+    )
