@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,13 +14,16 @@ from schemadrift.llm import (
     embedding_dedup,
     html_text,
     language,
+    lexical_search,
     line_dedup,
     merge_dropout,
     packing,
     quality,
     secret_scan,
     simhash,
+    warc,
 )
+from schemadrift.session import new_run_dir
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -112,3 +116,15 @@ def conversation_repairs(rows: DataFrame, conversations: DataFrame) -> DataFrame
         F.coalesce("audit", F.lit("")).alias("audit"),
         F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"),
     )
+
+
+def documents_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item's words best."""
+    return lexical_search.best_documents(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"), 10)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every web page's record in an archive, written to the shared folder and read back."""
+    folder = new_run_dir(spark, "archive")
+    warc.write_archive(read(spark, data_dir, "pages"), folder, datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ"))
+    return warc.record_index(warc.read_archive(spark, folder))
