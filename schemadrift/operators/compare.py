@@ -129,8 +129,11 @@ class Inputs:
             F.coalesce("n_catalog", F.lit(0)).alias("n_catalog"),
         )
 
-    def _differing_sequences(self, tables: DataFrame) -> DataFrame:
-        """Those of ``tables`` (scope..., table_key) whose columns are in another order in the catalog."""
+    def sequences(self, tables: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The columns of ``tables`` (scope..., table_key) in registry order and in catalog order.
+
+        Both have scope..., table_key, pos, column_key and type_key.
+        """
         reg = number_rows(
             self.items.join(tables.select(*KEY).distinct(), KEY, "left_semi").select(*KEY, "page_no", "item_pos", "column_key", "type_key"),
             ["page_no", "item_pos"],
@@ -138,7 +141,6 @@ class Inputs:
             out="pos",
             partition=KEY,
         )
-        reg = reg.drop("page_no", "item_pos").join(tables, KEY)
         catalog_cols = number_rows(
             self.catalog.where(F.col("ordinal").isNotNull()).join(tables, [*self.scope, *KEY], "left_semi").select(
                 *self.scope, *KEY, "ordinal", "table_name", "column_name", "column_key", "type_key"
@@ -148,8 +150,13 @@ class Inputs:
             out="pos",
             partition=[*self.scope, *KEY],
         )
-        r = reg.select(*self.scope, *KEY, "pos", F.struct("column_key", "type_key").alias("r"))
-        c = catalog_cols.select(*self.scope, *KEY, "pos", F.struct("column_key", "type_key").alias("c"))
+        reg = reg.drop("page_no", "item_pos").join(tables, KEY) if self.scope else reg
+        return tuple(side.select(*self.scope, *KEY, "pos", "column_key", "type_key") for side in (reg, catalog_cols))
+
+    def _differing_sequences(self, tables: DataFrame) -> DataFrame:
+        """Those of ``tables`` (scope..., table_key) whose columns are in another order in the catalog."""
+        pair = F.struct("column_key", "type_key")
+        r, c = (side.select(*self.scope, *KEY, "pos", pair.alias(name)) for side, name in zip(self.sequences(tables), "rc"))
         joined = r.join(c, [*self.scope, *KEY, "pos"], "full")
         return joined.where(~F.col("r").eqNullSafe(F.col("c"))).select(*self.scope, *KEY).distinct()
 

@@ -14,6 +14,28 @@ def latest_scan(scans: DataFrame) -> DataFrame:
     return scans.where(F.col("scan_no") == F.lit(last)).drop("scan_no")
 
 
+def column_states(keyed: DataFrame) -> DataFrame:
+    """The types of each column in one scan: sorted, repeats kept."""
+    return keyed.groupBy("table_key", "column_key").agg(F.sort_array(F.collect_list("type_key")).alias("types"))
+
+
+def extended_runs(lasting: DataFrame, states: DataFrame, position: int) -> DataFrame:
+    """Runs of scans in which a column kept its types, with those of one more scan.
+
+    ``lasting`` are the runs up to the scan before. One whose column has the
+    same types again lasts to ``position``; others keep their end, and a column
+    with new types starts a run. The join is on single columns of tables, so a
+    wide table spreads over all tasks.
+    """
+    keys = ["table_key", "column_key"]
+    both = lasting.join(states.withColumnRenamed("types", "now"), keys, "full")
+    same, here = F.col("types").eqNullSafe(F.col("now")), F.lit(position).cast("bigint")
+    of = lambda types, first, last: F.struct(types.alias("types"), first.alias("from_scan"), last.alias("to_scan"))
+    before = F.when(F.col("types").isNotNull(), of(F.col("types"), F.col("from_scan"), F.when(same, here).otherwise(F.col("to_scan"))))
+    new = F.when(F.col("now").isNotNull() & ~same, of(F.col("now"), here, here))
+    return both.select(*keys, F.inline(F.array_compact(F.array(before, new))))
+
+
 def items_history(before: DataFrame, after: DataFrame) -> DataFrame:
     """Columns whose types differ between the keyed items of two scans.
 

@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from schemadrift.functions.keys import DECIMAL_ANY_PRECISION, TYPE_RULES, column_key, table_key, type_key
 from schemadrift.operators import batches as bt
 from schemadrift.operators import catalog_stats as cs
+from schemadrift.operators import column_moves as mv
 from schemadrift.operators import compare as cmp
 from schemadrift.operators import deliveries as dl
 from schemadrift.operators import history as hist
 from schemadrift.operators import inventory as inv
 from schemadrift.operators import registry_tables as rt
 from schemadrift.operators import table_matches as tm
+from schemadrift.operators import type_drift as td
 from schemadrift.plans import jobs, tables
 from schemadrift.session import new_run_dir
 from schemadrift.sources import publish as pub
@@ -28,6 +30,7 @@ from schemadrift.streaming import registry_stream as rs
 from schemadrift.sources import catalog as cat
 from schemadrift.sources import pages as pg
 from schemadrift.sources import registry as reg
+from schemadrift.sources import scan_history
 
 DEFAULT_DB = "edw_core"
 BATCH_SIZE = bt.DEFAULT_BATCH_SIZE
@@ -254,6 +257,21 @@ def type_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cmp.type_pair_counts(_inputs(spark, data_dir))
 
 
+def nested_type_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where inside a struct, array or map column the registry's type and the catalog's differ."""
+    return td.nested_type_drift(_inputs(spark, data_dir))
+
+
+def type_rule_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type rules in the order that ends the drift of most tables soonest."""
+    return td.type_rule_plan(_inputs(spark, data_dir))
+
+
+def column_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fewest columns to move in tables that differ from the registry in column order alone."""
+    return mv.column_moves(_inputs(spark, data_dir))
+
+
 def reconcile_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver only if no registry table is absent; returns the absent tables."""
     inputs = tables.pages(spark, data_dir), tables.catalog(spark, data_dir)
@@ -279,6 +297,14 @@ def registry_items_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return hist.items_history(before, _items(spark, data_dir))
 
 
+def registry_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which types each registry column had, from which stored scan to which."""
+    scans = tables.read(spark, data_dir, "registry_scans", ("scan_no", *tables.PAGE_COLUMNS))
+    folder = new_run_dir(spark, "registry-history")
+    jobs.run_registry_history(spark, scans, tables.pages(spark, data_dir), folder, "latest")
+    return scan_history.history(spark, folder)
+
+
 def drift_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tables that came into line with the catalog, or fell out of it, since the scan before."""
     earlier = cmp.Inputs.from_tables(_earlier_pages(spark, data_dir), tables.catalog(spark, data_dir), DEFAULT_DB)
