@@ -27,6 +27,7 @@ from schemadrift.session import new_run_dir
 from schemadrift.sources import publish as pub
 from schemadrift.sources.transport import join as url_join
 from schemadrift.streaming import registry_stream as rs
+from schemadrift.streaming import stalled_deliveries as sd
 from schemadrift.sources import catalog as cat
 from schemadrift.sources import pages as pg
 from schemadrift.sources import registry as reg
@@ -487,3 +488,11 @@ def reconcile_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     query.awaitTermination()
     return rs.current_snapshots(spark, f"{run}/out")
+
+
+def stalled_deliveries_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the delivery log as a stream to completion; return the batches not accepted within a minute."""
+    run = new_run_dir(spark, "stalled-stream")
+    log = sd.read_deliveries_stream(spark, f"{data_dir.rstrip('/')}/{{deliveries.parquet}}")
+    sd.start_stalled_stream(log, f"{run}/out", f"{run}/checkpoint").awaitTermination()
+    return sd.stalled_batches(spark, f"{run}/out")
