@@ -59,7 +59,9 @@ table_key = name_key
 column_key = name_key
 
 
-def _compact_type(c: Column) -> Column:
+def type_text(c: Column | str) -> Column:
+    """A type in upper case without surrounding white space or any U+0020, sizes kept; null for null."""
+    c = _col(c)
     return F.replace(F.upper(strip_ws(c)), F.lit(" "), F.lit(""))
 
 
@@ -70,7 +72,7 @@ def type_key(c: Column | str, rules: Sequence[tuple[str, str]] = TYPE_RULES) ->
     the first rule whose prefix matches; other text passes through.
     """
     c = _col(c)
-    t = _compact_type(c)
+    t = type_text(c)
     out = t
     for prefix, target in reversed(tuple(rules)):
         out = F.when(t.startswith(F.lit(prefix)), F.lit(target)).otherwise(out)
@@ -80,7 +82,7 @@ def type_key(c: Column | str, rules: Sequence[tuple[str, str]] = TYPE_RULES) ->
 def type_rule(c: Column | str, rules: Sequence[tuple[str, str]] = TYPE_RULES) -> Column:
     """The prefix of the rule that maps a type text, null when none does."""
     c = _col(c)
-    t = _compact_type(c)
+    t = type_text(c)
     out = F.lit(None).cast("string")
     for prefix, _ in reversed(tuple(rules)):
         out = F.when(t.startswith(F.lit(prefix)), F.lit(prefix)).otherwise(out)

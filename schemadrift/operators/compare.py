@@ -234,9 +234,12 @@ class Inputs:
 
     # ---- failing tables --------------------------------------------------
 
-    def failing(self, ordered: bool = False, numbered: bool = True) -> DataFrame:
+    def failing(self, ordered: bool = False, numbered: bool = True, status: DataFrame | None = None) -> DataFrame:
         """Missing or drifted tables, one row each, written to the shared folder.
 
+        A caller that has stored ``self.status()`` passes it on, so that the
+        comparison runs once.
+
         Columns: scope..., table_key, first, reason, n_columns (of the
         snapshot), first_page_no, first_item_pos, and (when ``numbered``)
         snapshot_no.
@@ -246,7 +249,7 @@ class Inputs:
         the status pipeline runs a single time and later joins start from a
         known, cut lineage.
         """
-        st = self.status(ordered).where(F.col("status") != MATCH)
+        st = (self.status(ordered) if status is None else status).where(F.col("status") != MATCH)
         out = st.select(
             *self.scope,
             *KEY,
@@ -290,7 +293,9 @@ class Inputs:
 
     # ---- snapshots -------------------------------------------------------
 
-    def snapshots(self, ordered: bool = False, numbered: bool = True, reason: str | None = None) -> DataFrame:
+    def snapshots(
+        self, ordered: bool = False, numbered: bool = True, reason: str | None = None, failing: DataFrame | None = None
+    ) -> DataFrame:
         """One row per missing or drifted table, in order of first items.
 
         Columns: scope..., snapshot_no, table_id, table_name, reason,
@@ -301,9 +306,9 @@ class Inputs:
         -- registry items for missing tables, catalog columns for drifted
         ones. A table that matches is never assembled into one row, however
         wide it is. With ``reason`` only those snapshots are built, numbered
-        among all.
+        among all; with ``failing`` only those of some of its tables.
         """
-        failing = self.failing(ordered, numbered)
+        failing = self.failing(ordered, numbered) if failing is None else failing
         if reason:
             failing = failing.where(F.col("reason") == reason)
         missing_cols = (

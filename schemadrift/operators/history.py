@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from schemadrift.operators import compare as cmp
+from schemadrift.operators.ordering import number_rows, page_bucket
+from schemadrift.sources.registry import PLACEHOLDERS
 
 
 def latest_scan(scans: DataFrame) -> DataFrame:
@@ -70,6 +72,32 @@ def drift_progress(before: cmp.Inputs, after: cmp.Inputs) -> DataFrame:
     return both.where(~F.col("status_before").eqNullSafe(F.col("status_now")))
 
 
+def changed_failures(before: cmp.Inputs, after: cmp.Inputs) -> DataFrame:
+    """Failing tables of a later scan whose snapshots the earlier scan didn't give, numbered anew.
+
+    A drifted table's snapshot lists the same catalog columns in both scans, so
+    it is unchanged if its first item has the same id and placeholders. Column
+    lists are built for tables alone that are missing in both scans.
+    """
+    keys, missing = ["table_key", "reason"], F.col("reason") == cmp.MISSING_REASON
+    earlier, now = before.failing(), after.failing()
+    same_id = F.col("first.table_id").eqNullSafe(F.col("was.table_id"))
+    both = now.join(earlier.select(*keys, F.col("first").alias("was"), F.col("n_columns").alias("n_before")), keys)
+    both = both.where(same_id & (F.col("n_columns") == F.col("n_before")))
+    fields = F.lit(True)
+    for p in PLACEHOLDERS:
+        fields = fields & F.col(f"first.{p}").eqNullSafe(F.col(f"was.{p}"))
+    drifted = both.where(~missing & (fields | (F.col("n_columns") == 0))).select("table_key")
+    listed = both.where(missing).select("table_key")
+    one, other = (
+        scan.snapshots(failing=failing.join(listed, "table_key", "left_semi")).select(F.col("table_name").alias("table_key"), F.col("columns").alias(name))
+        for scan, failing, name in ((before, earlier, "old"), (after, now, "new"))
+    )
+    echoed = one.join(other, "table_key").where(F.col("old").eqNullSafe(F.col("new"))).select("table_key")
+    changed = now.join(drifted.union(echoed), "table_key", "left_anti").drop("snapshot_no")
+    return number_rows(changed, ["first_page_no", "first_item_pos"], page_bucket("first_page_no"), out="snapshot_no", materialize=True)
+
+
 def column_renames(inputs: cmp.Inputs) -> DataFrame:
     """Pairs of a lost and a new column of a drifted table that only fit each other.
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from schemadrift.functions.keys import type_text
 from schemadrift.functions.nested_types import type_differences
+from schemadrift.functions.number_types import NUMBER_TYPE, number_type_fits
 from schemadrift.operators import compare as cmp
 from schemadrift.session import ensure_checkpoint_dir, ship_package
 
@@ -34,6 +36,16 @@ def nested_type_drift(inputs: cmp.Inputs) -> DataFrame:
     return found.select("table_key", "column_key", "d.path", F.col("d.left").alias("registry_type"), F.col("d.right").alias("catalog_type")).distinct()
 
 
+def number_type_fit(inputs: cmp.Inputs) -> DataFrame:
+    """For each number column whose types differ, whether the catalog's type holds all the registry's values."""
+    ship_package(inputs.items.sparkSession)
+    keys = ["table_key", "column_key"]
+    side = lambda rows, text, key: rows.where(F.col("column_type").isNotNull()).select(*keys, type_text("column_type").alias(text), F.col("type_key").alias(key)).distinct()
+    registry = side(inputs.items, "registry_type", "r").where(F.col("registry_type").rlike(NUMBER_TYPE))
+    pairs = registry.join(side(inputs.catalog.where("ordinal is not null"), "catalog_type", "c"), keys).where("r != c")
+    return pairs.select(*keys, "registry_type", "catalog_type", number_type_fits("registry_type", "catalog_type").alias("fits"))
+
+
 def _family(type_key: str):
     """A type without its size, precision or inner types."""
     return F.regexp_extract(type_key, r"^[^(<]*", 0)

@@ -263,6 +263,11 @@ def nested_type_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return td.nested_type_drift(_inputs(spark, data_dir))
 
 
+def number_type_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the catalog's type of a number column can hold every value that the registry's allows."""
+    return td.number_type_fit(_inputs(spark, data_dir))
+
+
 def type_rule_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type rules in the order that ends the drift of most tables soonest."""
     return td.type_rule_plan(_inputs(spark, data_dir))
@@ -359,6 +364,20 @@ def reconcile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/batches")
 
 
+def snapshot_delta_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver the snapshots that are new or changed since the scan before; returns them."""
+    inputs = _earlier_pages(spark, data_dir), tables.pages(spark, data_dir), tables.catalog(spark, data_dir)
+    out = _job(spark, jobs.run_snapshot_delta, *inputs, db=DEFAULT_DB, base_url=_spool(spark))
+    batch_no = F.floor(F.col("snapshot_no") / BATCH_SIZE).cast("bigint").alias("batch_no")
+    return spark.read.parquet(f"{out}/snapshots").select(batch_no, *SNAPSHOT_FIELDS)
+
+
+def missing_table_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draft the tables that the database lacks; returns their columns with the types found for them."""
+    out = _job(spark, jobs.run_table_drafts, tables.pages(spark, data_dir), tables.catalog(spark, data_dir), db=DEFAULT_DB)
+    return spark.read.parquet(f"{out}/columns").drop("column_name")
+
+
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row of run counts, aggregated from per-table outcomes and rejects."""
     status = _inputs(spark, data_dir).status()
@@ -447,7 +466,7 @@ def publish_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send the batches the latest logged run has not delivered; returns them."""
     inputs = tables.pages(spark, data_dir), tables.catalog(spark, data_dir), tables.deliveries(spark, data_dir)
     out = _job(spark, jobs.run_publish_resume, *inputs, db=DEFAULT_DB, base_url=_spool(spark))
-    return spark.read.parquet(f"{out}/resume_batches")
+    return spark.read.parquet(f"{out}/batches")
 
 
 def snapshot_publish(spark: SparkSession, data_dir: str) -> DataFrame:

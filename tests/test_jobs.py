@@ -10,9 +10,13 @@ import os
 
 import pytest
 
-from schemadrift.plans import jobs
+from schemadrift.operators import compare as cmp
+from schemadrift.operators import deliveries as dl
+from schemadrift.plans import jobs, tables
+from schemadrift.plans import queries as q
 from schemadrift.sources import publish as pub
 from schemadrift.sources.registry_scan import ScanFailed, save_scan
+from tests.conftest import data_dir
 from tests.helpers import catalog_df, item, one_page, pages_df
 from tests.test_compare import CATALOG, REGISTRY
 
@@ -157,3 +161,67 @@ def test_every_failed_attempt_stays_in_the_log(spark, tmp_path):
     assert spark.read.parquet(f"{out}/log").count() == 3
     again = pub.publish(spark, f"{out}/batches", jobs.spool_url(str(tmp_path / "other")), f"{out}/log", 10)
     assert [(r.run_id, r.http_status) for r in again.collect()] == [(10, 200)]
+
+
+def test_the_comparison_runs_once(spark, tmp_path, monkeypatch):
+    runs, status = [], cmp.Inputs.status
+    monkeypatch.setattr(cmp.Inputs, "status", lambda *args: runs.append(1) or status(*args))
+    jobs.reconcile_and_stage(spark, golden_pages(spark), catalog_df(spark, CATALOG), "db", str(tmp_path / "out"), batch_size=2)
+    assert len(runs) == 1
+
+
+def test_resume_builds_undelivered_snapshots_alone(spark, tmp_path):
+    log = spark.createDataFrame([(7, 0, 1, None, 200, 2), (7, 2, 1, None, 204, 1), (6, 1, 1, None, 200, 2)], dl.DELIVERIES_DDL)
+    args = golden_pages(spark), catalog_df(spark, CATALOG), log, "db", jobs.spool_url(str(tmp_path / "registry")), str(tmp_path / "out")
+    jobs.run_publish_resume(spark, *args, batch_size=2)
+    built = spark.read.parquet(str(tmp_path / "out" / "snapshots")).collect()
+    assert sorted((r.snapshot_no, r.table_name) for r in built) == [(2, "MONEY"), (3, "TWICE")]
+
+
+def snapshots(spark, pages, catalog):
+    rows = cmp.reconcile(pages, catalog, "edw_core").collect()
+    return {(r.table_id, r.table_name, r.reason, tuple(map(tuple, r.columns))): r.snapshot_no for r in rows}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_delta_has_the_snapshots_that_the_earlier_scan_lacks(spark, folder):
+    path = data_dir(folder)
+    catalog = tables.catalog(spark, path)
+    before, now = (snapshots(spark, pages, catalog) for pages in (q._earlier_pages(spark, path), tables.pages(spark, path)))
+    new = sorted((r for r in now if r not in before), key=now.get)
+    found = sorted(q.snapshot_delta_job(spark, path).collect(), key=lambda r: r.snapshot_no)
+    assert [(r.table_id, r.table_name, r.reason, tuple(map(tuple, r.columns))) for r in found] == new != []
+    assert [(r.batch_no, r.snapshot_no) for r in found] == [(i // 500, i) for i in range(len(new))]
+
+
+def test_delta_is_delivered_unless_the_later_scan_has_rejects(spark, tmp_path):
+    catalog = catalog_df(spark, [("db", "drift", 0, "a", "int"), ("db", "hollow", None, None, None)])
+    old = [item(1, "gone", "a", "INT"), item(1, "drift", "b", "INT"), item(1, "hollow", "a", "INT", placeholder_1="x"), item(1, "fixed", "a", "INT")]
+    new = [item(1, "gone", "a", "INT"), item(1, "gone", "b", None), item(1, "drift", "c", "INT"), item(1, "hollow", "a", "INT", placeholder_1="y")]
+    run = lambda name, *items: jobs.run_snapshot_delta(
+        spark, *(one_page(spark, i) for i in items), catalog, "db", jobs.spool_url(str(tmp_path / f"{name}-registry")), str(tmp_path / name), run_id=4
+    )
+    # The drifted table still differs, but its snapshot lists the same catalog columns.
+    assert run("new", [{}, *old], new) == {"n_snapshots": 1, "n_batches": 1, "n_rejected": 0, "run_id": 4}
+    assert [r.table_name for r in spark.read.parquet(str(tmp_path / "new" / "snapshots")).collect()] == ["GONE"]
+    assert spool_files(str(tmp_path / "new-registry")) == ["4-000000000.json"]
+    assert [(r.scan, r.problem) for r in spark.read.parquet(str(tmp_path / "new" / "rejects")).collect()] == [("earlier", "MISSING_KEY")]
+    assert run("same", new, new)["n_snapshots"] == 0 and spool_files(str(tmp_path / "same-registry")) == []
+    with pytest.raises(jobs.JobFailed):
+        run("rejected", old, [*new, {}])
+    assert spool_files(str(tmp_path / "rejected-registry")) == []
+
+
+def test_drafts_of_missing_tables(spark, tmp_path):
+    items = [item(1, "known", "a", "NUMBER(9)"), item(1, "known", "b", "number( 9 )"), item(1, "known", "c", "NUMBER(9)"), item(1, "known", "d", "DATE"), item(1, "known", "e", "BLOB")]
+    items += [item(1, "New", " B`x ", "NUMBER(9)"), item(1, "new", "a", "date"), item(1, "new", "A", "CLOB"), item(1, "odd", "a", "DATE"), item(1, "odd", "b", None), item(1, "odd", "c", "BLOB")]
+    catalog = [("db", "known", 0, "a", "int"), ("db", "known", 1, "b", "Decimal(9,0)"), ("db", "known", 2, "c", "int"), ("db", "known", 3, "d", "date"), ("db", "known", 4, "e", None)]
+    report = jobs.run_table_drafts(spark, one_page(spark, items), catalog_df(spark, catalog), "db", str(tmp_path / "out"))
+    read = lambda name: [tuple(r) for r in spark.read.parquet(str(tmp_path / "out" / name)).collect()]
+    assert report == {"n_statements": 1, "n_rejected": 1}
+    assert read("statements") == [("NEW", "CREATE TABLE `db`.`new` (\n  `b``x` int,\n  `a` date\n)")]
+    assert read("rejects") == [("ODD", ["B", "C"])]
+    assert sorted(read("columns"))[:3] == [
+        ("NEW", "A", 1, "DATE", "date", 1, "a"), ("NEW", "B`X", 0, "NUMBER(9)", "int", 2, " B`x "), ("ODD", "A", 0, "DATE", "date", 1, "a"),
+    ]
+    assert [r[3:6] for r in sorted(read("columns"))[3:]] == [("", None, 0), ("BLOB", None, 0)]

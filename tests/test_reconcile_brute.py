@@ -109,3 +109,11 @@ def test_snapshots_match_plain_python(spark, folder, variant, kwargs):
     path = data_dir(folder)
     got = spark_snapshots(getattr(q, variant)(spark, path))
     assert got == brute_reconcile(path, **kwargs)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("query, reason", [("snapshot_missing", "TABLE_MISSING_IN_HIVE"), ("snapshot_drift", "SCHEMA_DIFFERENCE")])
+def test_snapshots_of_one_reason_keep_their_numbers(spark, folder, query, reason):
+    path = data_dir(folder)
+    expected = [r for r in brute_reconcile(path) if r[3] == reason]
+    assert expected and spark_snapshots(getattr(q, query)(spark, path)) == expected

@@ -8,6 +8,7 @@ from schemadrift.functions.keys import TYPE_RULES
 from schemadrift.operators import catalog_stats as cs
 from schemadrift.operators import compare as cmp
 from schemadrift.operators import registry_tables as rt
+from schemadrift.plans import queries as q
 from schemadrift.sources import catalog as cat
 from schemadrift.sources.registry import registry_decode
 from tests.conftest import data_dir
@@ -66,3 +67,54 @@ def test_every_database_is_compared_as_if_alone(spark, source):
     for db in {r.db_name.lower() for r in catalog.select("db_name").distinct().collect()}:
         alone = cmp.reconcile(pages, catalog, db).collect()
         assert sorted((tuple(r)[1:] for r in together if r.db_name == db), key=lambda r: r[0]) == sorted(map(tuple, alone), key=lambda r: r[0])
+
+
+def test_table_template_and_worklist(spark):
+    items = keyed(spark)
+    assert sorted(map(tuple, rt.template(items).collect())) == [("A", 1, None, "q", None, None, None), ("B", 1, "p", None, None, None, None)]
+    assert sorted(map(tuple, rt.worklist(items).collect())) == [("A", "a", 1, 1), ("B", "b", 1, 0)]
+    # The first item decides, also where it has no id and a later one does.
+    pages = pages_df(spark, [(5, None, {"items": [item(None, " c", "x", None), item(7, "C", "y", None, placeholder_1="late")]})] * 2)
+    items = rt.with_keys(registry_decode(pages), TYPE_RULES)
+    assert [tuple(r) for r in rt.template(items).collect()] == [("C", None, None, None, None, None, None)]
+    assert [tuple(r) for r in rt.worklist(items).collect()] == [("C", " c", 5, 0)]
+    assert rt.template(items.where("false")).count() == rt.worklist(items.where("false")).count() == 0
+
+
+CATALOG = [
+    ("Core", "T", 1, "b", None), ("core", "T", 0, "a", "int"), ("core", "T", 0, "a", "int"), ("core", "e", None, None, None),
+    ("core", "other", 0, "x", "int"), ("stage", "t", 0, "x", "int"), ("core", "b", 2, None, "date"),
+]
+
+
+def test_columns_of_one_table(spark):
+    catalog = catalog_df(spark, CATALOG)
+    found = cat.table_columns(catalog, "CORE", " t　")
+    assert sorted(map(tuple, found.collect())) == [(" t　", 0, "a", "int"), (" t　", 1, "b", None)]
+    assert cat.table_columns(catalog, "core", "e").count() == cat.table_columns(catalog.where("false"), "core", "t").count() == 0
+
+
+def test_catalog_tables_that_the_registry_names(spark):
+    names = [item(1, " t", "a", None), item(1, "T", "a", None), item(1, "E", "a", None), item(1, "b", "a", None), item(1, "absent", "a", None)]
+    registry = cs.registry_table_keys(rt.with_keys(registry_decode(pages_df(spark, [(1, None, {"items": names})])), TYPE_RULES))
+    rows = cat.database_rows(catalog_df(spark, CATALOG), "core", TYPE_RULES)
+    assert sorted({r.table_name for r in cs.in_scope(rows, registry).collect()}) == ["T", "b", "e"]
+    found = sorted(((r.table_key, r.ordinal, r.column_name, r.column_type) for r in cs.database_columns(rows, registry).collect()), key=str)
+    # A table without columns is one row.
+    assert found == [("B", 2, None, "date"), ("E", None, None, None), ("T", 0, "a", "int"), ("T", 1, "b", None)]
+    for empty in (cs.in_scope(rows, registry.where("false")), cs.database_columns(rows.where("false"), registry)):
+        assert empty.count() == 0
+
+
+def test_run_summary(spark, tmp_path):
+    def summary(name, items, catalog):
+        folder = str(tmp_path / name)
+        pages_df(spark, [(1, None, {"items": items})] * 2 + [(2, None, "no page")]).write.parquet(f"{folder}/registry_pages.parquet")
+        catalog_df(spark, catalog).write.parquet(f"{folder}/catalog_columns.parquet")
+        return [tuple(r) for r in q.run_summary(spark, folder).collect()]
+
+    items = [item(1, "t", "a", "INT"), item(1, "gone", "a", None), item(1, "same", "a", "INT"), item(1, "same", "b", None), {"table_id": 1}]
+    catalog = [("edw_core", "t", 0, "a", "date"), ("EDW_CORE", "same", 0, "a", "int"), ("edw_core", "same", 1, "b", None)]
+    # columns, tables, snapshots, missing, drifted, rejected, batches
+    assert summary("some", items, catalog) == [(4, 3, 2, 1, 1, 2, 1)]
+    assert summary("none", [], []) == [(0, 0, 0, 0, 0, 1, 0)]
