@@ -1,11 +1,12 @@
 """SentencePiece encoding with seeded merge-dropout, and decoding.
 
 Byte-pair encoding joins neighbouring symbols, best score first, from an
-agenda of candidate merges. With dropout, a candidate taken from the agenda
-is skipped when a hash of seed, text and the word's place in it says so. A
-word is thus split in different ways within one corpus. The same seed always
-gives the same segmentation, another seed another one, and all of them decode
-to the text.
+agenda of candidate merges. With dropout, each candidate taken from the agenda
+is skipped with the same chance. One hash of seed, text and the word's place in
+it gives how many candidates are taken before the next skip; where that is
+beyond the word's agenda, the word has its plain ids. A word is thus split in
+different ways within one corpus. The same seed always gives the same
+segmentation, another seed another one, and all of them decode to the text.
 """
 
 from __future__ import annotations
@@ -15,7 +16,8 @@ from bisect import bisect_right
 from collections.abc import Iterator
 from functools import cache
 from heapq import heapify, heappop, heappush
-from itertools import islice
+from itertools import count, islice
+from math import inf, log1p
 
 import numpy as np
 import pyarrow as pa
@@ -27,11 +29,13 @@ from xxhash import xxh3_64_intdigest
 from schemadrift.llm.common import map_batches, portions
 
 SPACE = "▁"
-MOST_CACHED = 500_000
+#: Bytes of words and ids that an encoder keeps, about, and letters of the longest word among them.
+MOST_CACHED = 256 << 20
+ENTRY = 250
 LONG = 64
+#: More candidates than any word has.
+FAR = 2**40
 MIX = np.uint64(0x9E3779B97F4A7C15)
-#: Binary digits to which the dropout is exact.
-DIGITS = 24
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
@@ -46,14 +50,16 @@ class DropoutEncoder:
     """Encodes and decodes with the pieces and scores of one model file.
 
     Pieces hold the space mark only at their start, so words are encoded one
-    by one. A word's segmentation depends on which of its candidates are
-    skipped, so it is kept for each set of skips until the cache is full.
+    by one. A word's ids are kept for each set of its skipped candidates, with
+    the number of candidates met, until the cache is full.
     """
 
     def __init__(self, path: str, dropout: float, seed: int):
         model = SentencePieceProcessor(model_file=path)
         size = model.vocab_size()
-        self.dropout, self.seed = round(dropout * 2**DIGITS), seed
+        self.seed = seed
+        # The logarithm of the chance that a candidate is taken.
+        self.taken = log1p(-dropout) if dropout < 1 else -inf
         plain = [i for i in range(size) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
         self.pieces = {model.id_to_piece(i): i for i in plain}
         self.cost = {model.id_to_piece(i): -model.get_score(i) for i in plain}
@@ -64,8 +70,9 @@ class DropoutEncoder:
         for b, i in enumerate(self.byte_ids):
             self.bytes_of[i] = bytes([b])
         self.known: dict[str, bytes] = {}
-        self.most: dict[str, int] = {}
-        self.varied: dict[tuple[str, int, int], bytes] = {}
+        self.met: dict[str, int] = {}
+        self.varied: dict[tuple[str, int], tuple[bytes, int]] = {}
+        self.cached = 0
         # Every way to join two pieces into a third, for merging many words at once.
         joins = {
             (self.pieces[piece[:cut]] << 32 | self.pieces[piece[cut:]]): i
@@ -80,38 +87,33 @@ class DropoutEncoder:
             if len(piece) == 1:
                 self.letters[ord(piece)] = i
 
-    def skips(self, keys: np.ndarray) -> np.ndarray:
-        """64 independent bits for each key, every one set with the dropout's probability."""
-        bits = np.full(len(keys), 2**64 - 1 if self.dropout >> DIGITS else 0, np.uint64)
-        for d in range(DIGITS if 0 < self.dropout < 1 << DIGITS else 0):
-            fair = mixed(keys + np.uint64((d + 1) * int(MIX) % 2**64))
-            bits = bits | fair if self.dropout >> d & 1 else bits & fair
-        return bits
+    def gaps(self, keys: np.ndarray, skip: int) -> np.ndarray:
+        """How many candidates each key takes between two skips, before the one of a given number."""
+        chance = ((mixed(keys + np.uint64(int(MIX) * (skip + 1) % 2**64)) >> np.uint64(11)) + np.uint64(1)) / 2.0**53
+        return np.minimum(np.log(chance) / self.taken, FAR - 1).astype(np.int64)
 
-    def _candidates(self, word: str) -> int:
-        """The most candidates that a word's agenda can give: its parts that are pieces."""
-        n = len(word)
-        return sum(word[i:j] in self.cost for i in range(n - 1) for j in range(i + 2, n + 1)) if n <= LONG else n * n
+    def skips(self, key: np.uint64) -> Iterator[int]:
+        """The candidates that a key skips, in order."""
+        at = -1
+        for skip in count():
+            at += 1 + int(self.gaps(np.array([key], np.uint64), skip)[0])
+            yield at
 
-    def word(self, word: str, skipped: int = 0, key: int = 0) -> list[str]:
-        """One word's segments after all merges, from a heap of candidates.
-
-        Bit t of ``skipped`` skips candidate t; from the 64th on, ``key`` gives the bits.
-        """
+    def word(self, word: str, skipped: Iterator[int] = iter(())) -> tuple[list[str], int]:
+        """One word's segments after all merges, from a heap of candidates, and how many of them were met."""
         cost, parts, n = self.cost, list(word), len(word)
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
         agenda = [(cost[p], i, p) for i in range(n - 1) if (p := word[i : i + 2]) in cost]
         heapify(agenda)
-        t = -1
+        met, skip = 0, next(skipped, -1)
         while agenda:
             _, i, piece = heappop(agenda)
             j = after[i]
             if j >= n or len(parts[i]) + len(parts[j]) != len(piece) or not parts[i]:
                 continue  # one side was merged meanwhile
-            t += 1
-            if t and t % 64 == 0:
-                skipped = int(self.skips(np.array([key], np.uint64) + np.uint64(t))[0]) if key else 0
-            if skipped >> t % 64 & 1:
+            met += 1
+            if skip == met - 1:
+                skip = next(skipped, -1)
                 continue
             parts[i], parts[j] = piece, ""
             after[i] = k = after[j]
@@ -121,26 +123,27 @@ class DropoutEncoder:
                     heappush(agenda, (cost[p], i, p))
             if (h := before[i]) >= 0 and (p := parts[h] + piece) in cost:
                 heappush(agenda, (cost[p], h, p))
-        return [p for p in parts if p]
+        return [p for p in parts if p], met
 
-    def ids(self, word: str, skipped: int = 0, key: int = 0) -> bytes:
-        """One word's ids; characters that no piece holds become their bytes."""
+    def ids(self, word: str, skipped: Iterator[int] = iter(())) -> tuple[bytes, int]:
+        """One word's ids, and the candidates met; characters that no piece holds become their bytes."""
         ids: list[int] = []
-        for p in self.word(word, skipped, key):
+        parts, met = self.word(word, skipped)
+        for p in parts:
             ids.extend((self.pieces[p],) if p in self.pieces else (self.byte_ids[b] for b in p.encode()))
-        return np.array(ids, "<i4").tobytes()
+        return np.array(ids, "<i4").tobytes(), met
 
-    def learn(self, words: list[tuple[str, int, int]]) -> Iterator[tuple[tuple[str, int, int], bytes]]:
-        """The ids of words with their skips, those of similar length together."""
+    def learn(self, words: list[tuple[str, int]]) -> Iterator[tuple[tuple[str, int], tuple[bytes, int]]]:
+        """``ids`` of words with the candidates they skip as bits, those of similar length together."""
         words.sort(key=lambda w: len(w[0]))
         short = bisect_right(words, LONG, key=lambda w: len(w[0]))
         for s in range(0, short, 2048):
             some = words[s : min(s + 2048, short)]
             yield from zip(some, self._merged(*zip(*some)))
         for word in words[short:]:
-            yield word, self.ids(*word)
+            yield word, self.ids(word[0])
 
-    def _merged(self, words: tuple[str, ...], skipped: tuple[int, ...], keys: tuple[int, ...]) -> list[bytes]:
+    def _merged(self, words: tuple[str, ...], skipped: tuple[int, ...]) -> Iterator[tuple[bytes, int]]:
         """``ids`` of many words: in each step every word takes the best candidate of its own agenda."""
         n, sizes = len(words), np.array([len(w) for w in words])
         width = int(sizes[-1]) + 1
@@ -150,7 +153,7 @@ class DropoutEncoder:
         parts[alive] = np.where(self.letters[codes] >= 0, self.letters[codes], -1 - codes)  # below 0: in no piece
         after = np.minimum(np.arange(1, width + 1), width - 1) * np.ones((n, 1), np.int64)
         before = np.arange(-1, width - 1) * np.ones((n, 1), np.int64)
-        skips, further = np.array(skipped, np.uint64), np.array(keys, np.uint64)
+        skips, met = np.array(skipped, np.uint64), np.zeros(n, np.int64)
 
         def candidate(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             pair = np.where((left >= 0) & (right >= 0), left << 32 | right, -1)
@@ -162,14 +165,13 @@ class DropoutEncoder:
         rows, t = np.arange(n), -1
         while len(rows):
             t += 1
-            if t and t % 64 == 0:
-                skips = np.where(further > 0, self.skips(further + np.uint64(t)), np.uint64(0))
             i = cost[rows].argmin(axis=1)
             open_ = np.isfinite(cost[rows, i])
             rows, i = rows[open_], i[open_]
+            met[rows] += 1
             new = piece[rows, i]
             cost[rows, i] = np.inf
-            taken = skips[rows] >> np.uint64(t % 64) & np.uint64(1) == 0
+            taken = skips[rows] >> np.uint64(t) & np.uint64(1) == 0 if t < 64 else np.ones(len(rows), bool)
             r, i, new = rows[taken], i[taken], new[taken]
             j = after[r, i]
             k = after[r, j]
@@ -189,40 +191,59 @@ class DropoutEncoder:
             found = np.repeat(found, lengths)
             found[found < 0] = [b for x in spelled for b in x]
         flat, ends = found.astype("<i4").tobytes(), (4 * ends).tolist()
-        return [flat[a:b] for a, b in zip([0, *ends[:-1]], ends)]
+        return zip((flat[a:b] for a, b in zip([0, *ends[:-1]], ends)), met.tolist())
 
     def encode_all(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit numbers."""
-        if len(self.known) > MOST_CACHED:
-            self.known, self.most = {}, {}
-        if len(self.varied) > MOST_CACHED:
-            self.varied = {}
+        if self.cached > MOST_CACHED:
+            self.known, self.met, self.varied, self.cached = {}, {}, {}, 0
         # The space mark is text where a text has it: its bytes keep it apart from spaces.
         mark = np.array([self.byte_ids[b] for b in SPACE.encode()], "<i4").tobytes()
         words = [[_WORDS.findall(x.replace(" ", SPACE)) for x in (" " + t).split(SPACE)] if t else [] for t in texts]
         every = [w for parts in words for part in parts for w in part]
-        new = set(every).difference(self.known)
-        self.known.update((w, ids) for (w, _, _), ids in self.learn([(w, 0, 0) for w in new]))
+        new = [(w, 0) for w in set(every).difference(self.known)]
+        for (word, _), (ids, met) in self.learn(new):
+            self.known[word], self.met[word] = ids, met if len(word) <= LONG else FAR
+            self.cached += ENTRY + 4 * len(word) + len(ids)
         found = list(map(self.known.__getitem__, every))
-        if self.dropout:
-            self.most.update((w, self._candidates(w)) for w in new)
+        if self.taken:
             self._vary(texts, [sum(map(len, parts)) for parts in words], every, found)
         ids = iter(found)
         return [mark.join(b"".join(islice(ids, len(part))) for part in parts) for parts in words]
 
     def _vary(self, texts: list[str], sizes: list[int], every: list[str], found: list[bytes]) -> None:
-        """Replace the ids of each word that has a skipped candidate where it stands."""
+        """Replace the ids of each word that has a skipped candidate where it stands.
+
+        A word's skips are found one after the other: the candidates met with
+        those so far tell whether the next one lies within the agenda.
+        """
         of_text = np.array([xxh3_64_intdigest(t.encode(), self.seed) for t in texts], np.uint64)
         place = np.arange(len(every)) - np.repeat(np.cumsum([0, *sizes])[:-1], sizes)
-        keys = mixed(np.repeat(of_text, sizes) + place.astype(np.uint64) * MIX) | np.uint64(1)
-        most = np.fromiter(map(self.most.__getitem__, every), np.int64, len(every))
-        many = most > 64
-        skipped = self.skips(keys) & np.where(most >= 64, np.uint64(2**64 - 1), (np.uint64(1) << np.minimum(most, 63).astype(np.uint64)) - np.uint64(1))
-        at = np.flatnonzero((skipped > 0) | many)
-        wanted = list(zip([every[i] for i in at.tolist()], skipped[at].tolist(), np.where(many, keys, np.uint64(0))[at].tolist()))
-        self.varied.update(self.learn(list(set(wanted).difference(self.varied))))
-        for i, w in zip(at.tolist(), wanted):
-            found[i] = self.varied[w]
+        keys = mixed(np.repeat(of_text, sizes) + place.astype(np.uint64) * MIX)
+        skip = self.gaps(keys, 0)
+        met = np.fromiter(map(self.met.__getitem__, every), np.int64, len(every))
+        at = np.flatnonzero(skip < met)
+        met, skip, skipped = met[at], skip[at], np.zeros(len(at), np.uint64)
+        for number in count(1):
+            # Bits hold the first 64 candidates of a word; long words, and the few with more, are merged on their own.
+            many = (met == FAR) | (skip >= 64)
+            for i in at[many].tolist():
+                found[i] = self.ids(every[i], self.skips(keys[i]))[0]
+            at, skip, skipped = at[~many], skip[~many], skipped[~many]
+            if not len(at):
+                return
+            skipped = skipped | np.uint64(1) << skip.astype(np.uint64)
+            wanted = list(zip(map(every.__getitem__, at.tolist()), skipped.tolist()))
+            for word, ids in self.learn(list(set(wanted).difference(self.varied))):
+                self.varied[word] = ids
+                self.cached += ENTRY + len(ids[0])
+            varied = list(map(self.varied.__getitem__, wanted))
+            for i, (ids, _) in zip(at.tolist(), varied):
+                found[i] = ids
+            skip = skip + 1 + self.gaps(keys[at], number)
+            met = np.fromiter((m for _, m in varied), np.int64, len(varied))
+            again = skip < met
+            at, met, skip, skipped = at[again], met[again], skip[again], skipped[again]
 
     def decode(self, ids: np.ndarray) -> str:
         return b"".join(map(self.bytes_of.__getitem__, ids.tolist())).decode()[1:]

@@ -139,8 +139,9 @@ def test_pieces_without_dropout_are_the_models_own():
 def test_merging_many_words_equals_merging_one(dropout):
     rng, encoder = random.Random(3), merge_dropout.DropoutEncoder(PIECES, dropout, 9)
     encoder.encode_all([prose(rng, ["the", "ing", "Ê", "o", "n", "qu"], 500)] + ODD_TEXTS)
-    assert all(ids == encoder.ids(word) for word, ids in encoder.known.items())
-    assert all(ids == encoder.ids(*word) for word, ids in encoder.varied.items())
+    bits = lambda skipped: iter([i for i in range(64) if skipped >> i & 1])
+    assert all(ids == encoder.ids(word)[0] for word, ids in encoder.known.items())
+    assert all(ids == encoder.ids(word, bits(skipped)) for (word, skipped), ids in encoder.varied.items())
     assert bool(encoder.varied) == (dropout > 0)
 
 
@@ -152,7 +153,35 @@ def test_a_word_is_split_in_different_ways_within_one_run():
     assert encoder.decode(np.frombuffer(whole, "<i4")) == texts[0]
     own = len(merge_dropout.DropoutEncoder(PIECES, 0.0, 1).encode_all(texts)[0])
     assert own < len(whole) < 2 * own
-    assert len({ids for (word, _, _), ids in encoder.varied.items() if word == "▁nothing"}) > 3
+    assert len({ids for (word, _), (ids, _) in encoder.varied.items() if word == "▁nothing"}) > 3
+
+
+@pytest.mark.parametrize("dropout", [0.05, 0.3])
+def test_the_share_of_skipped_candidates_is_the_dropout(dropout):
+    encoder = merge_dropout.DropoutEncoder(PIECES, dropout, 2)
+    met = skipped = 0
+    for key in merge_dropout.mixed(np.arange(1, 8001, dtype=np.uint64)):
+        skips = [s for s, _ in zip(encoder.skips(key), range(60))]
+        _, n = encoder.word("▁misunderstanding", iter(skips))
+        met, skipped = met + n, skipped + sum(s < n for s in skips)
+    assert abs(skipped / met - dropout) < 0.05 * dropout
+
+
+def test_words_are_split_where_their_places_skip():
+    # Batches and caches give what each place alone gives, in short and in very long words.
+    encoder, text = merge_dropout.DropoutEncoder(PIECES, 0.2, 3), " ".join(["understanding", "x", "of", "ununderstandable" * 9] * 50)
+    key = np.uint64(merge_dropout.xxh3_64_intdigest(text.encode(), 3))
+    keys = merge_dropout.mixed(key + np.arange(200, dtype=np.uint64) * merge_dropout.MIX)
+    alone = [encoder.ids("▁" + word, encoder.skips(k))[0] for word, k in zip(text.split(), keys)]
+    assert encoder.encode_all([text]) == [b"".join(alone)]
+
+
+def test_kept_words_stay_within_their_limit(monkeypatch):
+    monkeypatch.setattr(merge_dropout, "MOST_CACHED", 1 << 20)
+    encoder = merge_dropout.DropoutEncoder(PIECES, 0.1, 1)
+    for i in range(60):  # lines without spaces are single words
+        encoder.encode_all([" ".join(f"{'字' * 200}{i}-{j}" for j in range(20))])
+        assert sum(len(ids) + 2 * len(word) for word, ids in encoder.known.items()) < 2 << 20
 
 
 def test_dropout_round_trip_and_seeds(spark):
