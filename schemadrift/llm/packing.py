@@ -23,7 +23,9 @@ from tokenizers import Tokenizer
 from schemadrift.llm.common import map_batches, materialize, portions
 
 PIECE = np.dtype([("doc", "<i8"), ("known", "u1"), ("piece", "<i4"), ("start", "<i8"), ("length", "<i4"), ("crc", "<u4")])
-MOST_CACHED = 500_000
+#: Bytes of parts and ids that an encoder keeps, about.
+MOST_CACHED = 112 << 20
+ENTRY = 180
 WORD = r"^(?P<stem>\pL+)(?P<marks>[.,;:!?#$%&*|]*)$"
 END = bytes(4)
 
@@ -33,9 +35,11 @@ class WordEncoder:
 
     For tokenizers that lower case and never join characters across white
     space or letters with marks: the ids of a text are those of its parts in
-    turn. Texts are cut at spaces and line ends, and a word with marks at its
-    end into its lower-case letters and the marks. Ids of parts are kept until
-    the cache is full and starts anew.
+    turn. Texts are cut at spaces and line ends. Words are composed to NFC as
+    the tokenizer does, which splits some letters into a letter and a sign that
+    goes with the marks after it. A word with marks at its end is then cut into
+    its lower-case letters and the marks. Ids of parts are kept until the cache
+    is full and starts anew.
     """
 
     def __init__(self, path: str):
@@ -43,14 +47,17 @@ class WordEncoder:
         self.border_id, border = max(self.tokenizer.get_added_tokens_decoder().items())
         self.border = border.content
         self.known: dict[str, bytes] = {}
+        self.cached = 0
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text."""
         words = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
         found = words.flatten().dictionary_encode()
-        cut = pc.extract_regex(found.dictionary, WORD)
+        # No letter composes with the space or line end before it, so words can be taken alone.
+        composed = pc.utf8_normalize(found.dictionary, "NFC")
+        cut = pc.extract_regex(composed, WORD)
         # Lower case of a dotted capital I is more than one letter, so such words stay whole.
-        whole = pc.or_(pc.is_null(cut), pc.match_substring(found.dictionary, "İ"))
+        whole = pc.or_(pc.is_null(cut), pc.match_substring(composed, "İ"))
         stems = pc.if_else(whole, found.dictionary, pc.utf8_lower(pc.struct_field(cut, "stem")))
         marks = pc.if_else(whole, "", pc.struct_field(cut, "marks"))
         parts = pa.concat_arrays([stems, marks]).dictionary_encode()
@@ -65,19 +72,20 @@ class WordEncoder:
 
     def _ids_of(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids of all parts in one array, and where each part's start and how many they are."""
-        if len(self.known) > MOST_CACHED:
-            self.known = {}
+        if self.cached > MOST_CACHED:
+            self.known, self.cached = {}, 0
         new = [p for p in parts if p not in self.known]
         for part in (special := [p for p in new if self.border in p]):
             self.known[part] = self._ids(part).tobytes()
-        new = [p for p in new if p not in self.known] if special else new
-        for s in range(0, len(new), 4096):
+        plain = [p for p in new if p not in self.known] if special else new
+        for s in range(0, len(plain), 4096):
             # Thousands in one text, with the tokenizer's own special token between them.
-            some = new[s : s + 4096]
+            some = plain[s : s + 4096]
             ids = self._ids(self.border.join([*some, ""]))
             flat, ends = ids.tobytes(), (4 * np.flatnonzero(ids == self.border_id)).tolist()
             self.known.update((p, flat[a:b]) for p, a, b in zip(some, [0, *(e + 4 for e in ends)], ends))
         found = [self.known[p] for p in parts]
+        self.cached += sum(ENTRY + 3 * len(p) + len(self.known[p]) for p in new)
         sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
         return np.frombuffer(b"".join(found), "<u4"), np.cumsum(sizes) - sizes, sizes
 
