@@ -13,7 +13,7 @@ that holds most of the page's content.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 from schemadrift.llm.common import map_batches, portions
 
 #: Elements whose content is never text of the page.
-_RAW = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|select|title|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)", re.I | re.S)
-_TAG = re.compile(r"""<(?:(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)|[!?][^>]*)>""")
+_RAW = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|select|title|svg|iframe)\b[^>]*+(?:>|\Z).*?(?:</\1\s*>|\Z)", re.I | re.S)
+# Every tag ends, at the latest with the page, so no text is read twice.
+_TAG = re.compile(r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:"[^"]*"|'[^']*'|[^'">])*+)[^>]*+|[!?][^>]*+)(?:>|\Z)""")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _MARKS = re.compile(r"[.,;:!?。，；：！？]")
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -44,153 +45,185 @@ BESIDE_NAMES = frozenset(
 PROSE = 80
 
 
-@dataclass
-class Node:
-    """A piece of text: its elements from the root, their tags and names, and its block."""
+#: With these words a header is the article's own.
+OWN_HEADER = frozenset("article entry post story".split())
 
-    elements: tuple[int, ...]
-    tags: tuple[str, ...]
-    path: str
-    marked: tuple[int, ...]
-    block: int
-    text: str
 
+@dataclass
+class Page:
+    """A page's elements, each after the one around it, and its pieces of text.
 
-def text_nodes(html: str) -> list[Node]:
-    """All text of a page with its place; open and stray end tags are mended as browsers do."""
+    Element 0 stands for the page. Paths are numbered: elements of equal tags
+    and names, in places with equal paths, have one path.
+    """
+
+    parent: list[int]
+    tag: list[str]
+    path: list[int]
+    beside: list[bool]  # the tag or a name says that it is not the article
+    texts: list[tuple[int, int, str]]  # element, block and text
+
+    def below(self, start: list, value) -> list:
+        """A value for each element, from its own start value and that of the element around it."""
+        found = [value(0, start[0], None)]
+        for e in range(1, len(self.parent)):
+            found.append(value(e, start[e], found[self.parent[e]]))
+        return found
+
+    def sums(self, amounts: list[tuple[int, int]]) -> list[int]:
+        """For each element the sum of amounts given for elements in it."""
+        total = [0] * len(self.parent)
+        for e, amount in amounts:
+            total[e] += amount
+        for e in range(len(total) - 1, 0, -1):
+            total[self.parent[e]] += total[e]
+        return total
+
+    def inside(self, chosen: set[int]) -> list[bool]:
+        """Which elements are, or are in, one of those chosen."""
+        return self.below([e in chosen for e in range(len(self.parent))], lambda e, own, around: own or bool(around))
+
+
+def parse(html: str) -> Page:
+    """All elements and texts of a page; open and stray end tags are mended as browsers do.
+
+    Time and memory grow with the page's length, however deeply it is nested.
+    """
     html = _RAW.sub(" ", html)
-    nodes: list[Node] = []
-    open_: list[tuple[str, int, str, tuple[int, ...]]] = []  # tag, element, path, elements marked as beside the article
-    count = block = at = 0
+    page, paths = Page([-1], [""], [0], [False], []), {}
+    open_, blocks, number = [0], [0], Counter()  # open elements; places of those that aren't inline; how many of each tag
+    block = at = 0
 
-    def add(end: int) -> None:
-        if end > at:
-            _, _, path, marked = open_[-1] if open_ else ("", 0, "", ())
-            nodes.append(Node(tuple(e for _, e, _, _ in open_), tuple(t for t, _, _, _ in open_), path, marked, block, html[at:end]))
+    def close(place: int) -> None:
+        while len(open_) > place:
+            number[page.tag[open_.pop()]] -= 1
+        while blocks[-1] >= place:
+            blocks.pop()
 
     for m in _TAG.finditer(html):
-        add(m.start())
+        if m.start() > at:
+            page.texts.append((open_[-1], block, html[at : m.start()]))
         at = m.end()
         if not m[2]:
             continue
         tag = m[2].lower()
         if tag == "br":
-            nodes.append(Node((), (), "", (), block, " "))
+            page.texts.append((open_[-1], block, " "))
             continue
         if tag not in INLINE:
             block += 1
         if m[1]:
-            for i in range(len(open_) - 1, -1, -1):
-                if open_[i][0] == tag:
-                    del open_[i:]
-                    break
+            if number[tag]:
+                close(next(i for i in range(len(open_) - 1, 0, -1) if page.tag[open_[i]] == tag))
         elif tag not in VOID and not m[3].endswith("/"):
             if tag not in INLINE:  # a block ends an open paragraph, an item the item before
-                ends = {"p", tag} if tag in ("li", "dt", "dd", "tr", "td", "th", "option") else {"p"}
-                for i in range(len(open_) - 1, -1, -1):
-                    if open_[i][0] in ends:
-                        del open_[i:]
-                        break
-                    if open_[i][0] not in INLINE:
-                        break
+                last = page.tag[open_[blocks[-1]]]
+                if last == "p" or last == tag and tag in ("li", "dt", "dd", "tr", "td", "th", "option"):
+                    close(blocks[-1])
+                blocks.append(len(open_))
             names = " ".join(filter(None, (x for n in _NAMES.findall(m[3]) for x in n))).lower()
-            _, _, path, marked = open_[-1] if open_ else ("", 0, "", ())
-            count += 1
-            own = tag in BESIDE_TAGS or not BESIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
-            open_.append((tag, count, f"{path}/{tag}.{names}" if names else f"{path}/{tag}", (*marked, count) if own and tag not in ("html", "body") else marked))
-    add(len(html))
-    return nodes
-
-
-def content_paths(nodes: list[Node]) -> set[str]:
-    """Paths whose smoothed and fused ratios reach the page's threshold."""
-    letters, marks, number = defaultdict(int), defaultdict(int), defaultdict(int)
-    for n in nodes:
-        letters[n.path] += len(n.text)
-        marks[n.path] += len(_MARKS.findall(n.text))
-        number[n.path] += 1
-    ratios = np.array([(letters[n.path] / number[n.path], (1 + marks[n.path]) / number[n.path]) for n in nodes])
+            words = set(re.split(r"[^a-z]+", names))
+            marks = BESIDE_NAMES & words | BESIDE_TAGS & {tag}
+            if marks == {"header"} and (number["article"] or number["main"] or OWN_HEADER & words):
+                marks = set()
+            page.parent.append(open_[-1])
+            page.tag.append(tag)
+            page.path.append(paths.setdefault((page.path[open_[-1]], tag, names), len(paths) + 1))
+            page.beside.append(bool(marks) and tag not in ("html", "body"))
+            open_.append(len(page.tag) - 1)
+            number[tag] += 1
+    if len(html) > at:
+        page.texts.append((open_[-1], block, html[at:]))
+    return page
+
+
+def content_paths(texts: list[tuple[int, str]]) -> set[int]:
+    """Paths whose smoothed and fused ratios reach the page's threshold, of texts with their paths."""
+    letters, marks, number = Counter(), Counter(), Counter()
+    for path, text in texts:
+        letters[path] += len(text)
+        marks[path] += len(_MARKS.findall(text))
+        number[path] += 1
+    ratios = np.array([(letters[path] / number[path], (1 + marks[path]) / number[path]) for path, _ in texts])
     window = np.array([0.25, 0.5, 0.25])
     smooth = np.stack([np.convolve(np.pad(r, 1, "edge"), window, "valid") for r in ratios.T])
     fused = defaultdict(float)
-    for n, value in zip(nodes, smooth.prod(axis=0)):
-        fused[n.path] = max(fused[n.path], value)
+    for (path, _), value in zip(texts, smooth.prod(axis=0).tolist()):
+        fused[path] = max(fused[path], value)
     limit = min(np.std(list(fused.values())), max(fused.values()))
     return {path for path, value in fused.items() if value >= limit}
 
 
-def wrappers(nodes: list[Node]) -> set[int]:
+def _chosen(page: Page, texts: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
+    paths = content_paths([(page.path[e], text) for e, _, text in texts])
+    return [t for t in texts if page.path[t[0]] in paths]
+
+
+def wrappers(page: Page, texts: list[tuple[int, int, str]]) -> set[int]:
     """Elements marked as beside the article that hold most of the page's content.
 
     All marks count where a fifth as much text is in an unmarked <article> or
     <main>: the rest is then a long discussion or the like, not the article.
     """
-    if not any(n.marked for n in nodes):
+    marked = {e for e, beside in enumerate(page.beside) if beside}
+    if not marked or not texts:
         return set()
-    paths = content_paths(nodes)
-    chosen = [n for n in nodes if n.path in paths]
-    total = sum(len(n.text) for n in chosen)
-    if sum(len(n.text) for n in nodes if not n.marked and not {"article", "main"}.isdisjoint(n.tags)) >= total / 5:
+    within, chosen = page.inside(marked), _chosen(page, texts)
+    total = sum(len(text) for _, _, text in chosen)
+    named = page.inside({e for e, tag in enumerate(page.tag) if tag in ("article", "main")})
+    if sum(len(text) for e, _, text in texts if named[e] and not within[e]) >= total / 5:
         return set()
-    held, marks = defaultdict(int), defaultdict(int)
-    for n in chosen:
-        for e in n.marked:
-            held[e] += len(n.text)
-            marks[e] += len(_MARKS.findall(n.text))
-    return {e for e, size in held.items() if size > total / 2 and marks[e]}
+    held = page.sums([(e, len(text)) for e, _, text in chosen])
+    marks = page.sums([(e, len(_MARKS.findall(text))) for e, _, text in chosen])
+    return {e for e in marked if held[e] > total / 2 and marks[e]}
 
 
 def main_text(html: str) -> str:
     """The article of a page: one line for each block, white space within it as one space."""
-    nodes = text_nodes(html)
-    ignored = wrappers([n for n in nodes if n.text.strip()])
-    nodes = [n for n in nodes if ignored.issuperset(n.marked)]
-    written = [n for n in nodes if n.text.strip()]
+    page = parse(html)
+    written = [t for t in page.texts if t[2].strip()]
+    ignored = wrappers(page, written)
+    beside = page.inside({e for e, beside in enumerate(page.beside) if beside and e not in ignored})
+    written = [t for t in written if not beside[t[0]]]
     if not written:
         return ""
-    paths = content_paths(written)
-    chosen = [n for n in written if n.path in paths]
-    within = defaultdict(int)
-    for n in chosen:
-        for e in n.elements:
-            within[e] += len(n.text)
+    chosen = _chosen(page, written)
+    held = page.sums([(e, len(text)) for e, _, text in chosen])
     # The innermost element that holds most of the content; numbers grow inwards.
-    most = 0.6 * sum(len(n.text) for n in chosen)
-    named = {e for n in chosen for e, tag in zip(n.elements, n.tags) if tag in ("article", "main")}
-    holders = {e for e, size in within.items() if size >= most}
-    article = max(holders & named) if holders & named else _widened(max(_shared(chosen) or {0}), written)
-    blocks: dict[int, list[str]] = defaultdict(list)
-    for n in nodes:
-        if not n.path and n.text == " " or not article or article in n.elements:
-            blocks[n.block].append(n.text)
+    named = [e for e, size in enumerate(held) if page.tag[e] in ("article", "main") and size >= 0.6 * held[0]]
+    article = max(named) if named else _widened(page, max(e for e, size in enumerate(held) if size == held[0]), written)
+    within, blocks = page.inside({article}), defaultdict(list)
+    for e, block, text in page.texts:
+        if within[e] and not beside[e]:
+            blocks[block].append(text)
     lines = (" ".join(unescape("".join(parts)).split()) for parts in blocks.values())
     return "\n".join(line for line in lines if line)
 
 
-def _shared(nodes: list[Node]) -> set[int]:
-    """Elements that hold all of the nodes."""
-    return set.intersection(*(set(n.elements) for n in nodes))
-
-
-def _widened(article: int, nodes: list[Node]) -> int:
+def _widened(page: Page, article: int, texts: list[tuple[int, int, str]]) -> int:
     """The outermost element around ``article`` whose further text is mostly prose, not labels or links."""
-    around = next((n.elements[: n.elements.index(article) + 1] for n in nodes if article in n.elements), ())
-    depth = {e: i for i, e in enumerate(around)}
-    blocks: dict[tuple[int, int], list[Node]] = defaultdict(list)
-    for n in nodes:
-        blocks[next((depth[e] for e in reversed(n.elements) if e in depth), -1), n.block].append(n)
-    added, prose = defaultdict(int), defaultdict(int)
-    for (level, _), parts in blocks.items():
-        text = " ".join("".join(n.text for n in parts).split())
-        size, linked = len(text.encode()), sum(len(n.text.strip().encode()) for n in parts if "a" in n.tags)
-        added[level] += size
-        if size >= PROSE and _MARKS.search(text) and linked < size / 2:
-            prose[level] += size
+    around = [article]
+    while around[-1]:
+        around.append(page.parent[around[-1]])
+    step = {e: i for i, e in enumerate(around)}
+    # How far out the elements around the article first hold each element.
+    level = page.below(list(range(len(page.parent))), lambda e, own, outer: step.get(e, outer))
+    linked = page.inside({e for e, tag in enumerate(page.tag) if tag == "a"})
+    blocks: dict[tuple[int, int], list[tuple[int, str]]] = defaultdict(list)
+    for e, block, text in texts:
+        blocks[level[e], block].append((e, text))
+    added, prose = [0] * len(around), [0] * len(around)
+    for (outer, _), parts in blocks.items():
+        text = " ".join("".join(t for _, t in parts).split())
+        size, links = len(text.encode()), sum(len(t.strip().encode()) for e, t in parts if linked[e])
+        added[outer] += size
+        if size >= PROSE and _MARKS.search(text) and links < size / 2:
+            prose[outer] += size
     more = good = 0
-    for level in range(len(around) - 2, -2, -1):
-        more, good = more + added[level], good + prose[level]
+    for outer in range(1, len(around)):
+        more, good = more + added[outer], good + prose[outer]
         if good > more / 2:
-            article, more, good = around[level] if level >= 0 else 0, 0, 0
+            article, more, good = around[outer], 0, 0
     return article
 
 

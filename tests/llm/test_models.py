@@ -1,5 +1,6 @@
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -106,6 +107,26 @@ def test_a_discussion_longer_than_the_article_is_left_out():
     assert html_text.main_text(page) == text.strip()
 
 
+@pytest.mark.parametrize("head", ["<header>{}</header>", '<div class="entry-header">{}</div>', "{}"])
+def test_an_article_keeps_its_own_title(head):
+    text = "A paragraph, with marks, and words. " * 8
+    title = head.format("<h1>The title</h1>")
+    page = f'<body><header><h1>A site</h1></header><div class="header">Sign in</div><article>{title}<p>{text}</p><p>{text}</p></article></body>'
+    assert html_text.main_text(page) == f"The title\n{text.strip()}\n{text.strip()}"
+    # Without an <article>, a header of the page stays out and one of the entry stays.
+    page = f'<body><header><h1>A site</h1></header><div><div class="entry-header"><h1>The title</h1></div><p>{text}</p><p>{text}</p></div></body>'
+    assert html_text.main_text(page) == f"The title\n{text.strip()}\n{text.strip()}"
+
+
+@pytest.mark.parametrize("part", ["<b>x.", "<b ", '<a x="', "<div><b>a,</div>", "<script ", "</i><b>", "<!-- ", "</b <!", "<p><b></p></i>"])
+def test_broken_and_deep_pages_take_little_time(part):
+    page = part * (1_000_000 // len(part))
+    before = time.process_time()
+    text = html_text.main_text(page)
+    assert time.process_time() - before < 20  # 2 seconds or so; hours if time grew with the square
+    assert set(text) <= set("x.a,\n ")
+
+
 def test_sections_of_unequal_length_are_one_article():
     long, short = ("A paragraph, with marks, and words. " * n for n in (25, 4))
     menu = "<ul>" + "<li><a>Another page</a></li>" * 9 + "</ul>"
