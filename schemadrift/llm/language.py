@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from schemadrift.llm.common import map_batches, materialize, portions
+from schemadrift.llm.common import int64s, map_batches, materialize, portions
 
 SIZES = (3, 4, 5)
 UNKNOWN = "und"
@@ -115,14 +115,15 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def fit_languages(
-    labelled: DataFrame, lang_col: str = "lang", text_col: str = "text", most_rows: int = 2000, most_grams: int = 60_000, margin: float = 0.2
+    labelled: DataFrame, lang_col: str = "lang", text_col: str = "text", most_rows: int = 2000, margin: float = 0.2
 ) -> LanguageFilter:
     """Learn a filter from labelled texts.
 
     About ``most_rows`` texts of each language are read, chosen by a hash of
-    the text. A language's filter holds its ``most_grams`` most frequent
-    n-grams, without those whose share there is under ``margin`` of their
-    largest share in any language. Rows without text or language are skipped.
+    the text. A language's filter holds all n-grams of its texts but those whose
+    share there is under ``margin`` of their largest share in any language:
+    they come from names and passages in other languages. Rows without text or
+    language are skipped.
     """
     rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     rows = rows.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text"))
@@ -139,8 +140,8 @@ def fit_languages(
     most: Column = F.greatest(*from_each, F.lit(0.0))
     grams = {}
     for column, name in zip(from_each, sorted(sizes)):
-        chosen = shares.where((F.col(column) > 0) & (F.col(column) >= margin * most)).orderBy(F.desc(column), "gram").limit(most_grams)
-        grams[name] = np.array([r.gram for r in chosen.select("gram").collect()], np.int64).view(np.uint64)
+        chosen = shares.where((F.col(column) > 0) & (F.col(column) >= margin * most)).select("gram").toArrow()
+        grams[name] = int64s(chosen["gram"]).view(np.uint64)
     return LanguageFilter.build(grams)
 
 
