@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from schemadrift.session import ensure_checkpoint_dir, ship_package
 
 BATCH_BYTES = 8 << 20
+#: Parts into which the rows of one key are dealt when they are joined.
+PLACES = 64
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -25,6 +27,27 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _place(by: str) -> Column:
+    return F.pmod(F.xxhash64(by), F.lit(PLACES)).cast("int")
+
+
+def places(by: str) -> Column:
+    """For a group's row: the parts that its members fall into by a column, as the bits of a long."""
+    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), _place(by)))
+
+
+def join_in_places(rows: DataFrame, groups: DataFrame, keys: list[str], by: str) -> DataFrame:
+    """Each row with its group's values, joined so that one group's rows spread over tasks.
+
+    ``groups`` has a row for each key, whose column ``places`` was made by
+    ``places(by)`` over the same rows. It is copied to those parts only, so
+    there are never more copies than rows.
+    """
+    held = F.filter(F.sequence(F.lit(0), F.lit(PLACES - 1)), lambda i: F.getbit("places", i) == 1)
+    copies = groups.withColumn("place", F.explode(held)).drop("places")
+    return rows.withColumn("place", _place(by)).join(copies, [*keys, "place"]).drop("place")
+
+
 def map_batches(df: DataFrame, function, schema: str) -> DataFrame:
     """``mapInArrow`` with this package available to the Python workers.
 

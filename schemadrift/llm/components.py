@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from schemadrift.llm.common import materialize
+from schemadrift.llm.common import join_in_places, materialize, places
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -14,8 +14,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``component`` is the smallest node reachable. Alternates two steps until
     nothing changes: every node hands its larger neighbours, then its smaller
     ones, to the smallest node it knows. Minima are aggregated before the
-    shuffle, and a node with very many links is spread by the join, so no
-    neighbourhood is ever gathered in one place. Self-links are allowed and
+    shuffle, and a node's links meet its minimum in many places, so no
+    neighbourhood is ever gathered in one. Self-links are allowed and
     make a node known; null ends are ignored.
     """
     a, b = F.col("a").cast("long"), F.col("b").cast("long")
@@ -34,12 +34,13 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _to_larger(edges: DataFrame) -> DataFrame:
     """Each node links its larger neighbours to the smallest of itself and all neighbours."""
     ends = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = ends.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-    return ends.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    larger = ends.where("b > a")
+    least = ends.groupBy("a").agg(F.least("a", F.min("b")).alias("m"), places("b").alias("places"))
+    return join_in_places(larger, least, ["a"], "b").select(F.col("b").alias("a"), F.col("m").alias("b"))
 
 
 def _to_smaller(edges: DataFrame) -> DataFrame:
     """Each node links itself and its smaller neighbours to the smallest of them."""
-    least = edges.groupBy("a").agg(F.min("b").alias("m"))
-    moved = edges.join(least, "a").where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    least = edges.groupBy("a").agg(F.min("b").alias("m"), places("b").alias("places"))
+    moved = join_in_places(edges, least, ["a"], "b").where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
     return moved.union(least.select("a", F.col("m").alias("b")))

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from schemadrift.llm.common import int64s, map_batches, materialize, ship_package
+from schemadrift.llm.common import int64s, join_in_places, map_batches, materialize, places, ship_package
 from schemadrift.llm.components import connected_components
 
 SEED = 7
@@ -207,7 +207,7 @@ def near_duplicate_vectors(
     usable = finite & F.exists(x, lambda v: v != 0) & F.col(id_col).isNotNull()
     given = vectors.select(F.col(id_col).cast("long").alias("id"), x.cast("array<double>").alias("vector"), F.coalesce(usable, F.lit(False)).alias("ok"))
     rows = materialize(map_batches(given.where("ok").select("id", "vector"), _normalised, "id long, unit binary"))
-    single = materialize(rows.groupBy("unit").agg(F.min("id").alias("id"), F.countDistinct("id").alias("copies")))
+    single = materialize(rows.groupBy("unit").agg(F.min("id").alias("id"), F.countDistinct("id").alias("copies"), places("id").alias("places")))
 
     n = max(single.count(), 1)
     side = min(block, -(-n // 12))  # a small table is work for several tasks too
@@ -245,9 +245,9 @@ def near_duplicate_vectors(
     of_unit = (
         single.join(links, "id", "left")
         .join(groups.withColumnRenamed("node", "id"), "id", "left")
-        .select("unit", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id"))
+        .select("unit", "places", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id"))
     )
-    linked = rows.join(of_unit, "unit").select("id", "n_links", "component_id")
+    linked = join_in_places(rows, of_unit, ["unit"], "id").select("id", "n_links", "component_id")
     alone = given.where("not ok").select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
     return linked.union(alone).select(
         F.col("id").alias("vec_id"), "n_links", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept")

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from schemadrift.llm.common import map_batches, materialize, portions, text_bytes
+from schemadrift.llm.common import join_in_places, map_batches, materialize, places, portions, text_bytes
 from schemadrift.llm.components import connected_components
 
 SEED = 42
@@ -101,8 +101,8 @@ def near_links(prints: DataFrame, radius: int, dense: int = 1024) -> DataFrame:
     masks = [_signed(m) for m in covering_masks(radius)]
     tables = F.array(*[F.struct(F.lit(i).alias("mask"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("key")) for i, m in enumerate(masks)])
     rows = prints.select("node", "fingerprint", F.inline(tables))
-    sizes = rows.groupBy("mask", "key").agg(F.count("*").alias("size")).where("size > 1")
-    shared = materialize(rows.join(sizes, ["mask", "key"]))
+    sizes = rows.groupBy("mask", "key").agg(F.count("*").alias("size"), places("node").alias("places")).where("size > 1")
+    shared = materialize(join_in_places(rows, sizes, ["mask", "key"], "node"))
     return _compared(shared.where(F.col("size") <= dense), masks, radius).union(
         _through_midpoints(shared.where(F.col("size") > dense).select("node", "fingerprint").distinct(), radius)
     )
@@ -118,18 +118,16 @@ def _compared(shared: DataFrame, masks: list[int], radius: int) -> DataFrame:
 
 
 def _through_midpoints(prints: DataFrame, radius: int) -> DataFrame:
+    flips = [_signed(sum(1 << i for i in c)) for n in range(radius - radius // 2 + 1) for c in combinations(range(64), n)]
+    flip = F.explode(F.lit(flips).cast("array<long>"))
+    reached = prints.select("node", "fingerprint", flip.alias("flip")).select(
+        "node", F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("value"), F.bit_count("flip").alias("bits")
+    )
     # Reaching r // 2 bits from one side and the rest from the other covers an
     # odd radius without linking any pair beyond it.
-    def reached(bits: int) -> DataFrame:
-        flips = [_signed(sum(1 << i for i in c)) for n in range(bits + 1) for c in combinations(range(64), n)]
-        flip = F.explode(F.lit(flips).cast("array<long>"))
-        return prints.select("node", "fingerprint", flip.alias("flip")).select(
-            "node", F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("value")
-        )
-
-    short, long = reached(radius // 2), reached(radius - radius // 2)
-    least = short.groupBy("value").agg(F.min("node").alias("b"))
-    return long.join(least, "value").select(F.col("node").alias("a"), "b").where("a <> b").distinct()
+    near = F.when(F.col("bits") <= radius // 2, F.col("node"))
+    least = reached.groupBy("value").agg(F.min(near).alias("b"), places("node").alias("places")).where("b is not null")
+    return join_in_places(reached, least, ["value"], "node").select(F.col("node").alias("a"), "b").where("a <> b").distinct()
 
 
 def near_duplicate_groups(
@@ -145,15 +143,17 @@ def near_duplicate_groups(
     its fingerprint. Other columns of ``docs`` are not read.
     """
     rows = materialize(with_fingerprints(docs, words, id_col, text_col))
-    prints = materialize(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-    links = near_links(prints.where("node is not null"), radius)
+    prints = materialize(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), places("doc_id").alias("places")))
+    links = near_links(prints.where("node is not null").drop("places"), radius)
     # An id with several texts stands in several fingerprints, which it links.
-    repeated = rows.join(prints, "fingerprint").where("doc_id is not null").groupBy("doc_id").agg(
+    repeated = join_in_places(rows, prints, ["fingerprint"], "doc_id").where("doc_id is not null").groupBy("doc_id").agg(
         F.min("node").alias("a"), F.max("node").alias("b")
     )
     groups = connected_components(links.union(repeated.where("a <> b").select("a", "b")))
-    of_print = prints.join(groups, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
-    return rows.join(of_print, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    of_print = prints.join(groups, "node", "left").select(
+        "fingerprint", "places", F.coalesce("component", "node").alias("component_id")
+    )
+    return join_in_places(rows, of_print, ["fingerprint"], "doc_id").select("doc_id", "fingerprint", "component_id")
 
 
 def keep_one_of_each_group(docs: DataFrame, groups: DataFrame, id_col: str = "doc_id") -> DataFrame:
