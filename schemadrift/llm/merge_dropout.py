@@ -21,6 +21,7 @@ from math import inf, log1p
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -276,15 +277,16 @@ def encode_texts(
 
 
 def decode_texts(encoded: DataFrame, model: str, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:
-    """``doc_id, text`` for every row of ids; null ids give the empty text."""
+    """``doc_id, ids, text`` for every row of ids; null ids are none, and give the empty text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            decode = encoder(model, 0.0, 0).decode
-            texts = [decode(np.array(x, np.int64)) for x in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["doc_id", "text"])
+            lists, decode = batch.column(1), encoder(model, 0.0, 0).decode
+            ids, ends = lists.flatten().to_numpy(), np.cumsum(pc.list_value_length(lists).to_numpy())
+            texts = [decode(ids[a:b]) for a, b in zip([0, *ends[:-1]], ends)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), lists, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
-    return map_batches(_rows(encoded, id_col, F.coalesce(F.col(ids_col), F.array().cast("array<int>"))), run, "doc_id long, text string")
+    return map_batches(_rows(encoded, id_col, F.coalesce(F.col(ids_col), F.array().cast("array<int>"))), run, "doc_id long, ids array<int>, text string")
 
 
 def _rows(df: DataFrame, id_col: str, value: Column) -> DataFrame:

@@ -97,8 +97,9 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def varied_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document as SentencePiece ids, segmented with merge-dropout."""
-    return merge_dropout.encode_texts(read(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+    """Every document as SentencePiece ids, segmented with merge-dropout, and the text that they decode to."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    return merge_dropout.decode_texts(merge_dropout.encode_texts(read(spark, data_dir, "documents"), model), model)
 
 
 def conversation_repairs(rows: DataFrame, conversations: DataFrame) -> DataFrame:

@@ -214,6 +214,7 @@ def test_dropout_round_trip_and_seeds(spark):
         encoded = merge_dropout.encode_texts(docs, PIECES, 0.2, seed)
         texts = merge_dropout.decode_texts(encoded, PIECES).collect()
         assert sorted((r.doc_id or -1, r.text) for r in texts) == sorted((r.doc_id or -1, r.text or "") for r in docs.collect())
+        assert sorted(r.ids for r in texts) == sorted(r.ids for r in encoded.collect())
         found[seed] = [r.ids for r in encoded.where("doc_id > 15").orderBy("doc_id").collect()]
     assert sum(a != b for a, b in zip(found[1], found[2])) > 30
     assert merge_dropout.encode_texts(docs.where(F.lit(False)), PIECES).collect() == []
