@@ -4,15 +4,14 @@ Byte-pair encoding joins neighbouring symbols, best score first, from an
 agenda of candidate merges. With dropout, each candidate taken from the agenda
 is skipped with the same chance. One hash of seed, text and the word's place in
 it gives how many candidates are taken before the next skip; where that is
-beyond the word's agenda, the word has its plain ids. A word is thus split in
-different ways within one corpus. The same seed always gives the same
+beyond all merges that the word's letters allow, the word has its plain ids. A
+word is thus split in different ways within one corpus. The same seed always gives the same
 segmentation, another seed another one, and all of them decode to the text.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_right
 from collections.abc import Iterator
 from functools import cache
 from heapq import heapify, heappop, heappush
@@ -31,11 +30,13 @@ from schemadrift.llm.common import map_batches, portions
 
 SPACE = "▁"
 #: Bytes of words and ids that an encoder keeps, about, and letters of the longest word among them.
-MOST_CACHED = 256 << 20
+MOST_CACHED = 160 << 20
 ENTRY = 250
 LONG = 64
 #: More candidates than any word has.
 FAR = 2**40
+#: Words merged at once.
+TOGETHER = 4096
 MIX = np.uint64(0x9E3779B97F4A7C15)
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
@@ -51,8 +52,8 @@ class DropoutEncoder:
     """Encodes and decodes with the pieces and scores of one model file.
 
     Pieces hold the space mark only at their start, so words are encoded one
-    by one. A word's ids are kept for each set of its skipped candidates, with
-    the number of candidates met, until the cache is full.
+    by one. A word's ids are kept under the word, together with the candidates
+    that it skips (as bits) if there are any, until the cache is full.
     """
 
     def __init__(self, path: str, dropout: float, seed: int):
@@ -70,9 +71,7 @@ class DropoutEncoder:
             self.bytes_of[i] = piece.replace(SPACE, " ").encode()
         for b, i in enumerate(self.byte_ids):
             self.bytes_of[i] = bytes([b])
-        self.known: dict[str, bytes] = {}
-        self.met: dict[str, int] = {}
-        self.varied: dict[tuple[str, int], tuple[bytes, int]] = {}
+        self.known: dict[str | tuple[str, int], bytes] = {}
         self.cached = 0
         # Every way to join two pieces into a third, for merging many words at once.
         joins = {
@@ -96,7 +95,7 @@ class DropoutEncoder:
     def skips(self, key: np.uint64) -> Iterator[int]:
         """The candidates that a key skips, in order."""
         at = -1
-        for skip in count():
+        for skip in count() if self.taken else ():
             at += 1 + int(self.gaps(np.array([key], np.uint64), skip)[0])
             yield at
 
@@ -126,25 +125,24 @@ class DropoutEncoder:
                 heappush(agenda, (cost[p], h, p))
         return [p for p in parts if p], met
 
-    def ids(self, word: str, skipped: Iterator[int] = iter(())) -> tuple[bytes, int]:
-        """One word's ids, and the candidates met; characters that no piece holds become their bytes."""
+    def ids(self, word: str, skipped: Iterator[int] = iter(())) -> bytes:
+        """One word's ids; characters that no piece holds become their bytes."""
         ids: list[int] = []
-        parts, met = self.word(word, skipped)
-        for p in parts:
+        for p in self.word(word, skipped)[0]:
             ids.extend((self.pieces[p],) if p in self.pieces else (self.byte_ids[b] for b in p.encode()))
-        return np.array(ids, "<i4").tobytes(), met
-
-    def learn(self, words: list[tuple[str, int]]) -> Iterator[tuple[tuple[str, int], tuple[bytes, int]]]:
-        """``ids`` of words with the candidates they skip as bits, those of similar length together."""
-        words.sort(key=lambda w: len(w[0]))
-        short = bisect_right(words, LONG, key=lambda w: len(w[0]))
-        for s in range(0, short, 2048):
-            some = words[s : min(s + 2048, short)]
-            yield from zip(some, self._merged(*zip(*some)))
-        for word in words[short:]:
-            yield word, self.ids(word[0])
-
-    def _merged(self, words: tuple[str, ...], skipped: tuple[int, ...]) -> Iterator[tuple[bytes, int]]:
+        return np.array(ids, "<i4").tobytes()
+
+    def _learn(self, places: list[str | tuple[str, int]]) -> None:
+        """Keep the ids of words, some with skipped candidates, merging those of similar length together."""
+        split = [(p, 0) if isinstance(p, str) else p for p in places]
+        order = np.argsort(np.fromiter((len(word) for word, _ in split), np.int64, len(split)), kind="stable").tolist()
+        for s in range(0, len(order), TOGETHER):
+            some = order[s : s + TOGETHER]
+            ids = self._merged(*zip(*map(split.__getitem__, some)))
+            self.known.update(zip(map(places.__getitem__, some), ids))
+            self.cached += ENTRY * len(some) + sum(map(len, ids))
+
+    def _merged(self, words: tuple[str, ...], skipped: tuple[int, ...]) -> list[bytes]:
         """``ids`` of many words: in each step every word takes the best candidate of its own agenda."""
         n, sizes = len(words), np.array([len(w) for w in words])
         width = int(sizes[-1]) + 1
@@ -154,7 +152,7 @@ class DropoutEncoder:
         parts[alive] = np.where(self.letters[codes] >= 0, self.letters[codes], -1 - codes)  # below 0: in no piece
         after = np.minimum(np.arange(1, width + 1), width - 1) * np.ones((n, 1), np.int64)
         before = np.arange(-1, width - 1) * np.ones((n, 1), np.int64)
-        skips, met = np.array(skipped, np.uint64), np.zeros(n, np.int64)
+        skips = np.array(skipped, np.uint64)
 
         def candidate(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             pair = np.where((left >= 0) & (right >= 0), left << 32 | right, -1)
@@ -169,7 +167,6 @@ class DropoutEncoder:
             i = cost[rows].argmin(axis=1)
             open_ = np.isfinite(cost[rows, i])
             rows, i = rows[open_], i[open_]
-            met[rows] += 1
             new = piece[rows, i]
             cost[rows, i] = np.inf
             taken = skips[rows] >> np.uint64(t) & np.uint64(1) == 0 if t < 64 else np.ones(len(rows), bool)
@@ -192,59 +189,54 @@ class DropoutEncoder:
             found = np.repeat(found, lengths)
             found[found < 0] = [b for x in spelled for b in x]
         flat, ends = found.astype("<i4").tobytes(), (4 * ends).tolist()
-        return zip((flat[a:b] for a, b in zip([0, *ends[:-1]], ends)), met.tolist())
+        return [flat[a:b] for a, b in zip([0, *ends[:-1]], ends)]
 
     def encode_all(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit numbers."""
         if self.cached > MOST_CACHED:
-            self.known, self.met, self.varied, self.cached = {}, {}, {}, 0
+            self.known, self.cached = {}, 0
         # The space mark is text where a text has it: its bytes keep it apart from spaces.
         mark = np.array([self.byte_ids[b] for b in SPACE.encode()], "<i4").tobytes()
         words = [[_WORDS.findall(x.replace(" ", SPACE)) for x in (" " + t).split(SPACE)] if t else [] for t in texts]
         every = [w for parts in words for part in parts for w in part]
-        new = [(w, 0) for w in set(every).difference(self.known)]
-        for (word, _), (ids, met) in self.learn(new):
-            self.known[word], self.met[word] = ids, met if len(word) <= LONG else FAR
-            self.cached += ENTRY + 4 * len(word) + len(ids)
-        found = list(map(self.known.__getitem__, every))
-        if self.taken:
-            self._vary(texts, [sum(map(len, parts)) for parts in words], every, found)
+        keys = self._keys(texts, [sum(map(len, parts)) for parts in words])
+        skipped, alone = self._skipped(keys, np.fromiter(map(len, every), np.int64, len(every)))
+        own = {i: self.ids(every[i], self.skips(keys[i])) for i in alone.tolist()}
+        places: list[str | tuple[str, int]] = every.copy()
+        for i, bits in zip((some := np.flatnonzero(skipped)).tolist(), skipped[some].tolist()):
+            places[i] = every[i], bits
+        for i in own:
+            places[i] = ""
+        self._learn(list(set(places).difference(self.known)))
+        found = list(map(self.known.__getitem__, places))
+        for i, ids in own.items():
+            found[i] = ids
         ids = iter(found)
         return [mark.join(b"".join(islice(ids, len(part))) for part in parts) for parts in words]
 
-    def _vary(self, texts: list[str], sizes: list[int], every: list[str], found: list[bytes]) -> None:
-        """Replace the ids of each word that has a skipped candidate where it stands.
-
-        A word's skips are found one after the other: the candidates met with
-        those so far tell whether the next one lies within the agenda.
-        """
+    def _keys(self, texts: list[str], sizes: list[int]) -> np.ndarray:
+        """A key for each word from its text and its place there."""
         of_text = np.array([xxh3_64_intdigest(t.encode(), self.seed) for t in texts], np.uint64)
-        place = np.arange(len(every)) - np.repeat(np.cumsum([0, *sizes])[:-1], sizes)
-        keys = mixed(np.repeat(of_text, sizes) + place.astype(np.uint64) * MIX)
-        skip = self.gaps(keys, 0)
-        met = np.fromiter(map(self.met.__getitem__, every), np.int64, len(every))
-        at = np.flatnonzero(skip < met)
-        met, skip, skipped = met[at], skip[at], np.zeros(len(at), np.uint64)
-        for number in count(1):
-            # Bits hold the first 64 candidates of a word; long words, and the few with more, are merged on their own.
-            many = (met == FAR) | (skip >= 64)
-            for i in at[many].tolist():
-                found[i] = self.ids(every[i], self.skips(keys[i]))[0]
-            at, skip, skipped = at[~many], skip[~many], skipped[~many]
-            if not len(at):
-                return
-            skipped = skipped | np.uint64(1) << skip.astype(np.uint64)
-            wanted = list(zip(map(every.__getitem__, at.tolist()), skipped.tolist()))
-            for word, ids in self.learn(list(set(wanted).difference(self.varied))):
-                self.varied[word] = ids
-                self.cached += ENTRY + len(ids[0])
-            varied = list(map(self.varied.__getitem__, wanted))
-            for i, (ids, _) in zip(at.tolist(), varied):
-                found[i] = ids
+        place = np.arange(sum(sizes)) - np.repeat(np.cumsum([0, *sizes])[:-1], sizes)
+        return mixed(np.repeat(of_text, sizes) + place.astype(np.uint64) * MIX)
+
+    def _skipped(self, keys: np.ndarray, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The candidates that each word skips as bits, and the words to merge on their own, as bits don't reach."""
+        bits, alone = np.zeros(len(keys), np.uint64), letters > LONG
+        at, skip = np.flatnonzero(~alone), -1
+        for number in count() if self.taken else ():
             skip = skip + 1 + self.gaps(keys[at], number)
-            met = np.fromiter((m for _, m in varied), np.int64, len(varied))
-            again = skip < met
-            at, met, skip, skipped = at[again], met[again], skip[again], skipped[again]
+            # A word begins with a candidate between any two letters, and has as
+            # many merges at most. A merge uses up one candidate and brings back two at most.
+            merges, most = skip - number, letters[at] - 1
+            within = (merges < most) & (number - merges < most)
+            alone[at[within & (skip >= 64)]] = True
+            within &= skip < 64
+            at, skip = at[within], skip[within]
+            if not len(at):
+                break
+            bits[at] |= np.uint64(1) << skip.astype(np.uint64)
+        return bits, np.flatnonzero(alone)
 
     def decode(self, ids: np.ndarray) -> str:
         return b"".join(map(self.bytes_of.__getitem__, ids.tolist())).decode()[1:]

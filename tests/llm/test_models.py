@@ -161,9 +161,9 @@ def test_merging_many_words_equals_merging_one(dropout):
     rng, encoder = random.Random(3), merge_dropout.DropoutEncoder(PIECES, dropout, 9)
     encoder.encode_all([prose(rng, ["the", "ing", "Ê", "o", "n", "qu"], 500)] + ODD_TEXTS)
     bits = lambda skipped: iter([i for i in range(64) if skipped >> i & 1])
-    assert all(ids == encoder.ids(word)[0] for word, ids in encoder.known.items())
-    assert all(ids == encoder.ids(word, bits(skipped)) for (word, skipped), ids in encoder.varied.items())
-    assert bool(encoder.varied) == (dropout > 0)
+    kept = [(word, 0, ids) if isinstance(word, str) else (*word, ids) for word, ids in encoder.known.items()]
+    assert all(ids == encoder.ids(word, bits(skipped)) for word, skipped, ids in kept)
+    assert len(kept) > 100 and any(skipped for _, skipped, _ in kept) == (dropout > 0)
 
 
 def test_a_word_is_split_in_different_ways_within_one_run():
@@ -174,7 +174,7 @@ def test_a_word_is_split_in_different_ways_within_one_run():
     assert encoder.decode(np.frombuffer(whole, "<i4")) == texts[0]
     own = len(merge_dropout.DropoutEncoder(PIECES, 0.0, 1).encode_all(texts)[0])
     assert own < len(whole) < 2 * own
-    assert len({ids for (word, _), (ids, _) in encoder.varied.items() if word == "▁nothing"}) > 3
+    assert len({ids for word, ids in encoder.known.items() if word[0] == "▁nothing"}) > 3
 
 
 @pytest.mark.parametrize("dropout", [0.05, 0.3])
@@ -193,7 +193,7 @@ def test_words_are_split_where_their_places_skip():
     encoder, text = merge_dropout.DropoutEncoder(PIECES, 0.2, 3), " ".join(["understanding", "x", "of", "ununderstandable" * 9] * 50)
     key = np.uint64(merge_dropout.xxh3_64_intdigest(text.encode(), 3))
     keys = merge_dropout.mixed(key + np.arange(200, dtype=np.uint64) * merge_dropout.MIX)
-    alone = [encoder.ids("▁" + word, encoder.skips(k))[0] for word, k in zip(text.split(), keys)]
+    alone = [encoder.ids("▁" + word, encoder.skips(k)) for word, k in zip(text.split(), keys)]
     assert encoder.encode_all([text]) == [b"".join(alone)]
 
 
