@@ -11,6 +11,7 @@ segmentation, another seed another one, and all of them decode to the text.
 
 from __future__ import annotations
 
+import gc
 import re
 from collections.abc import Iterator
 from functools import cache
@@ -66,11 +67,14 @@ class DropoutEncoder:
         self.pieces = {model.id_to_piece(i): i for i in plain}
         self.cost = {model.id_to_piece(i): -model.get_score(i) for i in plain}
         self.byte_ids = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.bytes_of = [b""] * size
+        spelled = [b""] * size
         for piece, i in self.pieces.items():
-            self.bytes_of[i] = piece.replace(SPACE, " ").encode()
+            spelled[i] = piece.replace(SPACE, " ").encode()
         for b, i in enumerate(self.byte_ids):
-            self.bytes_of[i] = bytes([b])
+            spelled[i] = bytes([b])
+        self.spelled = np.frombuffer(b"".join(spelled), np.uint8)
+        self.sizes = np.array([len(x) for x in spelled])
+        self.starts = np.cumsum(self.sizes) - self.sizes
         self.known: dict[str | tuple[str, int], bytes] = {}
         self.cached = 0
         # Every way to join two pieces into a third, for merging many words at once.
@@ -238,8 +242,19 @@ class DropoutEncoder:
             bits[at] |= np.uint64(1) << skip.astype(np.uint64)
         return bits, np.flatnonzero(alone)
 
-    def decode(self, ids: np.ndarray) -> str:
-        return b"".join(map(self.bytes_of.__getitem__, ids.tolist())).decode()[1:]
+    def decode_all(self, ids: np.ndarray, ends: np.ndarray) -> pa.Array:
+        """The texts of ids that stand one after the other, each up to its end, without their leading space."""
+        begins = np.concatenate([[0], ends[:-1]])
+        first = begins[begins < ends]
+        size, start = self.sizes[ids], self.starts[ids]
+        size[first] -= 1
+        start[first] += 1
+        upto = np.concatenate([[0], np.cumsum(size)])
+        letters = self.spelled[np.arange(upto[-1]) + np.repeat(start - upto[:-1], size)]
+        offsets = upto[np.concatenate([[0], ends])].astype(np.int32)
+        texts = pa.Array.from_buffers(pa.string(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(letters)])
+        texts.validate(full=True)
+        return texts
 
 
 @cache
@@ -259,11 +274,13 @@ def encode_texts(
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gc.disable()  # a worker keeps a million words and makes no cycles; looking for them takes a tenth of its time
         for batch in portions(batches, 1):
             ids = encoder(model, dropout, seed).encode_all(batch.column(1).to_pylist())
             ends = np.cumsum([0, *(len(x) // 4 for x in ids)]).astype(np.int32)
             lists = pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(ids), "<i4")))
             yield pa.RecordBatch.from_arrays([batch.column(0), lists], ["doc_id", "ids"])
+        gc.enable()
 
     return map_batches(_rows(docs, id_col, F.coalesce(F.col(text_col), F.lit(""))), run, "doc_id long, ids array<int>")
 
@@ -273,10 +290,10 @@ def decode_texts(encoded: DataFrame, model: str, id_col: str = "doc_id", ids_col
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists, decode = batch.column(1), encoder(model, 0.0, 0).decode
-            ids, ends = lists.flatten().to_numpy(), np.cumsum(pc.list_value_length(lists).to_numpy())
-            texts = [decode(ids[a:b]) for a, b in zip([0, *ends[:-1]], ends)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), lists, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
+            lists = batch.column(1)
+            ends = np.cumsum(pc.list_value_length(lists).to_numpy(), dtype=np.int64)
+            texts = encoder(model, 0.0, 0).decode_all(lists.flatten().to_numpy(), ends)
+            yield pa.RecordBatch.from_arrays([batch.column(0), lists, texts], ["doc_id", "ids", "text"])
 
     return map_batches(_rows(encoded, id_col, F.coalesce(F.col(ids_col), F.array().cast("array<int>"))), run, "doc_id long, ids array<int>, text string")
 

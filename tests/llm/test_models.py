@@ -171,7 +171,7 @@ def test_a_word_is_split_in_different_ways_within_one_run():
     texts = ["the nothing " * 400, "nothing"]
     whole, other = encoder.encode_all(texts)
     assert encoder.encode_all(texts) == [whole, other]
-    assert encoder.decode(np.frombuffer(whole, "<i4")) == texts[0]
+    assert encoder.decode_all(np.frombuffer(whole + other, "<i4"), np.array([len(whole), len(whole + other)]) // 4).to_pylist() == texts
     own = len(merge_dropout.DropoutEncoder(PIECES, 0.0, 1).encode_all(texts)[0])
     assert own < len(whole) < 2 * own
     assert len({ids for word, ids in encoder.known.items() if word[0] == "▁nothing"}) > 3
