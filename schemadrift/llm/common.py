@@ -53,6 +53,7 @@ def map_batches(df: DataFrame, function, schema: str) -> DataFrame:
 
     Batches are limited by bytes, as a set number of long texts could fill an
     executor's memory, and each task gives back what its batches took.
+    The limit is the session's, so it stays set for later queries.
     """
     spark = df.sparkSession
     ship_package(spark)
