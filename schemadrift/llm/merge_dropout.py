@@ -16,7 +16,7 @@ import re
 from collections.abc import Iterator
 from functools import cache
 from heapq import heapify, heappop, heappush
-from itertools import count, islice
+from itertools import count
 from math import inf, log1p
 
 import numpy as np
@@ -30,9 +30,11 @@ from xxhash import xxh3_64_intdigest
 from schemadrift.llm.common import map_batches, portions
 
 SPACE = "▁"
-#: Bytes of words and ids that an encoder keeps, about, and letters of the longest word among them.
+#: Bytes that an encoder keeps, about: those of a word, those of each way to merge it, and their ids.
 MOST_CACHED = 160 << 20
-ENTRY = 250
+WORD = 130
+WAY = 160
+#: Letters of the longest word that is kept.
 LONG = 64
 #: More candidates than any word has.
 FAR = 2**40
@@ -53,8 +55,10 @@ class DropoutEncoder:
     """Encodes and decodes with the pieces and scores of one model file.
 
     Pieces hold the space mark only at their start, so words are encoded one
-    by one. A word's ids are kept under the word, together with the candidates
-    that it skips (as bits) if there are any, until the cache is full.
+    by one. A word is merged once for each way of skipping candidates that its
+    places need, and kept under a number until the cache is full: the word as
+    the model splits it, and below each kept way those that skip one more of
+    the candidates which that way meets.
     """
 
     def __init__(self, path: str, dropout: float, seed: int):
@@ -75,8 +79,7 @@ class DropoutEncoder:
         self.spelled = np.frombuffer(b"".join(spelled), np.uint8)
         self.sizes = np.array([len(x) for x in spelled])
         self.starts = np.cumsum(self.sizes) - self.sizes
-        self.known: dict[str | tuple[str, int], bytes] = {}
-        self.cached = 0
+        self._forget()
         # Every way to join two pieces into a third, for merging many words at once.
         joins = {
             (self.pieces[piece[:cut]] << 32 | self.pieces[piece[cut:]]): i
@@ -136,18 +139,42 @@ class DropoutEncoder:
             ids.extend((self.pieces[p],) if p in self.pieces else (self.byte_ids[b] for b in p.encode()))
         return np.array(ids, "<i4").tobytes()
 
-    def _learn(self, places: list[str | tuple[str, int]]) -> None:
-        """Keep the ids of words, some with skipped candidates, merging those of similar length together."""
-        split = [(p, 0) if isinstance(p, str) else p for p in places]
-        order = np.argsort(np.fromiter((len(word) for word, _ in split), np.int64, len(split)), kind="stable").tolist()
+    def _forget(self) -> None:
+        """Empty the cache. Its first way is that of a place without a word."""
+        self.known: dict[str, int] = {"": 0}
+        self.further: dict[int, int] = {}  # a way and one more skipped candidate: the way that skips it too
+        self.words = [""]
+        self.skipped, self.met = np.zeros(1, np.uint64), np.zeros(1, np.int64)
+        self.kept, self.ends = np.zeros(0, np.int32), np.zeros(2, np.int64)
+
+    def kept_ways(self) -> Iterator[tuple[str, int, bytes]]:
+        """The kept words, the candidates each skips as bits, and its ids."""
+        for i, word in enumerate(self.words):
+            yield word, int(self.skipped[i]), self.kept[self.ends[i] : self.ends[i + 1]].tobytes()
+
+    def _learn(self, words: list[str], skipped: np.ndarray) -> list[int]:
+        """Merge words, some with skipped candidates, those of similar length together; their numbers."""
+        first, order = len(self.words), np.argsort(np.fromiter(map(len, words), np.int64, len(words)), kind="stable")
+        numbers = np.empty(len(words), np.int64)
+        numbers[order] = np.arange(first, first + len(words))
+        met, ids, sizes = [self.met], [self.kept], []
         for s in range(0, len(order), TOGETHER):
             some = order[s : s + TOGETHER]
-            ids = self._merged(*zip(*map(split.__getitem__, some)))
-            self.known.update(zip(map(places.__getitem__, some), ids))
-            self.cached += ENTRY * len(some) + sum(map(len, ids))
-
-    def _merged(self, words: tuple[str, ...], skipped: tuple[int, ...]) -> list[bytes]:
-        """``ids`` of many words: in each step every word takes the best candidate of its own agenda."""
+            together = [words[i] for i in some.tolist()]
+            for to, found in zip((met, ids, sizes), self._merged(together, skipped[some])):
+                to.append(found)
+            self.words.extend(together)
+        if sizes:
+            self.skipped = np.concatenate([self.skipped, skipped[order]])
+            self.met, self.kept = np.concatenate(met), np.concatenate(ids)
+            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.concatenate(sizes))])
+        return numbers.tolist()
+
+    def _merged(self, words: list[str], skips: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """How many candidates each of many words meets, all their ids, and how many each has.
+
+        In each step every word takes the best candidate of its own agenda.
+        """
         n, sizes = len(words), np.array([len(w) for w in words])
         width = int(sizes[-1]) + 1
         alive = np.arange(width) < sizes[:, None]
@@ -156,7 +183,7 @@ class DropoutEncoder:
         parts[alive] = np.where(self.letters[codes] >= 0, self.letters[codes], -1 - codes)  # below 0: in no piece
         after = np.minimum(np.arange(1, width + 1), width - 1) * np.ones((n, 1), np.int64)
         before = np.arange(-1, width - 1) * np.ones((n, 1), np.int64)
-        skips = np.array(skipped, np.uint64)
+        met = np.zeros(n, np.int64)
 
         def candidate(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             pair = np.where((left >= 0) & (right >= 0), left << 32 | right, -1)
@@ -170,6 +197,7 @@ class DropoutEncoder:
             t += 1
             i = cost[rows].argmin(axis=1)
             open_ = np.isfinite(cost[rows, i])
+            met[rows[~open_]] = t
             rows, i = rows[open_], i[open_]
             new = piece[rows, i]
             cost[rows, i] = np.inf
@@ -183,40 +211,47 @@ class DropoutEncoder:
             h = before[r, i]
             r, h, new = r[h >= 0], h[h >= 0], new[h >= 0]
             cost[r, h], piece[r, h] = candidate(parts[r, h], new)
-        found, ends = parts[alive], np.cumsum(alive.sum(axis=1))
+        found, sizes = parts[alive], alive.sum(axis=1)
         if (odd := np.flatnonzero(found < 0)).size:
             spelled = [[self.byte_ids[b] for b in chr(-1 - c).encode()] for c in found[odd].tolist()]
-            more = np.cumsum([0, *(len(x) - 1 for x in spelled)])
-            ends += more[np.searchsorted(odd, ends)]
             lengths = np.ones(len(found), np.int64)
             lengths[odd] = [len(x) for x in spelled]
+            sizes = np.add.reduceat(lengths, np.cumsum(sizes) - sizes)
             found = np.repeat(found, lengths)
             found[found < 0] = [b for x in spelled for b in x]
-        flat, ends = found.astype("<i4").tobytes(), (4 * ends).tolist()
-        return [flat[a:b] for a, b in zip([0, *ends[:-1]], ends)]
-
-    def encode_all(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian 32-bit numbers."""
-        if self.cached > MOST_CACHED:
-            self.known, self.cached = {}, 0
-        # The space mark is text where a text has it: its bytes keep it apart from spaces.
-        mark = np.array([self.byte_ids[b] for b in SPACE.encode()], "<i4").tobytes()
-        words = [[_WORDS.findall(x.replace(" ", SPACE)) for x in (" " + t).split(SPACE)] if t else [] for t in texts]
-        every = [w for parts in words for part in parts for w in part]
-        keys = self._keys(texts, [sum(map(len, parts)) for parts in words])
-        skipped, alone = self._skipped(keys, np.fromiter(map(len, every), np.int64, len(every)))
-        own = {i: self.ids(every[i], self.skips(keys[i])) for i in alone.tolist()}
-        places: list[str | tuple[str, int]] = every.copy()
-        for i, bits in zip((some := np.flatnonzero(skipped)).tolist(), skipped[some].tolist()):
-            places[i] = every[i], bits
-        for i in own:
-            places[i] = ""
-        self._learn(list(set(places).difference(self.known)))
-        found = list(map(self.known.__getitem__, places))
-        for i, ids in own.items():
-            found[i] = ids
-        ids = iter(found)
-        return [mark.join(b"".join(islice(ids, len(part))) for part in parts) for parts in words]
+        return met, found.astype(np.int32), sizes
+
+    def encode_all(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, one after the other, and where each text's end."""
+        if WORD * len(self.known) + WAY * len(self.words) + self.kept.nbytes > MOST_CACHED:
+            self._forget()
+        every: list[str] = []
+        counts = []
+        for text in texts:
+            before = len(every)
+            for i, part in enumerate((" " + text).split(SPACE) if text else ()):
+                if i:
+                    every.append("")  # the space mark is text here: its bytes keep it apart from spaces
+                every += _WORDS.findall(part.replace(" ", SPACE))
+            counts.append(len(every) - before)
+        keys, letters = self._keys(texts, counts), np.fromiter(map(len, every), np.int64, len(every))
+        alone = {i: every[i] for i in np.flatnonzero((letters > LONG) | (letters == 0)).tolist()}
+        for i in alone:
+            every[i] = ""
+        new = list(set(every).difference(self.known))
+        self.known.update(zip(new, self._learn(new, np.zeros(len(new), np.uint64))))
+        ways = np.fromiter(map(self.known.__getitem__, every), np.int64, len(every))
+        alone |= {i: every[i] for i in self._skip(ways, keys)}
+        mark = [self.byte_ids[b] for b in SPACE.encode()]
+        own = [np.frombuffer(self.ids(word, self.skips(keys[i])), "<i4") if word else mark for i, word in alone.items()]
+        start, size = self.ends[ways], self.ends[ways + 1] - self.ends[ways]
+        if alone:
+            at = list(alone)
+            size[at] = [len(ids) for ids in own]
+            start[at] = len(self.kept) + np.cumsum(size[at]) - size[at]
+        upto = np.concatenate([[0], np.cumsum(size)])
+        ids = np.concatenate([self.kept, *own], dtype=np.int32)[np.arange(upto[-1]) + np.repeat(start - upto[:-1], size)]
+        return ids, upto[np.cumsum(counts, dtype=np.int64)]
 
     def _keys(self, texts: list[str], sizes: list[int]) -> np.ndarray:
         """A key for each word from its text and its place there."""
@@ -224,23 +259,29 @@ class DropoutEncoder:
         place = np.arange(sum(sizes)) - np.repeat(np.cumsum([0, *sizes])[:-1], sizes)
         return mixed(np.repeat(of_text, sizes) + place.astype(np.uint64) * MIX)
 
-    def _skipped(self, keys: np.ndarray, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The candidates that each word skips as bits, and the words to merge on their own, as bits don't reach."""
-        bits, alone = np.zeros(len(keys), np.uint64), letters > LONG
-        at, skip = np.flatnonzero(~alone), -1
+    def _skip(self, ways: np.ndarray, keys: np.ndarray) -> list[int]:
+        """Change each place's way to one that skips what its key skips; the places to merge on their own.
+
+        A candidate is skipped only if the way so far meets it. Those are the
+        places whose skips lie beyond the bits of a way.
+        """
+        alone: list[int] = []
+        at, skip = np.arange(len(ways)), -1
         for number in count() if self.taken else ():
             skip = skip + 1 + self.gaps(keys[at], number)
-            # A word begins with a candidate between any two letters, and has as
-            # many merges at most. A merge uses up one candidate and brings back two at most.
-            merges, most = skip - number, letters[at] - 1
-            within = (merges < most) & (number - merges < most)
-            alone[at[within & (skip >= 64)]] = True
-            within &= skip < 64
-            at, skip = at[within], skip[within]
+            meets = skip < self.met[ways[at]]
+            at, skip = at[meets], skip[meets]
+            alone += at[skip >= 64].tolist()
+            at, skip = at[skip < 64], skip[skip < 64]
             if not len(at):
                 break
-            bits[at] |= np.uint64(1) << skip.astype(np.uint64)
-        return bits, np.flatnonzero(alone)
+            longer, of = np.unique(ways[at] << 6 | skip, return_inverse=True)
+            new = [x for x in longer.tolist() if x not in self.further]
+            before = np.array(new, np.int64)
+            skipped = self.skipped[before >> 6] | np.uint64(1) << (before & 63).astype(np.uint64)
+            self.further.update(zip(new, self._learn([self.words[x >> 6] for x in new], skipped)))
+            ways[at] = np.fromiter(map(self.further.__getitem__, longer.tolist()), np.int64, len(longer))[of]
+        return alone
 
     def decode_all(self, ids: np.ndarray, ends: np.ndarray) -> pa.Array:
         """The texts of ids that stand one after the other, each up to its end, without their leading space."""
@@ -276,9 +317,8 @@ def encode_texts(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gc.disable()  # a worker keeps a million words and makes no cycles; looking for them takes a tenth of its time
         for batch in portions(batches, 1):
-            ids = encoder(model, dropout, seed).encode_all(batch.column(1).to_pylist())
-            ends = np.cumsum([0, *(len(x) // 4 for x in ids)]).astype(np.int32)
-            lists = pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(ids), "<i4")))
+            ids, ends = encoder(model, dropout, seed).encode_all(batch.column(1).to_pylist())
+            lists = pa.ListArray.from_arrays(np.concatenate([[0], ends]).astype(np.int32), pa.array(ids))
             yield pa.RecordBatch.from_arrays([batch.column(0), lists], ["doc_id", "ids"])
         gc.enable()
 

@@ -150,9 +150,14 @@ def test_main_text_of_pages(spark):
 ODD_TEXTS = ["", " ", "  a  b ", "\t\n x", "日本 語", "😀 é́", "\x00a\r", "x" * 700 + " y", "ÊÊ Ŵx", "a b a b"]
 
 
+def encode(encoder, texts):
+    ids, ends = encoder.encode_all(texts)
+    return [part.tobytes() for part in np.split(ids, ends[:-1])]
+
+
 def test_pieces_without_dropout_are_the_models_own():
     own, mine = SentencePieceProcessor(model_file=PIECES), merge_dropout.DropoutEncoder(PIECES, 0.0, 0)
-    for text, ids in zip(ODD_TEXTS, mine.encode_all(ODD_TEXTS)):
+    for text, ids in zip(ODD_TEXTS, encode(mine, ODD_TEXTS)):
         assert np.frombuffer(ids, "<i4").tolist() == own.encode(text)
 
 
@@ -161,7 +166,7 @@ def test_merging_many_words_equals_merging_one(dropout):
     rng, encoder = random.Random(3), merge_dropout.DropoutEncoder(PIECES, dropout, 9)
     encoder.encode_all([prose(rng, ["the", "ing", "Ê", "o", "n", "qu"], 500)] + ODD_TEXTS)
     bits = lambda skipped: iter([i for i in range(64) if skipped >> i & 1])
-    kept = [(word, 0, ids) if isinstance(word, str) else (*word, ids) for word, ids in encoder.known.items()]
+    kept = list(encoder.kept_ways())
     assert all(ids == encoder.ids(word, bits(skipped)) for word, skipped, ids in kept)
     assert len(kept) > 100 and any(skipped for _, skipped, _ in kept) == (dropout > 0)
 
@@ -169,12 +174,12 @@ def test_merging_many_words_equals_merging_one(dropout):
 def test_a_word_is_split_in_different_ways_within_one_run():
     encoder = merge_dropout.DropoutEncoder(PIECES, 0.1, 1)
     texts = ["the nothing " * 400, "nothing"]
-    whole, other = encoder.encode_all(texts)
-    assert encoder.encode_all(texts) == [whole, other]
+    whole, other = encode(encoder, texts)
+    assert encode(encoder, texts) == [whole, other]
     assert encoder.decode_all(np.frombuffer(whole + other, "<i4"), np.array([len(whole), len(whole + other)]) // 4).to_pylist() == texts
-    own = len(merge_dropout.DropoutEncoder(PIECES, 0.0, 1).encode_all(texts)[0])
+    own = len(encode(merge_dropout.DropoutEncoder(PIECES, 0.0, 1), texts)[0])
     assert own < len(whole) < 2 * own
-    assert len({ids for word, ids in encoder.known.items() if word[0] == "▁nothing"}) > 3
+    assert len({ids for word, _, ids in encoder.kept_ways() if word == "▁nothing"}) > 3
 
 
 @pytest.mark.parametrize("dropout", [0.05, 0.3])
@@ -194,7 +199,7 @@ def test_words_are_split_where_their_places_skip():
     key = np.uint64(merge_dropout.xxh3_64_intdigest(text.encode(), 3))
     keys = merge_dropout.mixed(key + np.arange(200, dtype=np.uint64) * merge_dropout.MIX)
     alone = [encoder.ids("▁" + word, encoder.skips(k)) for word, k in zip(text.split(), keys)]
-    assert encoder.encode_all([text]) == [b"".join(alone)]
+    assert encode(encoder, [text]) == [b"".join(alone)]
 
 
 def test_kept_words_stay_within_their_limit(monkeypatch):
@@ -202,7 +207,7 @@ def test_kept_words_stay_within_their_limit(monkeypatch):
     encoder = merge_dropout.DropoutEncoder(PIECES, 0.1, 1)
     for i in range(60):  # lines without spaces are single words
         encoder.encode_all([" ".join(f"{'字' * 200}{i}-{j}" for j in range(20))])
-        assert sum(len(ids) + 2 * len(word) for word, ids in encoder.known.items()) < 2 << 20
+        assert sum(len(ids) + 2 * len(word) for word, _, ids in encoder.kept_ways()) < 2 << 20
 
 
 def test_dropout_round_trip_and_seeds(spark):
