@@ -12,6 +12,7 @@ import zlib
 from collections.abc import Iterator
 from functools import cache
 from itertools import chain
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -54,14 +55,15 @@ class WordEncoder:
         words = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
         found = words.flatten().dictionary_encode()
         # No letter composes with the space or line end before it, so words can be taken alone.
-        composed = pc.utf8_normalize(found.dictionary, "NFC")
+        # Arrow's own NFC leaves accented letters apart.
+        composed = pa.array([normalize("NFC", word) for word in found.dictionary.to_numpy(zero_copy_only=False)], pa.string())
         cut = pc.extract_regex(composed, WORD)
         # Lower case of a dotted capital I is more than one letter, so such words stay whole.
         whole = pc.or_(pc.is_null(cut), pc.match_substring(composed, "İ"))
         stems = pc.if_else(whole, found.dictionary, pc.utf8_lower(pc.struct_field(cut, "stem")))
         marks = pc.if_else(whole, "", pc.struct_field(cut, "marks"))
         parts = pa.concat_arrays([stems, marks]).dictionary_encode()
-        ids, starts, sizes = self._ids_of(parts.dictionary.to_pylist())
+        ids, starts, sizes = self._ids_of(parts.dictionary.to_numpy(zero_copy_only=False).tolist())
         # Two parts for each word of the texts, in their order.
         at = parts.indices.to_numpy().reshape(2, -1).T[found.indices.to_numpy()].ravel()
         each = sizes[at]
