@@ -1,27 +1,33 @@
 """Exact top-k inner products by a dual-tree search over cover trees.
 
-Queries and candidates are dealt into blocks, every pair of blocks is one
-group of work, and the best of each group are ranked together. Within a
-group both sides are indexed by cover trees: a node holds a centre, the
-radius that covers all points below it, and child nodes around points that
-lie apart. For a query node (centre q, radius s) and a candidate node
-(centre c, radius r) no inner product below them exceeds
+Candidates are dealt to cells around sampled points, and neighbouring cells
+form regions. The scores of the sampled points give each query a floor under
+its k-th best score, so it is sent only to regions with a cell whose radius
+allows as much. There both sides are indexed by cover trees: a node holds a
+centre, the radius that covers all points below it, and child nodes around
+points that lie apart. For a query node (centre q, radius s) and a candidate
+node (centre c, radius r) no inner product below them exceeds
 ``<q, c> + s |c| + r |q| + r s``. The pair is dropped when that is under the
 worst k-th best score among the node's queries.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from schemadrift.llm.common import int64s, ship_package
+from schemadrift.llm.common import int64s, map_batches, materialize, ship_package
 
 LEAF = 32
 TREE = 2048
-EXACT = 2.0**52
+#: Points sampled as centres of cells, about, and vectors compared with them at once.
+CENTRES = 2048
+TOGETHER = 2048
 
 
 class CoverTrees:
@@ -68,8 +74,11 @@ class CoverTrees:
         return node
 
 
-def search(queries: np.ndarray, query_ids: np.ndarray, points: np.ndarray, ids: np.ndarray, k: int):
-    """Per query the k best ``(scores, ids)``, best first; unused places have id -1 and score -inf."""
+def search(queries: np.ndarray, query_ids: np.ndarray, floors: np.ndarray, points: np.ndarray, ids: np.ndarray, k: int):
+    """Per query the k best ``(scores, ids)``, best first; unused places have id -1 and score -inf.
+
+    Scores under a query's floor may be left out.
+    """
     best = np.full((len(queries), k), -np.inf)
     best_ids = np.full((len(queries), k), -1, np.int64)
     asked, trees = CoverTrees(queries), CoverTrees(points)
@@ -79,6 +88,9 @@ def search(queries: np.ndarray, query_ids: np.ndarray, points: np.ndarray, ids:
         top = trees.centres[among] @ asked.centres[node] + s * trees.norms[among] + trees.radii[among] * (size + s)
         return top + 1e-9 * (size + s) * (trees.norms[among] + trees.radii[among]) + 1e-9
 
+    def worst(rows: np.ndarray) -> float:
+        return np.maximum(best[rows, -1], floors[rows]).min()
+
     def score(rows: np.ndarray, found: np.ndarray) -> None:
         new = asked.points[rows] @ trees.points[found].T
         new[query_ids[rows, None] == ids[found][None, :]] = -np.inf
@@ -94,7 +106,7 @@ def search(queries: np.ndarray, query_ids: np.ndarray, points: np.ndarray, ids:
             if wide.any():
                 among = np.concatenate([among[~wide], *[trees.below[i] for i in among[wide]]])
             for child in asked.below[node]:
-                visit(child, among[bounds(child, among) >= best[_rows(asked, child)][:, -1].min()])
+                visit(child, among[bounds(child, among) >= worst(_rows(asked, child))])
             return
         rows, top = asked.below[node], bounds(node, among)
         while len(among):
@@ -106,11 +118,11 @@ def search(queries: np.ndarray, query_ids: np.ndarray, points: np.ndarray, ids:
             if (inner := first[~trees.leaves[first]]).size:
                 opened = np.concatenate([trees.below[i] for i in inner])
                 among, top = np.concatenate([among, opened]), np.concatenate([top, bounds(node, opened)])
-            open_ = top >= best[rows, -1].min()
+            open_ = top >= worst(rows)
             among, top = among[open_], top[open_]
 
     for root in asked.roots:
-        visit(root, trees.roots)
+        visit(root, trees.roots[bounds(root, trees.roots) >= worst(_rows(asked, root))])
     return best, best_ids
 
 
@@ -121,9 +133,96 @@ def _rows(trees: CoverTrees, node: int) -> np.ndarray:
     return np.concatenate([_rows(trees, i) for i in trees.below[node]])
 
 
-def _matrix(column: pa.ChunkedArray) -> np.ndarray:
-    lists = column.combine_chunks()
-    return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
+class Cells:
+    """Sampled points of one length; every point belongs to the cell of the nearest."""
+
+    def __init__(self, centres: np.ndarray, ids: np.ndarray, regions: int):
+        self.centres, self.ids = centres.astype(np.float64), ids
+        self.squares = np.einsum("ij,ij->i", self.centres, self.centres)
+        self.region = self.distances(self.centres)[:, :regions].argmin(axis=1).astype(np.int32)
+        self.radii = np.full(len(centres), -1.0)  # no point yet
+
+    def distances(self, points: np.ndarray) -> np.ndarray:
+        squares = np.einsum("ij,ij->i", points, points)[:, None] + self.squares - 2 * points @ self.centres.T
+        return np.sqrt(np.maximum(squares, 0))
+
+    def reach(self, queries: np.ndarray, query_ids: np.ndarray, k: int) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Each query's floor, and the regions that can hold a score of that size."""
+        scores = queries @ self.centres.T
+        floors = np.full(len(queries), -np.inf)
+        if len(self.ids) >= k:
+            others = np.where(query_ids[:, None] == self.ids, -np.inf, scores[:, : len(self.ids)])
+            floors = np.partition(others, -k, axis=1)[:, -k]
+        sizes = np.sqrt(np.einsum("ij,ij->i", queries, queries))[:, None]
+        top = scores + sizes * self.radii + 1e-9 * sizes * (np.sqrt(self.squares) + self.radii) + 1e-9
+        return floors, [np.unique(self.region[can]) for can in (top >= floors[:, None]) & (self.radii >= 0)]
+
+
+def _matrix(column: pa.Array) -> np.ndarray:
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+
+
+def _by_length(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch, np.ndarray]]:
+    """Rows with vectors of one length, some at a time, and their vectors."""
+    for batch in batches:
+        lengths = pc.list_value_length(batch.column(1)).to_numpy(zero_copy_only=False)
+        for dim in np.unique(lengths).tolist():
+            rows = batch.filter(pa.array(lengths == dim))
+            for part in (rows.slice(i, TOGETHER) for i in range(0, len(rows), TOGETHER)):
+                yield dim, part, _matrix(part.column(1)).astype(np.float64)
+
+
+def _fit_cells(points: DataFrame, block: int) -> tuple[dict[int, Cells], dict[tuple[int, int], int]]:
+    """The cells for each length of vector, and how many points each region holds."""
+    n = max(points.count(), 1)
+    sampled = points.sample(min(1.0, CENTRES / n), seed=7).limit(2 * CENTRES).collect()
+    cells = {}
+    for dim in {len(r.vector) for r in sampled}:
+        of_dim = [r for r in sampled if len(r.vector) == dim]
+        cells[dim] = Cells(np.array([r.vector for r in of_dim]), np.array([r.id for r in of_dim]), -(-n // block))
+
+    def origin(dim: int) -> Cells:
+        """One cell for a length so rare that no vector of it was sampled."""
+        return Cells(np.zeros((1, dim)), np.empty(0, np.int64), 1)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for dim, _, vectors in _by_length(batches):
+            apart = (cells.get(dim) or origin(dim)).distances(vectors)
+            cell, radius = apart.argmin(axis=1), np.full(apart.shape[1], -1.0)
+            np.maximum.at(radius, cell, apart.min(axis=1))
+            held = np.flatnonzero(radius >= 0)
+            columns = [np.full(len(held), dim), held, radius[held], np.bincount(cell)[held]]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["dim", "cell", "radius", "n"])
+
+    held = {}
+    measured = map_batches(points, measure, "dim long, cell long, radius double, n long")
+    for r in measured.groupBy("dim", "cell").agg(F.max("radius").alias("radius"), F.sum("n").alias("n")).collect():  # one row for each cell
+        of_dim = cells.setdefault(r.dim, origin(r.dim))
+        of_dim.radii[r.cell] = r.radius
+        region = r.dim, int(of_dim.region[r.cell])
+        held[region] = held.get(region, 0) + r.n
+    return cells, held
+
+
+def _into_regions(cells: dict[int, Cells]):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for dim, rows, vectors in _by_length(batches):
+            region = cells[dim].region[cells[dim].distances(vectors).argmin(axis=1)]
+            columns = [*rows.columns, pa.array(np.full(len(rows), dim)), pa.array(region)]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "vector", "dim", "region"])
+
+    return run
+
+
+def _asking(cells: dict[int, Cells], k: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for dim, rows, vectors in _by_length(batches):
+            if dim in cells:
+                floors, regions = cells[dim].reach(vectors, int64s(rows.column(0)), k)
+                columns = [*rows.columns, pa.array(np.full(len(rows), dim)), pa.array(floors), pa.array(regions, pa.list_(pa.int32()))]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "vector", "dim", "floor", "regions"])
+
+    return run
 
 
 def _best_of_group(k: int):
@@ -131,9 +230,9 @@ def _best_of_group(k: int):
         names = ["query_id", "vec_id", "score"]
         if not left.num_rows or not right.num_rows:
             return pa.table([pa.array([], pa.int64())] * 3, names)
-        queries, points = _matrix(left["vector"]), _matrix(right["vector"])
+        queries, points = (_matrix(side["vector"].combine_chunks()) for side in (left, right))
         query_ids, ids = int64s(left["id"]), int64s(right["id"])
-        score, found = search(queries, query_ids, points, ids, k)
+        score, found = search(queries, query_ids, left["floor"].to_numpy(), points, ids, k)
         at, _ = used = np.nonzero(np.isfinite(score))
         return pa.table([query_ids[at], found[used], score[used].astype(np.int64)], names)
 
@@ -154,27 +253,32 @@ def top_inner_products(
 
     Both inputs hold an integer id and an array of integers. A query never
     meets rows of its own id; ties go to the smaller id; a query with fewer
-    than k candidates returns them all. Rows with a null id or vector take no
+    than k candidates returns them all. Rows with a null id, vector or component take no
     part, and only vectors of equal length meet. Inner products are exact
-    below 2^52 in size. Every group holds about ``block`` rows of each side.
+    below 2^52 in size. Every group of work holds about ``block`` rows of each
+    side at most.
     """
-    ship_package(vectors.sparkSession)
+    spark = vectors.sparkSession
+    ship_package(spark)
 
     def side(df: DataFrame) -> DataFrame:
-        rows = df.where(F.col(id_col).isNotNull() & F.col(vector_col).isNotNull())
+        rows = df.where(F.col(id_col).isNotNull() & F.forall(vector_col, lambda v: v.isNotNull()))
         return rows.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<long>").alias("vector"))
 
-    points, asked = side(vectors), side(queries)
-    n, m = (max(1, -(-df.count() // block)) for df in (points, asked))
-    dim = F.size("vector").alias("dim")
+    cells, held = _fit_cells(side(vectors), block)
+    points = map_batches(side(vectors), _into_regions(cells), "id long, vector array<long>, dim long, region int")
+    asked = materialize(map_batches(side(queries), _asking(cells, k), "id long, vector array<long>, dim long, floor double, regions array<int>"))
+    asked = asked.withColumn("region", F.explode("regions")).drop("regions")
+    blocks = [(r.dim, r.region, -(-held[r.dim, r.region] // block), -(-r["count"] // block)) for r in asked.groupBy("dim", "region").count().collect()]
+    # At most one row for each cell, so this is safe to broadcast.
+    sizes = F.broadcast(spark.createDataFrame(blocks, "dim long, region int, stored int, asking int"))
     # A row's own block is by hash of all it holds, so copies of one id spread.
-    own = lambda blocks: F.pmod(F.xxhash64("id", "vector"), F.lit(blocks)).cast("int")
-    every = lambda blocks: F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    points = points.select("id", "vector", dim, own(n).alias("p"), every(m).alias("q"))
-    asked = asked.select("id", "vector", dim, own(m).alias("q"), every(n).alias("p"))
-    asked = asked.toDF(*asked.columns)  # new column identities, as both may come from one table
-    found = asked.groupBy("dim", "p", "q").cogroup(points.groupBy("dim", "p", "q")).applyInArrow(
-        _best_of_group(k), "query_id long, vec_id long, score long"
-    )
+    own = lambda n: F.pmod(F.xxhash64("id", "vector"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    keys = ["dim", "region", "p", "q"]
+    points = points.join(sizes, ["dim", "region"]).select("id", "vector", "dim", "region", own("stored").alias("p"), every("asking").alias("q"))
+    asked = asked.join(sizes, ["dim", "region"]).select("id", "vector", "floor", "dim", "region", own("asking").alias("q"), every("stored").alias("p"))
+    asked = asked.toDF(*asked.columns)  # new column identities, as both sides hold columns of one table
+    found = asked.groupBy(*keys).cogroup(points.groupBy(*keys)).applyInArrow(_best_of_group(k), "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -1,7 +1,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from schemadrift.llm.cover_tree import scaled_integers, top_inner_products
+from schemadrift.llm.cover_tree import Cells, scaled_integers, top_inner_products
 from schemadrift.llm.embedding_dedup import near_duplicate_vectors
 from tests.llm.helpers import components
 
@@ -68,9 +68,28 @@ def test_top_k_equals_brute_force_with_ties(spark):
     assert sorted(map(tuple, got)) == expected
 
 
+def test_queries_skip_regions_that_hold_no_better_score():
+    rng = np.random.default_rng(5)
+    group = np.repeat(np.arange(20), 100)
+    points = np.floor(1024 * (np.eye(20)[group] + 0.02 * rng.standard_normal((2000, 20))))
+    sampled = rng.permutation(2000)[:600]
+    cells = Cells(points[sampled], sampled, 40)
+    apart = cells.distances(points)
+    cell = apart.argmin(axis=1)
+    np.maximum.at(cells.radii, cell, apart.min(axis=1))
+    floors, regions = cells.reach(points, np.arange(2000), 10)
+    assert np.mean([len(r) for r in regions]) < 10
+    scores = points @ points.T
+    np.fill_diagonal(scores, -np.inf)
+    kth = np.sort(scores, axis=1)[:, -10]
+    assert (floors <= kth).all()
+    for query in range(0, 2000, 20):
+        assert set(cells.region[cell[scores[query] >= kth[query]]]) <= set(regions[query])
+
+
 def test_top_k_with_few_candidates(spark):
-    table = spark.createDataFrame([(1, [1, 2]), (1, [1, 2]), (2, [5, 5]), (3, None), (4, [1])], "vec_id long, vector array<long>")
+    table = spark.createDataFrame([(1, [1, 2]), (1, [1, 2]), (2, [5, 5]), (3, None), (4, [1]), (5, [9, None])], "vec_id long, vector array<long>")
     rows = top_inner_products(table.distinct(), table.where("vec_id = 1").distinct(), 10).collect()
     assert [tuple(r) for r in rows] == [(1, 1, 2, 15)]
     assert top_inner_products(table.limit(0), table.limit(0), 10).count() == 0
-    assert table.select(F.size("vector")).count() == 5
+    assert table.select(F.size("vector")).count() == 6
