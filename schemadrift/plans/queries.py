@@ -20,6 +20,7 @@ from schemadrift.operators import deliveries as dl
 from schemadrift.operators import history as hist
 from schemadrift.operators import inventory as inv
 from schemadrift.operators import registry_tables as rt
+from schemadrift.operators import shared_columns as sc
 from schemadrift.operators import table_matches as tm
 from schemadrift.operators import type_drift as td
 from schemadrift.plans import jobs, tables
@@ -198,6 +199,17 @@ def catalog_column_type_conflicts(spark: SparkSession, data_dir: str) -> DataFra
     return cs.column_type_conflicts(tables.catalog(spark, data_dir))
 
 
+def catalog_column_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns that occur together in every table that holds one of them, over all databases."""
+    return sc.column_blocks(tables.catalog(spark, data_dir))
+
+
+def table_join_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shortest chain of joins from the first table by name to each other table."""
+    rows = _db_rows(spark, data_dir)
+    return sc.join_paths(rows, rows.where("column_key is not null").agg(F.min("table_key")).first()[0])
+
+
 def registry_table_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return cs.table_locations(_items(spark, data_dir), tables.catalog(spark, data_dir))
 

@@ -438,6 +438,16 @@ WHERE c.n_types > 1 AND c.n_databases > 1
 GROUP BY c.table_key, c.column_key, c.n_databases, c.n_types
 """
 
+CATALOG_COLUMN_BLOCKS = f"""
+WITH held AS (
+  SELECT DISTINCT {name_key_sql("column_name")} AS column_key, lower(db_name) AS db, {name_key_sql("table_name")} AS table_key
+  FROM catalog_columns WHERE ordinal IS NOT NULL AND column_name IS NOT NULL),
+sets AS (
+  SELECT column_key, list_sort(list({{'db': db, 'table_key': table_key}})) AS tables FROM held GROUP BY column_key)
+SELECT list_sort(list(column_key)) AS columns, count(*) AS n_columns, len(tables) AS n_tables
+FROM sets WHERE len(tables) > 1 GROUP BY tables HAVING count(*) > 1
+"""
+
 UNDELIVERED_SNAPSHOTS = _with(REGISTRY_CTES, CATALOG_CTES, STATUS_CTES) + """,
 failing AS (
   SELECT s.table_key, s.status, row_number() OVER (ORDER BY f.page_no, f.item_pos) - 1 AS snapshot_no
@@ -488,6 +498,7 @@ def reference_sql() -> dict[str, str]:
         "database_pair_drift": DATABASE_PAIR_DRIFT,
         "registry_table_locations": REGISTRY_TABLE_LOCATIONS,
         "catalog_column_type_conflicts": CATALOG_COLUMN_TYPE_CONFLICTS,
+        "catalog_column_blocks": CATALOG_COLUMN_BLOCKS,
         "undelivered_snapshots": UNDELIVERED_SNAPSHOTS,
         "qualified_name_split": QUALIFIED_NAME_SPLIT,
         "qualified_key": QUALIFIED_KEY,
