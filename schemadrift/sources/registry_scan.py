@@ -20,6 +20,7 @@ import datetime as dt
 import json
 import time
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
@@ -28,6 +29,11 @@ from schemadrift.sources import transport
 
 METADATA_PATH = "oracle/metadata"
 RETRIES = 3
+# A reader takes thousands of rows of a file at once; these are large.
+PAGES_PER_FILE = 256
+PAGES_SCHEMA = pa.schema(
+    [("page_no", pa.int64()), ("request_token", pa.string()), ("fetched_at", pa.timestamp("us", "UTC")), ("body", pa.string())]
+)
 PAGES_DDL = "page_no bigint, request_token string, fetched_at timestamp, body string"
 
 
@@ -68,13 +74,14 @@ class _Reader(DataSourceReader):
                 if attempt:
                     time.sleep(0.5 * attempt)
                 r = transport.get(url, {"pageToken": token} if token else None, self.timeout)
-                fetched = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+                fetched = dt.datetime.now(dt.timezone.utc)
                 nxt, problem = _next_token(r.body) if r.ok else (None, f"answered {r.status}")
                 if not problem:
                     break
             else:
                 raise ScanFailed(f"GET {url} page {page_no}: {problem}")
-            yield (page_no, token, fetched, r.body)
+            # A batch for each page: rows would be gathered by the thousand, whatever their size.
+            yield pa.record_batch([[page_no], [token], [fetched], [r.body]], schema=PAGES_SCHEMA)
             if not nxt:
                 return
             if nxt in seen:
@@ -117,5 +124,5 @@ def save_scan(
         .option("retries", str(retries))
         .load()
     )
-    pages.write.parquet(out_path)
+    pages.write.option("maxRecordsPerFile", PAGES_PER_FILE).parquet(out_path)
     return spark.read.parquet(out_path)

@@ -15,6 +15,7 @@ from schemadrift.operators import deliveries as dl
 from schemadrift.plans import jobs, tables
 from schemadrift.plans import queries as q
 from schemadrift.sources import publish as pub
+from schemadrift.sources import registry_scan
 from schemadrift.sources.registry_scan import ScanFailed, save_scan
 from tests.conftest import data_dir
 from tests.helpers import catalog_df, item, one_page, pages_df
@@ -225,3 +226,11 @@ def test_drafts_of_missing_tables(spark, tmp_path):
         ("NEW", "A", 1, "DATE", "date", 1, "a"), ("NEW", "B`X", 0, "NUMBER(9)", "int", 2, " B`x "), ("ODD", "A", 0, "DATE", "date", 1, "a"),
     ]
     assert [r[3:6] for r in sorted(read("columns"))[3:]] == [("", None, 0), ("BLOB", None, 0)]
+
+
+def test_a_scan_is_saved_in_files_of_few_pages(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(registry_scan, "PAGES_PER_FILE", 1)
+    root = str(tmp_path / "registry")
+    _serve_pages(root, {None: {"items": [], "nextPageToken": "a"}, "a": {"items": [], "nextPageToken": None}})
+    pages = save_scan(spark, jobs.spool_url(root), str(tmp_path / "pages"))
+    assert len(pages.inputFiles()) == 2 and pages.count() == 2
