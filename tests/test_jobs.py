@@ -8,6 +8,7 @@ from __future__ import annotations
 import json
 import os
 
+import pandas as pd
 import pytest
 
 from schemadrift.operators import compare as cmp
@@ -234,3 +235,20 @@ def test_a_scan_is_saved_in_files_of_few_pages(spark, tmp_path, monkeypatch):
     _serve_pages(root, {None: {"items": [], "nextPageToken": "a"}, "a": {"items": [], "nextPageToken": None}})
     pages = save_scan(spark, jobs.spool_url(root), str(tmp_path / "pages"))
     assert len(pages.inputFiles()) == 2 and pages.count() == 2
+
+
+def test_bodies_are_sent_one_at_a_time(spark, tmp_path, monkeypatch):
+    def counting(base_url, run_id, timeout):
+        def send(frames):
+            for pdf in frames:
+                yield pdf.assign(run_id=run_id, sent_at=pd.Timestamp(0), http_status=200, n_snapshots=len(pdf))[
+                    ["run_id", "batch_no", "attempt", "sent_at", "http_status", "n_snapshots"]
+                ]
+
+        return send
+
+    monkeypatch.setattr(pub, "_sender", counting)
+    bodies = spark.range(5).selectExpr("id as batch_no", "1L as n_snapshots", "'{}' as body")
+    bodies.write.parquet(str(tmp_path / "batches"))
+    log = pub.publish(spark, str(tmp_path / "batches"), "file:///nowhere", str(tmp_path / "log"), 1)
+    assert [r.n_snapshots for r in log.collect()] == [1] * 5
