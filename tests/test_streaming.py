@@ -74,3 +74,13 @@ def test_reconcile_stream_equals_batch_reconcile_across_a_restart(spark, tmp_pat
     assert len(committed) == 5
     assert partial > 0
     assert spark_rows(rs.current_snapshots(spark, out)) == spark_rows(q.reconcile(spark, FOLDER))
+
+
+def test_current_snapshots_are_numbered_without_their_columns(spark, tmp_path):
+    row = ("T", False, 0, 0, 1, "T", "SCHEMA_DIFFERENCE", [])
+    for batch in range(2):
+        spark.createDataFrame([row], rs.UPSERT_DDL).write.parquet(str(tmp_path / "snapshots" / f"batch_id={batch}"))
+    current = rs.current_snapshots(spark, str(tmp_path))
+    plan = current._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert not [line for line in plan if "Aggregate" in line and "columns#" in line]
+    assert [r.snapshot_no for r in current.collect()] == [0]
