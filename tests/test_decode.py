@@ -5,7 +5,7 @@ All page bodies here are made up for the tests.
 
 from __future__ import annotations
 
-from schemadrift.sources.registry import registry_decode, registry_validate
+from schemadrift.sources.registry import page_items, registry_decode, registry_validate
 from tests.helpers import item, pages_df
 
 GOOD = item(1, "t", "c", "CLOB")
@@ -112,3 +112,12 @@ def test_bodies_are_one_whole_object_in_any_session(spark):
     finally:
         spark.conf.set("spark.sql.variant.allowDuplicateKeys", before)
     assert problems == dict.fromkeys(range(3, 8), "PAGE_NOT_JSON")
+
+
+def test_items_leave_the_page_as_plain_values(spark):
+    # Made-up items: one is no object, and minus zero is a number here and a text there.
+    body = '{"items":[5,{"table_id":1,"table_name":"t","column_name":"c","column_type":null,"placeholder_1":-0,"placeholder_2":"-0","placeholder_3":true}]}'
+    items = registry_decode(pages_df(spark, [(0, None, body)]))
+    assert [tuple(r) for r in items.collect()] == [(0, 1, 1, "t", "c", None, "0", "-0", "true", None, None)]
+    exploded = page_items(pages_df(spark, [(0, None, body)]))
+    assert "variant" not in [kind for _, kind in exploded.dtypes] and "struct" not in str(exploded.dtypes)
