@@ -190,3 +190,9 @@ def test_golden_column_changes(spark):
         ("MONEY", "AMT", "TYPE_CHANGED", ["DECIMAL"], ["DECIMAL(10,2)"], 1, 1),
         ("TWICE", "K", "COUNT_CHANGED", ["INT"], ["INT"], 2, 1),
     ]
+
+
+def test_pages_are_decoded_once_for_all_steps_of_a_comparison(spark):
+    inputs = cmp.Inputs.from_tables(one_page(spark, [item(1, "t", "c", "int")]), catalog_df(spark, CATALOG), "db")
+    plan = inputs.status()._jdf.queryExecution().optimizedPlan().toString()
+    assert "table_key" in plan and "parse" not in plan.lower()
