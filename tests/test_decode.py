@@ -5,6 +5,11 @@ All page bodies here are made up for the tests.
 
 from __future__ import annotations
 
+import json
+
+from pyspark.sql import functions as F
+
+from schemadrift.sources import registry
 from schemadrift.sources.registry import page_items, registry_decode, registry_validate
 from tests.helpers import item, pages_df
 
@@ -121,3 +126,48 @@ def test_items_leave_the_page_as_plain_values(spark):
     assert [tuple(r) for r in items.collect()] == [(0, 1, 1, "t", "c", None, "0", "-0", "true", None, None)]
     exploded = page_items(pages_df(spark, [(0, None, body)]))
     assert "variant" not in [kind for _, kind in exploded.dtypes] and "struct" not in str(exploded.dtypes)
+
+
+def test_pages_of_regular_form_are_read_without_a_variant(spark, monkeypatch):
+    """Each body is decoded as the other way of reading would; only those of regular form are spared it."""
+    whole = json.dumps({"items": [GOOD, item(None, " \u00e9\\\" ", "d", None, placeholder_1='{"table_id":', placeholder_2=7)], "nextPageToken": None})
+    one = '{"items":[{%s}]}'
+    keys = '"table_id":1,"table_name":"t","column_name":"c","column_type":"INT"'
+    regular = [
+        whole,
+        " " + whole.replace(", ", " ,\n").replace("{", "{ ") + "\n",
+        '{"nextPageToken":"p","items":[]}',
+        one % '"column_type":null,"note":true,"column_name":"c","table_name":"t","table_id":-3',
+        one % (keys + ',"column_type":null,"placeholder_1":"a","placeholder_1":null'),
+    ]
+    other = [
+        one % keys.replace('"table_id":1,', ""),
+        one % keys.replace('"table_id":1,', '"placeholder_1":"table_id",'),
+        one % keys.replace(',"column_type":"INT"', ""),
+        one % keys.replace(":1,", ':"1",'),
+        one % keys.replace(":1,", ":01,"),
+        one % keys.replace(":1,", ":1.0,"),
+        one % keys.replace('"c"', "null"),
+        one % (keys + ',"problem":"p"'),
+        one % (keys + ',"placeholder_1":[1]'),
+        one % (keys + ',"placeholder_1":-0'),
+        one % (keys + ',"placeholder_1":"\t"'),
+        one % keys + "]",
+        (one % keys)[:-1],
+        '{"items":[null]}',
+        "{}",
+    ]
+    pages = pages_df(spark, [(i, None, body) for i, body in enumerate(regular + other)])
+    told = {r.page_no for r in pages.where(registry._is_regular()).collect()}
+    assert told == set(range(len(regular)))
+    read = lambda: [sorted(map(str, f(pages).collect())) for f in (registry_decode, registry_validate)]
+    found = read()
+    monkeypatch.setattr(registry, "_is_regular", lambda: F.lit(False))
+    assert read() == found
+
+
+def test_a_long_regular_page_is_read_whole(spark):
+    many = [item(i, "wide", f"c{i}", "INT", placeholder_1="x" * 40) for i in range(30_000)]
+    pages = pages_df(spark, [(0, None, {"items": many})])
+    assert pages.where(registry._is_regular()).count() == 1
+    assert registry_decode(pages).agg(F.count("*"), F.sum("table_id")).first()[:] == (30_000, sum(range(30_000)))
